@@ -80,12 +80,14 @@ class TransformReport:
     metrics: dict = field(default_factory=dict)
 
 
-def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_events", "dimensions")) -> TransformReport:
+def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_events", "dimensions"),
+                      batch_ids: list[str] | None = None) -> TransformReport:
     """Write gold facts and per-batch dimensions of ``files`` below ``out``.
 
     Each file's text is parsed once; the envelopes are persisted and feed both
     facts.  Dimensions are derived from the facts just written (a pruned
-    Parquet scan), so the JSON is never parsed twice.  Malformed and empty
+    Parquet scan, limited to ``batch_ids`` when given), so the JSON is never
+    parsed twice.  Malformed and empty
     files and skipped envelopes are counted with observed metrics, which ride
     along with the first write instead of needing a scan of their own.
     """
@@ -113,6 +115,9 @@ def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_
             spark = files.sparkSession
             stored_lines = gold.read_fact_transactions(spark, out) if "transactions" in tables else lines
             stored_events = gold.read_fact_user_events(spark, out) if "user_events" in tables else events
+            if batch_ids is not None:
+                stored_lines = stored_lines.filter(F.col("batch_id").isin(*batch_ids))
+                stored_events = stored_events.filter(F.col("batch_id").isin(*batch_ids))
             dims = dimensions.dimension_values(stored_lines, stored_events, keys=("batch_id",))
             gold.write_dimensions(dims, out)
     finally:

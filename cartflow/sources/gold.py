@@ -12,6 +12,7 @@ them into the typed fact.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,12 +77,19 @@ def write_dimensions(values: DataFrame, root: str, partition: str = "batch_id")
         write_batches(one, root, table, partition)
 
 
-def read_batches(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
-    """Read a table written by :func:`write_batches` (the partition column comes last)."""
-    reader = spark.read.option("basePath", table_dir(root, table))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_dir(root, table))
+def read_batches(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
+    """Read a table written by :func:`write_batches` (the partition column comes last).
+
+    A table that was never written (say, no batch held that topic) reads as
+    an empty DataFrame of ``schema``.
+    """
+    path = table_dir(root, table)
+    try:
+        return spark.read.option("basePath", path).schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def read_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
