@@ -92,7 +92,7 @@ def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_
     along with the first write instead of needing a scan of their own.
     """
     file_obs, env_obs = Observation("landing_files"), Observation("landing_envelopes")
-    parsed = envelopes.parse_files(files).observe(
+    parsed = envelopes.parse_files(spread(files)).observe(
         file_obs,
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("state") == envelopes.MALFORMED).alias("malformed_files"),
@@ -127,6 +127,21 @@ def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_
     return report
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """``files`` over at least as many partitions as the cluster has cores.
+
+    A file is parsed whole by one task, so a table of large files stored in a
+    few Parquet row groups would otherwise be parsed by a few tasks.  Inputs
+    that already have enough partitions are left alone (no shuffle).
+    """
+    if files.isStreaming:
+        return files
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= cores:
+        return files
+    return files.repartition(cores)
+
+
 def facts_from_envelopes(env: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean transaction lines and clean user events of ``batch_id, topic, data`` envelopes."""
     lines = transform.transaction_facts(envelopes.landing_transactions(env), keep=("batch_id",))
@@ -155,23 +170,11 @@ def landing_to_user_event_facts(spark: SparkSession, tables: str, out: str | Non
     return gold.read_fact_user_events(spark, out)
 
 
-def read_dimensions(spark: SparkSession, out: str) -> DataFrame:
-    """Stored per-batch dimensions as ``batch_id, dimension, value`` rows."""
-    parts = []
-    for dim, table in gold.DIMENSION_TABLES.items():
-        df = gold.read_batches(spark, out, table, f"{gold.DIMENSION_COLUMNS[dim]} string, batch_id string")
-        parts.append(df.select("batch_id", F.lit(dim).alias("dimension"), F.col(gold.DIMENSION_COLUMNS[dim]).alias("value")))
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
-
-
 def landing_to_dimensions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Per-batch dimension values of every landing file; returns the stored dimension rows."""
     out = out or run_dir(spark, "gold")
     transform_landing(landing_files(spark, tables), out, tables=("dimensions",))
-    return read_dimensions(spark, out)
+    return gold.read_dimensions(spark, out)
 
 
 def transform_latest_batch(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

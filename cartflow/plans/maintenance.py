@@ -38,9 +38,9 @@ def dedupe_replayed_gold_batches(spark: SparkSession, tables: str, out: str | No
     out = out or run_dir(spark, "repaired")
     repaired = dedupe_replayed(stored_lines_exact(spark, tables))
     fixes = repaired.filter("replayed").drop("replayed")
-    fixes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_dir").parquet(
-        f"{out}/fact_transactions"
-    )
+    fixes.hint("rebalance", "batch_dir").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "batch_dir"
+    ).parquet(f"{out}/fact_transactions")
     names = replayed_batches(repaired)
     log.info("replayed batches rewritten: %d", names.count())
     return repaired

@@ -1,6 +1,8 @@
 """The gold store: transaction-line and user-event facts plus six dimensions, stored per batch.
 
-Layout written by cartflow: ``<root>/<table>/batch_id=<id>/part-*.parquet``.
+Layout written by cartflow: ``<root>/<fact>/batch_id=<id>/part-*.parquet`` for
+the two facts and ``<root>/dimensions/dimension=<name>/batch_id=<id>/`` for the
+six dimensions.
 Writes use dynamic partition overwrite, so rerunning a batch replaces its
 own partition and adds no rows, while other batches stay untouched.
 
@@ -22,14 +24,6 @@ from cartflow.schemas import FACT_TRANSACTION_COLUMNS, FACT_USER_EVENT_COLUMNS
 
 FACT_TRANSACTIONS = "fact_transactions"
 FACT_USER_EVENTS = "fact_user_events"
-DIMENSION_TABLES = {
-    "users": "dim_users",
-    "products": "dim_products",
-    "country": "dim_country",
-    "currency": "dim_currency",
-    "payment_method": "dim_payment_method",
-    "browser": "dim_browser",
-}
 DIMENSION_COLUMNS = {
     "users": "user_id",
     "products": "product_name",
@@ -61,20 +55,52 @@ def table_dir(root: str, table: str) -> str:
 
 
 def write_batches(df: DataFrame, root: str, table: str, partition: str = "batch_id") -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions present in ``df``."""
+    """Write ``df`` partitioned by ``partition``, replacing only the partitions present in ``df``.
+
+    A ``rebalance`` on the partition key first gathers each batch's rows into
+    few tasks, so a batch becomes one or a few files instead of one file per
+    upstream task; adaptive execution splits a batch that is too large for
+    one task and merges small ones.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", partition)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(table_dir(root, table))
     )
 
 
+DIMENSIONS_TABLE = "dimensions"
+
+
 def write_dimensions(values: DataFrame, root: str, partition: str = "batch_id") -> None:
-    """Write the six dimension tables from ``(partition, dimension, value)`` rows."""
-    for dim, table in DIMENSION_TABLES.items():
-        one = values.filter(F.col("dimension") == dim).select(partition, F.col("value").alias(DIMENSION_COLUMNS[dim]))
-        write_batches(one, root, table, partition)
+    """Write the six dimension tables from ``(partition, dimension, value)`` rows in one job.
+
+    The six tables are the ``dimension=<name>`` partitions of one
+    ``dimensions`` table (``dim_users`` is ``dimensions/dimension=users``), each
+    partitioned by batch; a rerun of a batch replaces that batch's partitions.
+    """
+    rows = values.select("dimension", partition, "value")
+    (
+        rows.hint("rebalance", "dimension", partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dimension", partition)
+        .parquet(table_dir(root, DIMENSIONS_TABLE))
+    )
+
+
+def read_dimension(spark: SparkSession, root: str, dimension: str, partition: str = "batch_id") -> DataFrame:
+    """One stored dimension table: ``<partition>, <column>`` (for example ``batch_id, user_id``)."""
+    stored = read_batches(spark, root, DIMENSIONS_TABLE, f"value string, dimension string, {partition} string")
+    return stored.filter(F.col("dimension") == dimension).select(partition, F.col("value").alias(DIMENSION_COLUMNS[dimension]))
+
+
+def read_dimensions(spark: SparkSession, root: str, partition: str = "batch_id") -> DataFrame:
+    """All stored dimension rows as ``<partition>, dimension, value``."""
+    stored = read_batches(spark, root, DIMENSIONS_TABLE, f"value string, dimension string, {partition} string")
+    return stored.select(partition, "dimension", "value")
 
 
 def read_batches(spark: SparkSession, root: str, table: str, schema) -> DataFrame:

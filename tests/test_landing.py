@@ -72,7 +72,7 @@ def test_rerunning_a_batch_adds_no_rows_and_keeps_other_batches(spark, scratch):
     assert stored.count() == 6
     events = gold.read_fact_user_events(spark, scratch).groupBy("batch_id").count().collect()
     assert sorted((r.batch_id, r["count"]) for r in events) == [("x/2026-04-05_10-00_batch", 5), ("x/2026-04-05_10-03_batch", 5)]
-    dims = spark.read.parquet(os.path.join(scratch, "dim_users")).collect()
+    dims = gold.read_dimension(spark, scratch, "users").collect()
     assert sorted((r.batch_id, r.user_id) for r in dims) == [
         ("x/2026-04-05_10-00_batch", "u1"), ("x/2026-04-05_10-00_batch", "u2"),
         ("x/2026-04-05_10-03_batch", "u1"), ("x/2026-04-05_10-03_batch", "u2"),
