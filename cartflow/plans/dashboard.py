@@ -107,6 +107,12 @@ def top_country_by_transaction(spark: SparkSession, tables: str) -> DataFrame:
     return rankings.top(counts, "purchases", "country")
 
 
+def sales_by_currency(spark: SparkSession, tables: str) -> DataFrame:
+    """Line-grain sales per currency: the dashboard's total sales before it adds currencies together."""
+    lines = gold_lines(spark, tables)
+    return lines.groupBy("currency").agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("line_sales"))
+
+
 # --- product revenue --------------------------------------------------------
 
 def signed_line_revenue(spark: SparkSession, tables: str) -> DataFrame:

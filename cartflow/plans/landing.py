@@ -38,11 +38,16 @@ def read_landing_envelopes(spark: SparkSession, tables: str) -> DataFrame:
     return envelopes.explode_envelopes(landing_files(spark, tables))
 
 
-def landing_file_states(files: DataFrame) -> DataFrame:
+def file_states(files: DataFrame) -> DataFrame:
     """``state, files``: how many landing files are ok, empty or malformed."""
     return envelopes.parse_files(files).groupBy("state").agg(F.count(F.lit(1)).alias("files"))
 
 
+def landing_file_states(spark: SparkSession, tables: str) -> DataFrame:
+    """Landing files per state, so malformed files are counted apart from empty ones."""
+    return file_states(landing_files(spark, tables))
+
+
 def malformed_landing_files(spark: SparkSession, tables: str) -> DataFrame:
     """Landing files that are not valid JSON arrays (a valid ``[]`` is empty, not malformed)."""
     parsed = envelopes.parse_files(landing_files(spark, tables))

@@ -46,6 +46,11 @@ def dedupe_replayed_gold_batches(spark: SparkSession, tables: str, out: str | No
     return repaired
 
 
+def replayed_gold_batches(spark: SparkSession, tables: str) -> DataFrame:
+    """Names of the stored transaction batches that were stored twice by a rerun."""
+    return replayed_batches(dedupe_replayed(stored_lines_exact(spark, tables)))
+
+
 def compact(rows: DataFrame, root: str) -> str:
     """Write ``rows`` (with ``day``) as a new compacted version below ``root`` and make it current.
 

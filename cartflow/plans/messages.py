@@ -48,6 +48,11 @@ def quarantine_counts(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("topic").agg(F.count(F.lit(1)).alias("records"))
 
 
+def quarantine_counts_by_topic(spark: SparkSession, tables: str) -> DataFrame:
+    """Undecodable records per event topic, the quarantine's report."""
+    return quarantine_counts(decode.quarantine(bus_records(spark, tables), EVENT_TOPICS))
+
+
 def explode_transaction_products(spark: SparkSession, tables: str) -> DataFrame:
     """One row per basket element of every decodable transaction, before cleaning."""
     txns = decode.decode_transactions(bus_records(spark, tables))
