@@ -20,13 +20,22 @@ def decode_payloads(df: DataFrame, text: str, schema, keep: Sequence[str]) -> Da
     Field names match case-sensitively; a missing key, JSON null or wrongly
     typed value is null for that field only.
     """
-    parsed = df.select(*keep, F.col(text).alias(_TEXT)).withColumn(
-        _PARSED, parse_object(F.col(_TEXT), schema)
-    )
+    parsed = parse_once(df.select(*keep, F.col(text).alias(_TEXT)), _PARSED, parse_object(F.col(_TEXT), schema))
     objects = parsed.filter(is_json_object(F.col(_TEXT), F.col(_PARSED)))
     return objects.select(*keep, *[F.col(f"{_PARSED}.{f.name}").alias(f.name) for f in schema.fields])
 
 
+def parse_once(df: DataFrame, name: str, parsed) -> DataFrame:
+    """``df`` plus column ``name = parsed``, evaluated exactly once per row.
+
+    The optimizer pushes filters below projections by substituting the
+    projected expression, which would re-run an expensive parse once per
+    reference in the filter.  A one-row ``explode`` is a generator, and filters
+    on generated columns stay above it, so the parse runs once.
+    """
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
 def record_text(records: DataFrame) -> DataFrame:
     """Bus records with their value as UTF-8 text in column ``data``."""
     return records.withColumn("data", F.col("value").cast("string"))

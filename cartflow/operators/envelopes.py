@@ -36,7 +36,9 @@ def with_batch_id(files: DataFrame) -> DataFrame:
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Per landing file (``path``, ``content``, ...): its batch id, element array and state."""
-    parsed = with_batch_id(files).withColumn("_items", elements(F.col("content")))
+    from cartflow.operators.decode import parse_once
+
+    parsed = parse_once(with_batch_id(files), "_items", elements(F.col("content")))
     return parsed.withColumn("state", file_state(F.col("_items")))
 
 

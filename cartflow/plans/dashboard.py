@@ -226,17 +226,20 @@ def dims_per_batch(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_users(spark: SparkSession, tables: str, lg_config_k: int = 14) -> DataFrame:
-    """Estimated distinct users per fact and combined, from mergeable HLL sketches.
+    """Estimated distinct users per fact table and for both together, from mergeable HLL sketches.
 
-    One sketch per fact table is built with partial aggregation; the combined
-    estimate merges the two sketches instead of rescanning.  ``lg_config_k=14``
-    gives a relative standard error under 1%.  Values are prefixed before
-    hashing so that the empty string counts as a user.
+    One scan per table feeds a rollup over the source: the per-source sketches
+    and the combined one are built in the same partial aggregation, and the
+    sketches (a few kilobytes each) are all that is shuffled.
+    ``lg_config_k=14`` gives a relative standard error under 1%.  Values are
+    prefixed before hashing so that the empty string counts as a user.
     """
-    def sketch(df: DataFrame, source: str) -> DataFrame:
-        value = F.concat(F.lit("u:"), F.col("user_id"))
-        return df.select(F.hll_sketch_agg(value, lg_config_k).alias("sketch")).withColumn("source", F.lit(source))
-
-    per_table = sketch(gold_lines(spark, tables), "transactions").unionByName(sketch(gold_events(spark, tables), "user_events"))
-    both = per_table.agg(F.hll_union_agg("sketch").alias("sketch")).withColumn("source", F.lit("all"))
-    return per_table.unionByName(both).select("source", F.hll_sketch_estimate("sketch").cast("bigint").alias("users"))
+    users = gold_lines(spark, tables).select(F.lit("transactions").alias("source"), "user_id").unionByName(
+        gold_events(spark, tables).select(F.lit("user_events").alias("source"), "user_id")
+    )
+    value = F.concat(F.lit("u:"), F.col("user_id"))
+    sketches = users.rollup("source").agg(F.hll_sketch_agg(value, lg_config_k).alias("sketch"))
+    return sketches.select(
+        F.coalesce(F.col("source"), F.lit("all")).alias("source"),
+        F.hll_sketch_estimate("sketch").cast("bigint").alias("users"),
+    )
