@@ -100,3 +100,41 @@ def engagement_kpis(events: DataFrame) -> DataFrame:
 def kpi_summary(lines: DataFrame, events: DataFrame) -> DataFrame:
     """All seven KPI rows; each fact's rows are absent when that fact is empty."""
     return transaction_kpis(lines).unionByName(engagement_kpis(events))
+
+
+# The dashboard's card titles and captions, by KPI.
+CARD_TITLES = {
+    "total_sales": "Total Sales",
+    "top_spender": "Top Spender",
+    "most_bought_product": "Most Bought Product",
+    "top_country": "Top Buying Country",
+    "most_used_browser": "Most Used Browser",
+    "most_active_user": "Most Active User",
+    "top_event_type": "Top Event",
+}
+CAPTION_SUFFIX = {
+    "most_bought_product": " bought",
+    "top_country": " purchases",
+    "most_used_browser": " times used",
+    "most_active_user": " events",
+    "top_event_type": " events",
+}
+
+
+def kpi_cards(summary: DataFrame) -> DataFrame:
+    """KPI rows formatted as the dashboard's cards: ``kpi, label, value, caption`` strings.
+
+    Total sales shows as ``$1,234.56``; the top spender's caption is
+    ``Total Spent $1234.56``; count KPIs read ``<n> bought``, ``<n> events`` and so on.
+    """
+    kpi = F.col("kpi")
+    title = F.element_at(F.create_map(*[x for k, v in CARD_TITLES.items() for x in (F.lit(k), F.lit(v))]), kpi)
+    suffix = F.element_at(F.create_map(*[x for k, v in CAPTION_SUFFIX.items() for x in (F.lit(k), F.lit(v))]), kpi)
+    amount = F.col("amount")
+    value = F.when(kpi == "total_sales", F.concat(F.lit("$"), F.format_number(amount, 2))).otherwise(F.col("subject"))
+    caption = (
+        F.when(kpi == "total_sales", F.lit(None).cast("string"))
+        .when(kpi == "top_spender", F.concat(F.lit("Total Spent $"), amount.cast("string")))
+        .otherwise(F.concat(F.col("count").cast("string"), suffix))
+    )
+    return summary.select("kpi", title.alias("label"), value.alias("value"), caption.alias("caption"))

@@ -65,6 +65,13 @@ def latest_file(files: DataFrame) -> DataFrame:
     return envelopes.with_batch_id(newest).select("path", "batch_id", "modified_at")
 
 
+def latest_batch_in_folder(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The newest ``*.json`` file below a landing folder, by modification time (contents not read)."""
+    from cartflow.sources.landing import list_array_files
+
+    return latest_file(list_array_files(spark, landing_root))
+
+
 def latest_landing_batch(spark: SparkSession, tables: str) -> DataFrame:
     """The landing file a one-off transform run would load."""
     return latest_file(landing_files(spark, tables))
@@ -141,10 +148,13 @@ def spread(files: DataFrame) -> DataFrame:
     """
     if files.isStreaming:
         return files
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= cores:
+    try:
+        cores = files.sparkSession.sparkContext.defaultParallelism
+        partitions = files.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input's partitioning.
         return files
-    return files.repartition(cores)
+    return files if partitions >= cores else files.repartition(cores)
 
 
 def facts_from_envelopes(env: DataFrame) -> tuple[DataFrame, DataFrame]:

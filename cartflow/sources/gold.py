@@ -50,6 +50,36 @@ def stored_user_events(stored: DataFrame) -> DataFrame:
     return stored.select(gold_batch_id(F.col("batch_dir")).alias("batch_id"), *FACT_USER_EVENT_COLUMNS)
 
 
+def read_stored_batches(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
+    """Facts stored one directory per batch (``<root>/<table>/<label>_transformed/part-*.parquet``).
+
+    This is the layout of the original transform's appends.  Every Parquet file
+    below the table counts, and ``batch_dir`` is rebuilt from the file's
+    directory as ``gold/<path below root>``, so :func:`stored_transaction_lines`
+    and :func:`stored_user_events` apply unchanged.  ``schema`` lists the stored
+    columns (money as double); a missing table reads as empty.
+    """
+    from pyspark.sql import types as T
+
+    path = table_dir(root, table)
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_dir", T.StringType())])
+    try:
+        df = (
+            spark.read.schema(schema)
+            .option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "*.parquet")
+            .parquet(path)
+        )
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], full)
+    marker = path.rstrip("/").split(":", 1)[-1] + "/"
+    below = F.substring_index(F.col("_metadata.file_path"), marker, -1)
+    batch_dir = F.concat(F.lit("gold/"), F.regexp_replace(below, r"/[^/]*$", ""))
+    return df.withColumn("batch_dir", batch_dir)
+
+
 def table_dir(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 

@@ -15,10 +15,11 @@ Two layouts are read:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.schemas import LANDING_RECORD
+from cartflow.schemas import LANDING_FILE, LANDING_RECORD
 
 
 def _relative_path(root: str):
@@ -42,8 +43,41 @@ def _array_files(reader, root: str) -> DataFrame:
 
 
 def read_array_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``*.json`` array file below ``root`` as ``path, modified_at, size_bytes, content``."""
-    return _array_files(spark.read, root)
+    """Every ``*.json`` array file below ``root`` as ``path, modified_at, size_bytes, content``.
+
+    A missing folder reads as an empty DataFrame of the same columns.
+    """
+    try:
+        return _array_files(spark.read, root)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], LANDING_FILE)
+
+
+def list_array_files(spark: SparkSession, root: str) -> DataFrame:
+    """``path, modified_at, size_bytes`` of every ``*.json`` file below ``root``, without reading contents.
+
+    The binary-file source prunes its ``content`` column when it is not
+    selected, so only the file listing is touched.
+    """
+    try:
+        found = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.json")
+            .option("recursiveFileLookup", "true")
+            .load(root)
+        )
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return spark.createDataFrame([], "path string, modified_at timestamp, size_bytes bigint")
+    marker = root.rstrip("/").split(":", 1)[-1]
+    return found.select(
+        F.concat(F.lit("landing/"), F.substring_index(F.col("path"), marker + "/", -1)).alias("path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+    )
 
 
 def stream_array_files(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -124,3 +124,13 @@ def test_bus_records_give_the_same_lines(spark, facts):
     lines, _ = facts
     from_bus = transform.transaction_facts(decode.decode_transactions(golden.bus_records(spark)))
     assert sorted(rows(from_bus)) == sorted(rows(lines.drop("batch_id")))
+
+
+def test_kpi_cards_format_like_the_dashboard(facts):
+    lines, events = facts
+    cards = {r.kpi: (r.label, r.value, r.caption) for r in kpis.kpi_cards(kpis.kpi_summary(lines, events)).collect()}
+    assert cards["total_sales"] == ("Total Sales", "$132.00", None)
+    assert cards["top_spender"] == ("Top Spender", "u1", "Total Spent $88.00")
+    assert cards["most_bought_product"] == ("Most Bought Product", "Alpha Books", "1 bought")
+    assert cards["top_country"] == ("Top Buying Country", "US", "4 purchases")
+    assert cards["most_used_browser"] == ("Most Used Browser", "Chrome", "3 times used")

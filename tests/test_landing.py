@@ -92,3 +92,39 @@ def test_written_landing_records_read_back(spark, scratch):
     landing.write_landing(df, scratch)
     back = landing.read_landing(spark, scratch).orderBy("offset").collect()
     assert [(r.offset, r.data, r.batch_id) for r in back] == [(1, '{"user_id": "u"}', "2026-04-05_10-00_batch"), (2, "ping", "2026-04-05_10-00_batch")]
+
+
+def test_missing_folders_read_as_empty_tables(spark, scratch):
+    missing = os.path.join(scratch, "nowhere")
+    assert landing.read_array_files(spark, missing).count() == 0
+    assert landing.list_array_files(spark, missing).count() == 0
+    assert gold.read_fact_transactions(spark, missing).count() == 0
+
+
+def test_newest_file_in_a_folder_by_modification_time(spark, scratch):
+    from cartflow.plans.landing import latest_batch_in_folder
+
+    root = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(root, "ingest-000"))
+    for name, mtime in (("2026-04-05_10-00_batch.json", 3_000), ("2026-04-05_10-03_batch.json", 2_000)):
+        path = os.path.join(root, "ingest-000", name)
+        with open(path, "w") as fh:
+            fh.write("[]")
+        os.utime(path, (mtime, mtime))
+    got = latest_batch_in_folder(spark, root).collect()
+    assert [(r.path, r.batch_id) for r in got] == [
+        ("landing/ingest-000/2026-04-05_10-00_batch.json", "ingest-000/2026-04-05_10-00_batch")
+    ]
+
+
+def test_reads_facts_stored_one_directory_per_batch(spark, scratch):
+    from cartflow.schemas import STORED_TRANSACTION_LINE
+
+    stored_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STORED_TRANSACTION_LINE.fields if f.name != "batch_dir")
+    row = ("t1", "u1", "Zeta Toys", "US", "USD", "paypal", 2, 10.5, 21.0, "purchase", "2026-04-05T10:00:00Z")
+    for label in ("ingest-000/2026-04-05_10-00_batch", "ingest-000/2026-04-05_10-03_batch"):
+        spark.createDataFrame([row], stored_schema).write.parquet(os.path.join(scratch, "fact_transactions", label + "_transformed"))
+    schema = spark.createDataFrame([], stored_schema).schema
+    typed = gold.stored_transaction_lines(gold.read_stored_batches(spark, scratch, "fact_transactions", schema))
+    got = sorted((r.batch_id, str(r.total)) for r in typed.collect())
+    assert got == [("ingest-000/2026-04-05_10-00_batch", "21.00"), ("ingest-000/2026-04-05_10-03_batch", "21.00")]
