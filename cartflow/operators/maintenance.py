@@ -16,8 +16,9 @@ def replicate(df: DataFrame, copies: str, chunk: int = COPY_CHUNK) -> DataFrame:
     """Each row of ``df`` repeated ``copies`` times (the column itself is dropped).
 
     Rows are first split into chunks of at most ``chunk`` copies; the chunks
-    are hash-partitioned before expansion, so one heavily repeated row does
-    not land in a single task.
+    are hash-partitioned on the whole row and the chunk number before
+    expansion, so neither one heavily repeated row nor one large group of
+    rows lands in a single task.
     """
     cols = [c for c in df.columns if c != copies]
     n = F.col(copies)
@@ -25,7 +26,7 @@ def replicate(df: DataFrame, copies: str, chunk: int = COPY_CHUNK) -> DataFrame:
         *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))).alias("_chunk")
     )
     sized = chunks.select(*cols, F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk).alias("_size"), "_chunk")
-    spread = sized.repartition(*[F.col(c) for c in cols[:1]], F.col("_chunk"))
+    spread = sized.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
     return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int"))).alias("_copy")).drop("_copy")
 
 
@@ -57,11 +58,11 @@ def with_day(rows: DataFrame, day: Column) -> DataFrame:
     return rows.withColumn("day", day)
 
 
-def compaction_layout(rows: DataFrame, keys: Sequence[str] = ("day", "batch_dir")) -> DataFrame:
+def compaction_layout(rows: DataFrame, keys: Sequence[str] = ("day", "batch_dir", "transaction_id")) -> DataFrame:
     """Rows range-partitioned by ``keys`` so each output task writes a few large files per day.
 
-    Range partitioning (not hashing on the day alone) lets a day that holds a
-    third of all rows spread over several tasks; adaptive execution sizes the
-    partitions.
+    Range partitioning (not hashing on the day alone) keeps each task's rows to
+    one or two adjacent days, and the trailing keys let a day -- or a single
+    batch -- that holds a third of all rows spread over several tasks.
     """
     return rows.repartitionByRange(*keys)

@@ -16,7 +16,8 @@ from cartflow.functions import money
 from cartflow.functions.json_codec import json_value, utf8_key
 from cartflow.operators import decode, metrics, rankings, transform
 from cartflow.schemas import BUS_RECORD, EVENT_TOPICS, TRANSACTION
-from cartflow.sources.bus import topic_list
+from cartflow.session import run_dir
+from cartflow.sources.bus import read_published, topic_list, write_archive
 from cartflow.sources.tables import read_table
 
 TAX_RATE = Decimal("0.08")
@@ -140,9 +141,17 @@ def encode_transactions(txns: DataFrame, topic: str = CLEAN_TOPIC) -> DataFrame:
     )
 
 
-def republish_transactions(spark: SparkSession, tables: str) -> DataFrame:
-    """Decoded transaction payloads re-encoded for the downstream topic."""
-    return encode_transactions(decode.decode_transactions(bus_records(spark, tables)))
+def republish_transactions(spark: SparkSession, tables: str, topic: str = CLEAN_TOPIC,
+                           out: str | None = None) -> DataFrame:
+    """Decoded transaction payloads re-encoded and written to the downstream topic; returns the records written.
+
+    Without a live bus the records go to a bus archive below ``out``; with one,
+    pass the same records to :func:`cartflow.sources.bus.write_topic`.
+    """
+    out = out or run_dir(spark, "republished")
+    records = encode_transactions(decode.decode_transactions(bus_records(spark, tables)), topic)
+    write_archive(records, f"{out}/{topic}")
+    return read_published(spark, f"{out}/{topic}")
 
 
 def ingest_message_count(spark: SparkSession, tables: str,

@@ -54,3 +54,11 @@ def test_compaction_keeps_every_row(spark, scratch):
     back = spark.read.parquet(version).select("batch_dir", "transaction_id", F.col("day").cast("string")).collect()
     assert sorted((r.batch_dir, r.transaction_id) for r in back) == sorted(rows)
     assert {r.day for r in back} == {"2026-03-02", "2026-03-03"}
+
+
+def test_copies_of_one_hot_row_spread_over_tasks(spark):
+    hot = spark.createDataFrame([("hot", 20_000)] + [(f"k{i}", 1) for i in range(50)], "k string, n long")
+    copies = replicate(hot, "n", chunk=1000).withColumn("task", F.spark_partition_id())
+    per_task = copies.filter(F.col("k") == "hot").groupBy("task").count().collect()
+    assert sum(r["count"] for r in per_task) == 20_000
+    assert len(per_task) > 1
