@@ -26,7 +26,11 @@ def replicate(df: DataFrame, copies: str, chunk: int = COPY_CHUNK) -> DataFrame:
         *cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("long"))).alias("_chunk")
     )
     sized = chunks.select(*cols, F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk).alias("_size"), "_chunk")
-    spread = sized.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
+    # An explicit partition count: the chunk rows are few and small, and adaptive
+    # coalescing would otherwise merge them back into a handful of tasks even
+    # though each expands to thousands of rows.
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = sized.repartition(tasks, *[F.col(c) for c in cols], F.col("_chunk"))
     return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int"))).alias("_copy")).drop("_copy")
 
 
