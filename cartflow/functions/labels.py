@@ -10,8 +10,14 @@ LABEL_SUFFIX = "_batch"
 
 
 def batch_label(ts: Column) -> Column:
-    """The label of a batch cut at ``ts`` (a timestamp), e.g. ``2026-03-02_08-30_batch``."""
-    return F.concat(F.date_format(ts, LABEL_TIME_FORMAT), F.lit(LABEL_SUFFIX))
+    """The label of a batch cut at ``ts`` (a timestamp), e.g. ``2026-03-02_08-30_batch``, in UTC.
+
+    ``date_format`` prints wall-clock time in the session's zone; shifting the
+    instant by that zone's offset first makes the label UTC whatever the
+    session's zone is.
+    """
+    utc_wall_clock = F.to_utc_timestamp(ts, F.current_timezone())
+    return F.concat(F.date_format(utc_wall_clock, LABEL_TIME_FORMAT), F.lit(LABEL_SUFFIX))
 
 
 def landing_batch_id(path: Column) -> Column:
@@ -27,7 +33,8 @@ def gold_batch_id(batch_dir: Column) -> Column:
 def label_minute(name: Column) -> Column:
     """The UTC minute encoded in a name ending in ``yyyy-MM-dd_HH-mm_batch`` (optionally ``.json``)."""
     stamp = F.regexp_extract(name, r"(\d{4}-\d{2}-\d{2}_\d{2}-\d{2})_batch(\.json)?$", 1)
-    return F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit(LABEL_TIME_FORMAT))
+    # The label is UTC: parse it with an explicit offset, not in the session's zone.
+    return F.try_to_timestamp(F.concat(F.nullif(stamp, F.lit("")), F.lit("+0000")), F.lit(LABEL_TIME_FORMAT + "Z"))
 
 
 def label_day(name: Column) -> Column:
