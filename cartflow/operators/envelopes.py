@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.functions.labels import label_minute, landing_batch_id
-from cartflow.operators.decode import decode_payloads
+from cartflow.operators.decode import decode_payloads, parse_once
 from cartflow.schemas import TRANSACTION, TRANSACTION_TOPIC, USER_EVENT, USER_EVENT_TOPIC
 
 MALFORMED, EMPTY, OK = "malformed", "empty", "ok"
@@ -27,17 +27,17 @@ def elements(content: Column) -> Column:
 
 
 def file_state(items: Column) -> Column:
+    """``malformed`` (not a JSON array), ``empty`` (``[]``) or ``ok``."""
     return F.when(items.isNull(), F.lit(MALFORMED)).when(F.size(items) == 0, F.lit(EMPTY)).otherwise(F.lit(OK))
 
 
 def with_batch_id(files: DataFrame) -> DataFrame:
+    """``files`` plus the ``batch_id`` named by each file's path."""
     return files.withColumn("batch_id", landing_batch_id(F.col("path")))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """Per landing file (``path``, ``content``, ...): its batch id, element array and state."""
-    from cartflow.operators.decode import parse_once
-
     parsed = parse_once(with_batch_id(files), "_items", elements(F.col("content")))
     return parsed.withColumn("state", file_state(F.col("_items")))
 

@@ -17,10 +17,11 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartflow.functions.labels import gold_batch_id
 from cartflow.functions.money import to_money
-from cartflow.schemas import FACT_TRANSACTION_COLUMNS, FACT_USER_EVENT_COLUMNS
+from cartflow.schemas import FACT_TRANSACTION_COLUMNS, FACT_USER_EVENT_COLUMNS, MONEY
 
 FACT_TRANSACTIONS = "fact_transactions"
 FACT_USER_EVENTS = "fact_user_events"
@@ -59,8 +60,6 @@ def read_stored_batches(spark: SparkSession, root: str, table: str, schema) -> D
     and :func:`stored_user_events` apply unchanged.  ``schema`` lists the stored
     columns (money as double); a missing table reads as empty.
     """
-    from pyspark.sql import types as T
-
     path = table_dir(root, table)
     full = T.StructType(list(schema.fields) + [T.StructField("batch_dir", T.StringType())])
     try:
@@ -161,10 +160,6 @@ def read_fact_user_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fact_schema():
-    from pyspark.sql import types as T
-
-    from cartflow.schemas import MONEY
-
     types = {"quantity": T.LongType(), "unit_price": MONEY, "total": MONEY}
     return T.StructType(
         [T.StructField(c, types.get(c, T.StringType())) for c in FACT_TRANSACTION_COLUMNS]
@@ -173,8 +168,6 @@ def _fact_schema():
 
 
 def _event_schema():
-    from pyspark.sql import types as T
-
     return T.StructType(
         [T.StructField(c, T.StringType()) for c in FACT_USER_EVENT_COLUMNS] + [T.StructField("batch_id", T.StringType())]
     )
