@@ -92,16 +92,16 @@ class TransformReport:
     metrics: dict = field(default_factory=dict)
 
 
-def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_events", "dimensions"),
-                      batch_ids: list[str] | None = None) -> TransformReport:
+def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_events", "dimensions")) -> TransformReport:
     """Write gold facts and per-batch dimensions of ``files`` below ``out``.
 
-    Each file's text is parsed once; the envelopes are persisted and feed both
-    facts.  Dimensions are derived from the facts just written (a pruned
-    Parquet scan, limited to ``batch_ids`` when given), so the JSON is never
-    parsed twice.  Malformed and empty
-    files and skipped envelopes are counted with observed metrics, which ride
-    along with the first write instead of needing a scan of their own.
+    Each file's text is parsed once: the envelopes are persisted and feed both
+    facts, and the facts are persisted and feed both their own writes and the
+    dimensions, so nothing is parsed twice, read back or collected to the
+    driver.  Persisted blocks spill to disk, and a lost executor's blocks are
+    recomputed from the files.  Malformed and empty files and skipped
+    envelopes are counted with observed metrics, which ride along with the
+    first write instead of needing a scan of their own.
     """
     file_obs, env_obs = Observation("landing_files"), Observation("landing_envelopes")
     parsed = envelopes.parse_files(spread(files)).observe(
@@ -116,24 +116,18 @@ def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_
         F.count(F.lit(1)).alias("envelopes"),
         F.count_if(~F.coalesce(routed, F.lit(False))).alias("skipped_envelopes"),
     )
-    env.persist(StorageLevel.MEMORY_AND_DISK)
+    lines, events = facts_from_envelopes(env)
+    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (env, lines, events)]
     try:
-        lines, events = facts_from_envelopes(env)
         if "transactions" in tables:
             gold.write_batches(lines, out, gold.FACT_TRANSACTIONS)
         if "user_events" in tables:
             gold.write_batches(events, out, gold.FACT_USER_EVENTS)
         if "dimensions" in tables:
-            spark = files.sparkSession
-            stored_lines = gold.read_fact_transactions(spark, out) if "transactions" in tables else lines
-            stored_events = gold.read_fact_user_events(spark, out) if "user_events" in tables else events
-            if batch_ids is not None:
-                stored_lines = stored_lines.filter(F.col("batch_id").isin(*batch_ids))
-                stored_events = stored_events.filter(F.col("batch_id").isin(*batch_ids))
-            dims = dimensions.dimension_values(stored_lines, stored_events, keys=("batch_id",))
-            gold.write_dimensions(dims, out)
+            gold.write_dimensions(dimensions.dimension_values(lines, events, keys=("batch_id",)), out)
     finally:
-        env.unpersist()
+        for df in cached:
+            df.unpersist()
     report = TransformReport(out, {**_safe(file_obs), **_safe(env_obs)})
     log.info("landing transform wrote %s: %s", out, report.metrics)
     return report

@@ -9,19 +9,14 @@ micro-batch overwrites its own partitions and changes no row.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.functions.labels import landing_batch_id
 from cartflow.plans.landing import transform_landing
 
 
 def write_micro_batch(out: str):
     def run(files: DataFrame, epoch_id: int) -> None:
-        # The batch ids of one micro-batch are bounded by the files per trigger.
-        ids = [r[0] for r in files.select(landing_batch_id(F.col("path"))).distinct().collect()]
-        if ids:
-            transform_landing(files, out, batch_ids=ids)
+        transform_landing(files, out)
 
     return run
 
