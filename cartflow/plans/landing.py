@@ -15,7 +15,7 @@ import logging
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.operators import dimensions, envelopes, transform
@@ -95,29 +95,17 @@ class TransformReport:
 def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_events", "dimensions")) -> TransformReport:
     """Write gold facts and per-batch dimensions of ``files`` below ``out``.
 
-    Each file's text is parsed once: the envelopes are persisted and feed both
-    facts, and the facts are persisted and feed both their own writes and the
-    dimensions, so nothing is parsed twice, read back or collected to the
-    driver.  Persisted blocks spill to disk, and a lost executor's blocks are
-    recomputed from the files.  Malformed and empty files and skipped
-    envelopes are counted with observed metrics, which ride along with the
-    first write instead of needing a scan of their own.
+    Each file's text is parsed once: the parsed files are persisted and feed
+    both facts (transaction and user-event envelopes are disjoint, so every
+    payload is decoded once), and the facts are persisted and feed both their
+    own writes and the dimensions.  Nothing is read back or collected to the
+    driver except the run's few counters.  Persisted blocks spill to disk, and
+    a lost executor's blocks are recomputed from the files.
     """
-    file_obs, env_obs = Observation("landing_files"), Observation("landing_envelopes")
-    parsed = envelopes.parse_files(spread(files)).observe(
-        file_obs,
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("state") == envelopes.MALFORMED).alias("malformed_files"),
-        F.count_if(F.col("state") == envelopes.EMPTY).alias("empty_files"),
-    )
-    routed = F.col("topic").isin("transaction_events", "user_events") & F.col("data").startswith("{")
-    env = envelopes.explode_parsed(parsed).observe(
-        env_obs,
-        F.count(F.lit(1)).alias("envelopes"),
-        F.count_if(~F.coalesce(routed, F.lit(False))).alias("skipped_envelopes"),
-    )
+    parsed = envelopes.parse_files(spread(files))
+    env = envelopes.explode_parsed(parsed)
     lines, events = facts_from_envelopes(env)
-    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (env, lines, events)]
+    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (parsed, lines, events)]
     try:
         if "transactions" in tables:
             gold.write_batches(lines, out, gold.FACT_TRANSACTIONS)
@@ -125,14 +113,40 @@ def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_
             gold.write_batches(events, out, gold.FACT_USER_EVENTS)
         if "dimensions" in tables:
             gold.write_dimensions(dimensions.dimension_values(lines, events, keys=("batch_id",)), out)
+        report = TransformReport(out, run_counts(parsed))
     finally:
         for df in cached:
             df.unpersist()
-    report = TransformReport(out, {**_safe(file_obs), **_safe(env_obs)})
     log.info("landing transform wrote %s: %s", out, report.metrics)
     return report
 
 
+def run_counts(parsed: DataFrame) -> dict:
+    """Files by state and envelopes skipped (neither topic, or Data not an object), from parsed files."""
+    per_file = parsed.select(
+        F.col("state"),
+        F.coalesce(F.size("_items"), F.lit(0)).alias("elements"),
+        F.coalesce(
+            F.size(
+                F.filter(
+                    "_items",
+                    lambda e: F.try_variant_get(e, "$.Topic", "string").isin("transaction_events", "user_events")
+                    & (F.schema_of_variant(F.try_variant_get(e, "$.Data", "variant")).startswith("OBJECT")),
+                )
+            ),
+            F.lit(0),
+        ).alias("routed"),
+    )
+    row = per_file.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("state") == envelopes.MALFORMED).alias("malformed_files"),
+        F.count_if(F.col("state") == envelopes.EMPTY).alias("empty_files"),
+        F.sum("elements").alias("envelopes"),
+        F.sum(F.col("elements") - F.col("routed")).alias("skipped_envelopes"),
+    ).first()
+    return {k: int(v or 0) for k, v in row.asDict().items()}
+
+
 def spread(files: DataFrame) -> DataFrame:
     """``files`` over at least as many partitions as the cluster has cores.
 
@@ -158,13 +172,6 @@ def facts_from_envelopes(env: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines, events
 
 
-def _safe(obs: Observation) -> dict:
-    try:
-        return dict(obs.get)
-    except Exception:
-        return {}
-
-
 def landing_to_gold(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Transform every landing file into gold facts and dimensions; returns the stored lines."""
     out = out or run_dir(spark, "gold")
