@@ -84,6 +84,10 @@ def utf8_key(value: Column) -> Column:
     return F.nullif(value, F.lit("")).cast("binary")
 
 
+# Timestamps in encoded records: ISO-8601 in UTC with microseconds and a ``Z``.
+ISO_UTC = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
+
+
 def json_value(*cols: str | Column) -> Column:
-    """A record value: a UTF-8 JSON object of ``cols``; null fields are omitted."""
-    return F.to_json(F.struct(*cols)).cast("binary")
+    """A record value: a UTF-8 JSON object of ``cols``; null fields are omitted, times are ISO UTC."""
+    return F.to_json(F.struct(*cols), ISO_UTC).cast("binary")
