@@ -4,6 +4,7 @@
     python -m cartflow transform --landing /data/landing-files --gold /data/gold [--latest-only]
     python -m cartflow stream-gold --landing /data/landing-files --gold /data/gold --checkpoint /data/ck/gold
     python -m cartflow kpis --gold /data/gold
+    python -m cartflow stream-kpis --landing /data/landing-files --out /data/kpis --checkpoint /data/ck/kpis
 
 ``--once`` makes a streaming job process everything available and stop (for a
 scheduler); without it the job runs on a processing-time trigger.
@@ -29,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     ingest.add_argument("--starting", default="latest", help="offsets for a first run: latest or earliest")
     ingest.add_argument("--max-offsets", type=int, default=None, help="records per micro-batch bound")
+    ingest.add_argument("--min-partitions", type=int, default=None, help="split busy bus partitions over tasks")
     ingest.add_argument("--trigger", default="3 minutes", help="processing-time trigger when not --once")
     ingest.add_argument("--once", action="store_true", help="land what is available, then stop")
 
@@ -47,6 +49,14 @@ def _parser() -> argparse.ArgumentParser:
 
     kpis = sub.add_parser("kpis", help="print the seven headline KPIs of a gold store")
     kpis.add_argument("--gold", required=True)
+
+    running = sub.add_parser("stream-kpis", help="keep the seven KPIs current from new landing files")
+    running.add_argument("--landing", required=True)
+    running.add_argument("--out", required=True, help="folder of the running per-key totals")
+    running.add_argument("--checkpoint", required=True)
+    running.add_argument("--max-files", type=int, default=1000)
+    running.add_argument("--trigger", default="1 minute")
+    running.add_argument("--once", action="store_true", help="catch up, print the KPIs and stop")
     return parser
 
 
@@ -58,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
         from cartflow.sources.bus import read_topics
         from cartflow.streaming.ingest import start_ingest
 
-        records = read_topics(spark, args.servers, args.topics, args.starting, args.max_offsets)
+        records = read_topics(spark, args.servers, args.topics, args.starting, args.max_offsets, args.min_partitions)
         query = start_ingest(records, args.landing, args.checkpoint, available_now=args.once, processing_time=args.trigger)
         query.awaitTermination()
         landed = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
@@ -93,6 +103,17 @@ def main(argv: list[str] | None = None) -> int:
         summary = kpis.kpi_summary(read_fact_transactions(spark, args.gold), read_fact_user_events(spark, args.gold))
         kpis.kpi_cards(summary).show(truncate=False)
 
+    elif args.command == "stream-kpis":
+        from cartflow.operators.kpis import kpi_cards
+        from cartflow.sources.landing import stream_array_files
+        from cartflow.streaming import aggregates as agg
+
+        lines, events = agg.clean_frames(stream_array_files(spark, args.landing, args.max_files))
+        query = agg.start_running(agg.kpi_totals(lines, events), args.out, args.checkpoint, mode="update",
+                                  available_now=args.once, processing_time=args.trigger)
+        query.awaitTermination()
+        kpi_cards(agg.kpis_from_totals(agg.read_running(spark, args.out, agg.KPI_TOTALS, ["kind", "key"]))).show(truncate=False)
+
     return 0
 
 

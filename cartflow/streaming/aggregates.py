@@ -88,6 +88,17 @@ def kpi_totals(lines: DataFrame, events: DataFrame) -> DataFrame:
     return facets.groupBy("kind", "key").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
 
 
+# Schema of the running totals kept by :func:`kpi_totals`.
+KPI_TOTALS = T.StructType(
+    [
+        T.StructField("kind", T.StringType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("amount", T.DecimalType(28, 2)),
+        T.StructField("n", T.LongType()),
+    ]
+)
+
+
 def kpis_from_totals(totals: DataFrame) -> DataFrame:
     """The seven KPI rows from ``kind, key, amount, n`` totals (ties: smallest key)."""
     kind, amount, n, key = F.col("kind"), F.col("amount"), F.col("n"), F.col("key")
