@@ -24,8 +24,13 @@ def topic_list(topics: str | Iterable[str]) -> list[str]:
 
 
 def kafka_options(servers: str, topics: str | Iterable[str], starting: str = "latest",
-                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
-    """Options subscribing the Kafka source to ``topics``."""
+                  max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> dict[str, str]:
+    """Options subscribing the Kafka source to ``topics``.
+
+    Records are keyed by user, so one busy user makes one busy bus partition;
+    ``min_partitions`` lets Spark split large partitions' offset ranges over
+    several tasks instead of reading each bus partition in one task.
+    """
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": ",".join(topic_list(topics)),
@@ -34,14 +39,16 @@ def kafka_options(servers: str, topics: str | Iterable[str], starting: str = "la
     }
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
     return options
 
 
 def read_topics(spark: SparkSession, servers: str, topics: str | Iterable[str], starting: str = "latest",
-                max_offsets_per_trigger: int | None = None) -> DataFrame:
+                max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """A stream of bus records of ``topics`` from a live Kafka bus."""
     return spark.readStream.format("kafka").options(
-        **kafka_options(servers, topics, starting, max_offsets_per_trigger)
+        **kafka_options(servers, topics, starting, max_offsets_per_trigger, min_partitions)
     ).load()
 
 
