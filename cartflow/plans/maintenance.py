@@ -55,18 +55,23 @@ def compact(rows: DataFrame, root: str) -> str:
     """Write ``rows`` (with ``day``) as a new compacted version below ``root`` and make it current.
 
     The new layout is complete -- Spark's commit protocol has published every
-    file -- before the ``_current`` pointer names it, so readers switch from
-    the old layout to the new one in a single step.
+    file -- before an entry naming it is appended to the ``_versions`` log, so
+    readers switch from the old layout to the new one in a single step and
+    never see a partial one.  The log is append-only: there is no moment
+    without a current version.
     """
     version = f"{root}/v-{uuid.uuid4().hex[:12]}"
     compaction_layout(rows).write.mode("errorifexists").partitionBy("day").parquet(version)
     spark = rows.sparkSession
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(f"{root}/_current")
+    entry = spark.createDataFrame([(version,)], "version string").withColumn("committed_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").json(f"{root}/_versions")
     return version
 
 
 def current_version(spark: SparkSession, root: str) -> str:
-    return spark.read.schema("version string").json(f"{root}/_current").first()["version"]
+    """The most recently committed compacted version below ``root``."""
+    log = spark.read.schema("version string, committed_at timestamp").json(f"{root}/_versions")
+    return log.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()["version"]
 
 
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:

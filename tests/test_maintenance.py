@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.labels import label_day
 from cartflow.operators.maintenance import dedupe_replayed, replicate, with_day
-from cartflow.plans.maintenance import compact
+from cartflow.plans.maintenance import compact, current_version
 
 
 def brute_force(rows):
@@ -49,8 +49,9 @@ def test_compaction_keeps_every_row(spark, scratch):
         ("gold/j/2026-03-03_00-00_batch_transformed", "t3"),
     ]
     df = spark.createDataFrame(rows, "batch_dir string, transaction_id string")
-    compact(with_day(df, label_day(F.col("batch_dir"))), scratch)
-    version = spark.read.json(f"{scratch}/_current").first()["version"]
+    first = compact(with_day(df, label_day(F.col("batch_dir"))), scratch)
+    version = compact(with_day(df, label_day(F.col("batch_dir"))), scratch)
+    assert current_version(spark, scratch) == version != first
     back = spark.read.parquet(version).select("batch_dir", "transaction_id", F.col("day").cast("string")).collect()
     assert sorted((r.batch_dir, r.transaction_id) for r in back) == sorted(rows)
     assert {r.day for r in back} == {"2026-03-02", "2026-03-03"}
