@@ -33,6 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--min-partitions", type=int, default=None, help="split busy bus partitions over tasks")
     ingest.add_argument("--trigger", default="3 minutes", help="processing-time trigger when not --once")
     ingest.add_argument("--once", action="store_true", help="land what is available, then stop")
+    ingest.add_argument("--duration", type=float, default=None, help="land for this many seconds, then stop")
 
     transform = sub.add_parser("transform", help="landing array files to gold facts and dimensions")
     transform.add_argument("--landing", required=True, help="folder of <label>.json landing array files")
@@ -66,12 +67,15 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "ingest":
         from cartflow.sources.bus import read_topics
-        from cartflow.streaming.ingest import start_ingest
+        from cartflow.streaming.ingest import ingest_for, start_ingest
 
         records = read_topics(spark, args.servers, args.topics, args.starting, args.max_offsets, args.min_partitions)
-        query = start_ingest(records, args.landing, args.checkpoint, available_now=args.once, processing_time=args.trigger)
-        query.awaitTermination()
-        landed = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+        if args.duration:
+            landed = ingest_for(records, args.landing, args.checkpoint, args.duration)
+        else:
+            query = start_ingest(records, args.landing, args.checkpoint, available_now=args.once, processing_time=args.trigger)
+            query.awaitTermination()
+            landed = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
         print(f"{landed} messages landed")
 
     elif args.command == "transform":

@@ -63,3 +63,19 @@ def ingest_available(records: DataFrame, landing: str, checkpoint: str) -> int:
     query = start_ingest(records, landing, checkpoint, available_now=True)
     query.awaitTermination()
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+
+
+def ingest_for(records: DataFrame, landing: str, checkpoint: str, seconds: float,
+               processing_time: str = "5 seconds") -> int:
+    """Land records for ``seconds`` of wall-clock time, then stop; returns the number landed.
+
+    The query runs on a processing-time trigger and is stopped after the
+    window; a micro-batch in flight either commits or is replayed by the next
+    run from the checkpoint, so nothing is lost or landed twice.
+    """
+    query = start_ingest(records, landing, checkpoint, available_now=False, processing_time=processing_time)
+    try:
+        query.awaitTermination(seconds)
+    finally:
+        query.stop()
+    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)

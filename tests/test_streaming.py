@@ -97,3 +97,15 @@ def test_ingest_resumes_after_restart_exactly_once(spark, scratch):
     assert sorted((r.partition, r.offset) for r in got) == sorted((i % 2, i) for i in range(12))
     assert {r.data for r in got if r.offset == 3} == {"{broken"}
     assert all(r.batch_id.endswith("_batch") and len(r.batch_id) == len("2026-04-05_10-00_batch") for r in got)
+
+
+def test_ingest_for_a_time_window_then_resume(spark, scratch):
+    from cartflow.streaming.ingest import ingest_for
+
+    stage, landing, checkpoint = (os.path.join(scratch, d) for d in ("bus", "landing", "checkpoint"))
+    rows = [(None, b'{"n": %d}' % i, "user_events", 0, i, dt.datetime(2026, 3, 2, 0, i), 0) for i in range(5)]
+    spark.createDataFrame(rows, BUS_RECORD).write.parquet(stage)
+    first = ingest_for(stream_archive(spark, stage, "user_events"), landing, checkpoint, seconds=8, processing_time="1 second")
+    again = ingest_available(stream_archive(spark, stage, "user_events"), landing, checkpoint)
+    assert (first, again) == (5, 0)
+    assert sorted(r.offset for r in read_landing(spark, landing).collect()) == list(range(5))
