@@ -92,8 +92,9 @@ class TransformReport:
     metrics: dict = field(default_factory=dict)
 
 
-def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_events", "dimensions")) -> TransformReport:
-    """Write gold facts and per-batch dimensions of ``files`` below ``out``.
+def transform_landing(files: DataFrame, out: str,
+                      outputs=("transactions", "user_events", "dimensions")) -> TransformReport:
+    """Write gold facts and per-batch dimensions of ``files`` below ``out`` (``outputs`` picks which).
 
     Each file's text is parsed once: the parsed files are persisted and feed
     both facts (transaction and user-event envelopes are disjoint, so every
@@ -107,11 +108,11 @@ def transform_landing(files: DataFrame, out: str, tables=("transactions", "user_
     lines, events = facts_from_envelopes(env)
     cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (parsed, lines, events)]
     try:
-        if "transactions" in tables:
+        if "transactions" in outputs:
             gold.write_batches(lines, out, gold.FACT_TRANSACTIONS)
-        if "user_events" in tables:
+        if "user_events" in outputs:
             gold.write_batches(events, out, gold.FACT_USER_EVENTS)
-        if "dimensions" in tables:
+        if "dimensions" in outputs:
             gold.write_dimensions(dimensions.dimension_values(lines, events, keys=("batch_id",)), out)
         report = TransformReport(out, run_counts(parsed))
     finally:
@@ -182,14 +183,14 @@ def landing_to_gold(spark: SparkSession, tables: str, out: str | None = None) ->
 def landing_to_user_event_facts(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Gold user-event facts of every landing file, stored per batch; returns the stored rows."""
     out = out or run_dir(spark, "gold")
-    transform_landing(landing_files(spark, tables), out, tables=("user_events",))
+    transform_landing(landing_files(spark, tables), out, outputs=("user_events",))
     return gold.read_fact_user_events(spark, out)
 
 
 def landing_to_dimensions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Per-batch dimension values of every landing file; returns the stored dimension rows."""
     out = out or run_dir(spark, "gold")
-    transform_landing(landing_files(spark, tables), out, tables=("dimensions",))
+    transform_landing(landing_files(spark, tables), out, outputs=("dimensions",))
     return gold.read_dimensions(spark, out)
 
 
