@@ -159,26 +159,32 @@ def top_products_by_revenue_net_chargebacks(spark: SparkSession, tables: str, n:
 # --- engagement -------------------------------------------------------------
 
 def events_by_browser(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored user events per browser (exact strings: case and spaces distinguish browsers)."""
     return metrics.events_by_browser(gold_events(spark, tables))
 
 
 def events_by_user(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored user events per user id."""
     return metrics.events_by_user(gold_events(spark, tables))
 
 
 def events_by_type(spark: SparkSession, tables: str) -> DataFrame:
+    """Frequency table of stored user events by event type."""
     return metrics.events_by_type(gold_events(spark, tables))
 
 
 def most_used_browser(spark: SparkSession, tables: str) -> DataFrame:
+    """The browser with the most stored events (ties: smallest browser)."""
     return rankings.top(metrics.events_by_browser(gold_events(spark, tables)), "events", "browser")
 
 
 def most_active_user(spark: SparkSession, tables: str) -> DataFrame:
+    """The user with the most stored events (ties: smallest user id)."""
     return rankings.top(metrics.events_by_user(gold_events(spark, tables)), "events", "user_id")
 
 
 def top_event_type(spark: SparkSession, tables: str) -> DataFrame:
+    """The most frequent stored event type and its count."""
     return rankings.top(metrics.events_by_type(gold_events(spark, tables)), "count", "event_type")
 
 
@@ -195,26 +201,32 @@ def dashboard_kpi_summary(spark: SparkSession, tables: str) -> DataFrame:
 # --- dimensions -------------------------------------------------------------
 
 def dim_users(spark: SparkSession, tables: str) -> DataFrame:
+    """Global user dimension: distinct user ids of stored user events (transaction-only users are absent)."""
     return dimensions.dimension(gold_events(spark, tables), "user_id")
 
 
 def dim_browser(spark: SparkSession, tables: str) -> DataFrame:
+    """Global browser dimension: distinct browsers of stored user events."""
     return dimensions.dimension(gold_events(spark, tables), "browser")
 
 
 def dim_products(spark: SparkSession, tables: str) -> DataFrame:
+    """Global product dimension: distinct product names (not ids) of stored lines."""
     return dimensions.dimension(gold_lines(spark, tables), "product_name")
 
 
 def dim_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Global country dimension: distinct billing countries of stored lines."""
     return dimensions.dimension(gold_lines(spark, tables), "country")
 
 
 def dim_currency(spark: SparkSession, tables: str) -> DataFrame:
+    """Global currency dimension: distinct currency codes of stored lines."""
     return dimensions.dimension(gold_lines(spark, tables), "currency")
 
 
 def dim_payment_method(spark: SparkSession, tables: str) -> DataFrame:
+    """Global payment-method dimension: distinct payment methods of stored lines."""
     return dimensions.dimension(gold_lines(spark, tables), "payment_method")
 
 
