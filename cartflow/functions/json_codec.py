@@ -40,12 +40,19 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 
 # Parsing against no fields flags only syntax errors and non-object roots.
 ANY_OBJECT = T.StructType([])
+# Whitespace JSON allows before a value.
+JSON_SPACE = " \t\n\r"
+
+
+def starts_with_brace(text: Column) -> Column:
+    """True when ``text`` starts with ``{`` after JSON whitespace (a byte comparison, no regex)."""
+    return F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
 
 
 def object_check(text: Column) -> Column:
     """True when ``text`` is one syntactically valid JSON object, whatever its fields."""
     parsed = parse_object(text, ANY_OBJECT)
-    return text.rlike(r"^\s*\{") & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    return starts_with_brace(text) & parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
@@ -56,9 +63,8 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     typed field; only those rows are parsed a second time, without a schema,
     to tell the two apart.
     """
-    starts_with_brace = text.rlike(r"^\s*\{")
     return (
-        F.when(parsed.isNull() | ~starts_with_brace, F.lit(False))
+        F.when(parsed.isNull() | ~starts_with_brace(text), F.lit(False))
         .when(parsed[CORRUPT].isNull(), F.lit(True))
         .otherwise(object_check(text))
     )

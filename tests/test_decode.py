@@ -60,3 +60,9 @@ def test_decoded_and_quarantined_partition_the_event_topics(spark):
     assert decoded | quarantined == {(0, i) for i, (t, _) in enumerate(VALUES) if t != "inventory_updates"}
     assert {r.offset for r in bad} == {2, 3, 4, 5, 6, 11}
     assert {r.raw for r in bad if r.offset == 5} == {"ping"}
+
+
+def test_leading_json_whitespace_is_allowed(spark):
+    rows = [(None, b'\n\t {"user_id": "u", "event_type": "login"}', "user_events", 0, 0, dt.datetime(2026, 3, 2), 0)]
+    got = decode.decode_user_events(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert [(r.user_id, r.event_type) for r in got] == [("u", "login")]
