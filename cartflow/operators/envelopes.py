@@ -95,11 +95,21 @@ def route(envelopes: DataFrame, topic: str) -> DataFrame:
     return envelopes.filter(F.col("topic") == topic)
 
 
+def route_transactions(envelopes: DataFrame) -> DataFrame:
+    """Envelopes of the transaction topic."""
+    return route(envelopes, TRANSACTION_TOPIC)
+
+
+def route_user_events(envelopes: DataFrame) -> DataFrame:
+    """Envelopes of the user-event topic."""
+    return route(envelopes, USER_EVENT_TOPIC)
+
+
 def landing_transactions(envelopes: DataFrame, keep: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Decoded transactions from envelopes of the transaction topic whose Data is an object."""
-    return decode_payloads(route(envelopes, TRANSACTION_TOPIC), "data", TRANSACTION, keep)
+    return decode_payloads(route_transactions(envelopes), "data", TRANSACTION, keep)
 
 
 def landing_user_events(envelopes: DataFrame, keep: Sequence[str] = ("batch_id",)) -> DataFrame:
     """Decoded user events from envelopes of the user-event topic whose Data is an object."""
-    return decode_payloads(route(envelopes, USER_EVENT_TOPIC), "data", USER_EVENT, keep)
+    return decode_payloads(route_user_events(envelopes), "data", USER_EVENT, keep)

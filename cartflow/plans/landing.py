@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartflow.operators import dimensions, envelopes, transform
+from cartflow.operators.frames import has_rows
 from cartflow.plans.dashboard import gold_events, gold_lines
 from cartflow.schemas import LANDING_FILE
 from cartflow.session import run_dir
@@ -205,7 +206,7 @@ def transform_latest_batch(spark: SparkSession, tables: str, out: str | None = N
     chosen = F.broadcast(latest_file(files).select("path"))
     newest = files.join(chosen, "path", "left_semi")
     lines, events = gold_frames(newest)
-    if lines.isEmpty() and events.isEmpty():
+    if not has_rows(lines) and not has_rows(events):
         log.info("newest landing file has no rows; nothing written")
         return lines
     transform_landing(newest, out)
