@@ -44,10 +44,20 @@ def dedupe_replayed(rows: DataFrame, batch: str = "batch_dir") -> DataFrame:
     aggregate joined back on the batch key (adaptive execution splits a hot
     batch's join partition).
     """
+    return expand_judged(judge_batches(rows, batch))
+
+
+def judge_batches(rows: DataFrame, batch: str = "batch_dir") -> DataFrame:
+    """Distinct rows with their copy count ``_n`` and their batch's ``replayed`` verdict."""
     cols = rows.columns
     counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     verdict = counted.groupBy(batch).agg(F.bool_and(F.col("_n") % 2 == 0).alias("replayed"))
-    judged = counted.join(verdict, batch)
+    return counted.join(verdict, batch).select(*cols, "_n", "replayed")
+
+
+def expand_judged(judged: DataFrame) -> DataFrame:
+    """Rows of :func:`judge_batches` output repeated as the repair keeps them (half for replayed batches)."""
+    cols = [c for c in judged.columns if c not in ("_n", "replayed")]
     keep = F.when(F.col("replayed"), (F.col("_n") / 2).cast("long")).otherwise(F.col("_n"))
     out = replicate(judged.select(*cols, "replayed", keep.alias("_keep")), "_keep")
     return out.select(*cols, "replayed")

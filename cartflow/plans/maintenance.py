@@ -10,9 +10,16 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.labels import label_day
 from cartflow.functions.money import to_money
-from cartflow.operators.maintenance import compaction_layout, dedupe_replayed, replayed_batches, with_day
+from cartflow.operators.maintenance import (
+    compaction_layout,
+    dedupe_replayed,
+    expand_judged,
+    judge_batches,
+    replayed_batches,
+    with_day,
+)
 from cartflow.schemas import FACT_TRANSACTION_COLUMNS, STORED_TRANSACTION_LINE
-from cartflow.session import run_dir
+from cartflow.session import ensure_checkpoint_dir, run_dir
 from cartflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -36,14 +43,19 @@ def dedupe_replayed_gold_batches(spark: SparkSession, tables: str, out: str | No
     Returns every row after the repair with the ``replayed`` flag.
     """
     out = out or run_dir(spark, "repaired")
-    repaired = dedupe_replayed(stored_lines_exact(spark, tables))
-    fixes = repaired.filter("replayed").drop("replayed")
+    # The distinct rows with their counts and verdicts are far smaller than the
+    # history.  A reliable checkpoint in the shared folder lets the rewrite, the
+    # report and the returned rows share one aggregation, survives the loss of
+    # an executor, and leaves nothing cached behind.
+    ensure_checkpoint_dir(spark)
+    judged = judge_batches(stored_lines_exact(spark, tables)).checkpoint(eager=True)
+    fixes = expand_judged(judged.filter("replayed")).drop("replayed")
     fixes.hint("rebalance", "batch_dir").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "batch_dir"
     ).parquet(f"{out}/fact_transactions")
-    names = replayed_batches(repaired)
-    log.info("replayed batches rewritten: %d", names.count())
-    return repaired
+    replayed = judged.filter("replayed").select("batch_dir").distinct().count()
+    log.info("replayed batches rewritten below %s: %d", out, replayed)
+    return expand_judged(judged)
 
 
 def replayed_gold_batches(spark: SparkSession, tables: str) -> DataFrame:

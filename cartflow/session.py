@@ -54,3 +54,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex[:16]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write below the shared folder; returns the folder."""
+    base = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(base)
+    return base
