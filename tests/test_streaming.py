@@ -109,3 +109,47 @@ def test_ingest_for_a_time_window_then_resume(spark, scratch):
     again = ingest_available(stream_archive(spark, stage, "user_events"), landing, checkpoint)
     assert (first, again) == (5, 0)
     assert sorted(r.offset for r in read_landing(spark, landing).collect()) == list(range(5))
+
+
+def forget_last_commit(checkpoint):
+    """Drop the newest commit marker of a checkpoint this test wrote, so its last micro-batch runs again."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_a_replayed_micro_batch_changes_no_gold_row(spark, scratch):
+    stage, out, checkpoint = (os.path.join(scratch, d) for d in ("stage", "out", "checkpoint"))
+    first, _ = arrivals(spark)
+    first.write.parquet(stage)
+
+    def run():
+        stream = spark.readStream.schema(LANDING_FILE).parquet(stage)
+        start_gold(stream, out, checkpoint).awaitTermination()
+
+    run()
+    before = sorted(map(tuple, gold.read_fact_transactions(spark, out).collect()))
+    forget_last_commit(checkpoint)
+    run()
+    assert sorted(map(tuple, gold.read_fact_transactions(spark, out).collect())) == before
+    assert len(before) == 6
+
+
+def test_a_replayed_trigger_changes_no_running_total(spark, scratch):
+    stage, out, checkpoint = (os.path.join(scratch, d) for d in ("stage", "out", "checkpoint"))
+    first, _ = arrivals(spark)
+    first.write.parquet(stage)
+    schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("spend", T.DecimalType(28, 2))])
+
+    def run():
+        stream = spark.readStream.schema(LANDING_FILE).parquet(stage)
+        lines, _ = agg.clean_frames(stream)
+        agg.start_running(agg.running_spend_by_user(lines), out, checkpoint, mode="update").awaitTermination()
+        return sorted(map(tuple, agg.read_running(spark, out, schema, ["user_id"]).collect()))
+
+    before = run()
+    forget_last_commit(checkpoint)
+    assert run() == before
+    assert dict(before)["u1"] == 88
