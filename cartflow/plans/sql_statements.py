@@ -1,4 +1,4 @@
-"""Reference SQL beside the jobs: one ``<query>.sql`` file per query that SQL can state.
+"""SQL beside the jobs: one ``<query>.sql`` file per job whose result SQL can state.
 
 The files are written for DuckDB over the same tables, registered as views
 under their names, and serve as an independent statement of what each job
@@ -12,6 +12,6 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_sql(folder: Path = HERE) -> dict[str, str]:
+def sql_statements(folder: Path = HERE) -> dict[str, str]:
     """``{query name: SQL}`` for every ``.sql`` file in ``folder``."""
     return {p.stem: p.read_text() for p in sorted(folder.glob("*.sql"))}

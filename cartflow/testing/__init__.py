@@ -1 +1 @@
-"""Helpers for checking jobs against reference SQL run by DuckDB."""
+"""Helpers for checking jobs against SQL statements run by DuckDB."""

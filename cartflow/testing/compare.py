@@ -1,4 +1,4 @@
-"""Run reference SQL with DuckDB over Parquet tables and compare it with a Spark result.
+"""Run a job's SQL statement with DuckDB over Parquet tables and compare it with a Spark result.
 
 Rows are compared as multisets after normalising values: decimals by value,
 timestamps as UTC instants, binary as bytes and structs as tuples.

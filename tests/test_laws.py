@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against brute force or round trips over the odd tables."""
+"""Jobs without an SQL statement, checked against brute force or round trips over the odd tables."""
 
 import json
 from collections import Counter
