@@ -63,13 +63,21 @@ def read_archive(spark: SparkSession, path: str, topics: str | Iterable[str] | N
 
 
 def stream_archive(spark: SparkSession, path: str, topics: str | Iterable[str] | None = None,
-                   glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Archived bus records as a stream: files added to ``path`` later arrive as new records."""
+                   glob: str | None = None, max_files_per_trigger: int | None = None,
+                   max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Archived bus records as a stream: files added to ``path`` later arrive as new records.
+
+    A micro-batch is bounded by whole archive files (``max_files_per_trigger``
+    and/or ``max_bytes_per_trigger``), the file-source counterpart of a live
+    bus's per-trigger offset bound.
+    """
     reader = spark.readStream.schema(BUS_RECORD)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     records = reader.parquet(path)
     return records if topics is None else records.filter(F.col("topic").isin(*topic_list(topics)))
 
