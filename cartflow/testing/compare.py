@@ -27,28 +27,34 @@ def duckdb_rows(sql: str, tables: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def normalise(value):
+def normalise(value, naive_is_local: bool = False):
+    """A comparable form of ``value``.
+
+    PySpark returns timestamps as naive datetimes in the Python process's local
+    zone (``naive_is_local``); DuckDB returns zone-aware ones.  Both become
+    naive UTC.
+    """
     if isinstance(value, Decimal):
         return ("dec", value.normalize() if value == value else str(value))
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
+        if value.tzinfo is not None or naive_is_local:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("ts", value)
     if isinstance(value, (bytes, bytearray, memoryview)):
         return ("bin", bytes(value))
     if isinstance(value, dict):
-        return tuple(normalise(v) for v in value.values())
+        return tuple(normalise(v, naive_is_local) for v in value.values())
     if isinstance(value, (list, tuple)):
-        return tuple(normalise(v) for v in value)
+        return tuple(normalise(v, naive_is_local) for v in value)
     if hasattr(value, "asDict"):
-        return tuple(normalise(v) for v in value)
+        return tuple(normalise(v, naive_is_local) for v in value)
     if isinstance(value, float):
         return ("f", round(value, 6))
     return value
 
 
 def spark_rows(df) -> list[tuple]:
-    return [tuple(normalise(v) for v in row) for row in df.collect()]
+    return [tuple(normalise(v, naive_is_local=True) for v in row) for row in df.collect()]
 
 
 def diff(spark_result, sql: str, tables: str, limit: int = 5) -> str | None:
