@@ -36,12 +36,14 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--duration", type=float, default=None, help="land for this many seconds, then stop")
 
     transform = sub.add_parser("transform", help="landing array files to gold facts and dimensions")
-    transform.add_argument("--landing", required=True, help="folder of <label>.json landing array files")
+    transform.add_argument("--landing", required=True, help="landing folder: <label>.json array files, or records")
+    transform.add_argument("--records", action="store_true", help="the landing holds JSON Lines records from `ingest`")
     transform.add_argument("--gold", required=True, help="gold store folder")
     transform.add_argument("--latest-only", action="store_true", help="only the most recently modified file")
 
     stream = sub.add_parser("stream-gold", help="incrementally transform new landing files")
     stream.add_argument("--landing", required=True)
+    stream.add_argument("--records", action="store_true", help="the landing holds JSON Lines records from `ingest`")
     stream.add_argument("--gold", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--max-files", type=int, default=1000, help="landing files per micro-batch")
@@ -79,9 +81,13 @@ def main(argv: list[str] | None = None) -> int:
         print(f"{landed} messages landed")
 
     elif args.command == "transform":
-        from cartflow.plans.landing import latest_file, transform_landing
-        from cartflow.sources.landing import read_array_files
+        from cartflow.plans.landing import latest_file, transform_landing, transform_records
+        from cartflow.sources.landing import read_array_files, read_landing
 
+        if args.records:
+            report = transform_records(read_landing(spark, args.landing), args.gold)
+            print(f"gold written to {report.out}")
+            return 0
         files = read_array_files(spark, args.landing)
         if args.latest_only:
             from pyspark.sql import functions as F
@@ -94,11 +100,15 @@ def main(argv: list[str] | None = None) -> int:
         print(f"gold written to {report.out}: {report.metrics}")
 
     elif args.command == "stream-gold":
-        from cartflow.sources.landing import stream_array_files
+        from cartflow.sources.landing import stream_array_files, stream_landing
         from cartflow.streaming.gold import start_gold
 
-        files = stream_array_files(spark, args.landing, args.max_files)
-        start_gold(files, args.gold, args.checkpoint, available_now=args.once, processing_time=args.trigger).awaitTermination()
+        if args.records:
+            source = stream_landing(spark, args.landing, args.max_files)
+        else:
+            source = stream_array_files(spark, args.landing, args.max_files)
+        start_gold(source, args.gold, args.checkpoint, available_now=args.once, processing_time=args.trigger,
+                   records=args.records).awaitTermination()
 
     elif args.command == "kpis":
         from cartflow.operators import kpis

@@ -95,7 +95,7 @@ class TransformReport:
 
 def transform_landing(files: DataFrame, out: str,
                       outputs=("transactions", "user_events", "dimensions")) -> TransformReport:
-    """Write gold facts and per-batch dimensions of ``files`` below ``out`` (``outputs`` picks which).
+    """Write gold facts and per-batch dimensions of landing array ``files`` below ``out`` (``outputs`` picks which).
 
     Each file's text is parsed once: the parsed files are persisted and feed
     both facts (transaction and user-event envelopes are disjoint, so every
@@ -104,10 +104,37 @@ def transform_landing(files: DataFrame, out: str,
     driver except the run's few counters.  Persisted blocks spill to disk, and
     a lost executor's blocks are recomputed from the files.
     """
-    parsed = envelopes.parse_files(spread(files))
-    env = envelopes.explode_parsed(parsed)
+    parsed = envelopes.parse_files(spread(files)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_gold(envelopes.explode_parsed(parsed), out, outputs)
+        report = TransformReport(out, run_counts(parsed))
+    finally:
+        parsed.unpersist()
+    log.info("landing transform wrote %s: %s", out, report.metrics)
+    return report
+
+
+def transform_records(records: DataFrame, out: str,
+                      outputs=("transactions", "user_events", "dimensions")) -> TransformReport:
+    """Write gold facts and per-batch dimensions of landed bus records (``batch_id, topic, data``).
+
+    This is the transform for the JSON Lines landing written by the streaming
+    ingest: each record is one envelope of its batch, undecodable payloads
+    included, so the same cleaning rules apply without a file parse.
+    """
+    env = records.select("batch_id", "topic", "data")
+    write_gold(env, out, outputs)
+    return TransformReport(out, {})
+
+
+def write_gold(env: DataFrame, out: str, outputs=("transactions", "user_events", "dimensions")) -> None:
+    """Write the facts and dimensions of ``batch_id, topic, data`` envelopes below ``out``.
+
+    The clean lines and events are persisted and feed both their own writes
+    and the dimensions, then released.
+    """
     lines, events = facts_from_envelopes(env)
-    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (parsed, lines, events)]
+    cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (lines, events)]
     try:
         if "transactions" in outputs:
             gold.write_batches(lines, out, gold.FACT_TRANSACTIONS)
@@ -115,12 +142,9 @@ def transform_landing(files: DataFrame, out: str,
             gold.write_batches(events, out, gold.FACT_USER_EVENTS)
         if "dimensions" in outputs:
             gold.write_dimensions(dimensions.dimension_values(lines, events, keys=("batch_id",)), out)
-        report = TransformReport(out, run_counts(parsed))
     finally:
         for df in cached:
             df.unpersist()
-    log.info("landing transform wrote %s: %s", out, report.metrics)
-    return report
 
 
 def run_counts(parsed: DataFrame) -> dict:

@@ -93,6 +93,14 @@ def write_landing(records: DataFrame, root: str) -> None:
     records.select(*LANDING_RECORD.fieldNames()).write.mode("append").partitionBy("batch_id").json(root)
 
 
+def stream_landing(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed records ``topic, partition, offset, data, batch_id`` as a stream of new files."""
+    reader = spark.readStream.schema(LANDING_RECORD)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(root).select(*LANDING_RECORD.fieldNames())
+
+
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Landed records ``topic, partition, offset, data, batch_id``.
 

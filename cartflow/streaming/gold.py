@@ -11,20 +11,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cartflow.plans.landing import transform_landing
+from cartflow.plans.landing import transform_landing, transform_records
 
 
-def write_micro_batch(out: str):
-    def run(files: DataFrame, epoch_id: int) -> None:
-        transform_landing(files, out)
+def write_micro_batch(out: str, records: bool = False):
+    transform = transform_records if records else transform_landing
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        transform(batch, out)
 
     return run
 
 
 def start_gold(files: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-               processing_time: str | None = None) -> StreamingQuery:
-    """Start turning a stream of landing files (``path, content``) into gold tables below ``out``."""
-    writer = files.writeStream.foreachBatch(write_micro_batch(out)).option("checkpointLocation", checkpoint)
+               processing_time: str | None = None, records: bool = False) -> StreamingQuery:
+    """Start turning a stream of landing files (``path, content``) into gold tables below ``out``.
+
+    With ``records``, the stream holds landed bus records (``batch_id, topic,
+    data``, as written by the streaming ingest) instead of array files.
+    """
+    writer = files.writeStream.foreachBatch(write_micro_batch(out, records)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

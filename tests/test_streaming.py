@@ -153,3 +153,21 @@ def test_a_replayed_trigger_changes_no_running_total(spark, scratch):
     forget_last_commit(checkpoint)
     assert run() == before
     assert dict(before)["u1"] == 88
+
+
+def test_ingested_records_flow_to_gold(spark, scratch):
+    from cartflow.plans.landing import transform_records
+    from cartflow.sources.landing import stream_landing
+
+    bus, landing, ck, out, out2 = (os.path.join(scratch, d) for d in ("bus", "landing", "ck", "gold", "gold2"))
+    golden.bus_records(spark).write.parquet(bus)
+    ingest_available(stream_archive(spark, bus, "transaction_events,user_events"), landing, os.path.join(ck, "ingest"))
+    transform_records(read_landing(spark, landing), out)
+    lines = gold.read_fact_transactions(spark, out).drop("batch_id")
+    batch_lines, _ = batch_facts(spark)
+    assert lines.count() == 6 and gold.read_fact_user_events(spark, out).count() == 5
+    start_gold(stream_landing(spark, landing), out2, os.path.join(ck, "gold"), records=True).awaitTermination()
+    assert sorted(map(tuple, gold.read_fact_transactions(spark, out2).drop("batch_id").collect())) == sorted(
+        map(tuple, lines.collect()))
+    assert gold.read_dimension(spark, out2, "users").count() == 2
+    assert batch_lines.count() == 7
