@@ -134,3 +134,18 @@ def test_kpi_cards_format_like_the_dashboard(facts):
     assert cards["most_bought_product"] == ("Most Bought Product", "Alpha Books", "1 bought")
     assert cards["top_country"] == ("Top Buying Country", "US", "4 purchases")
     assert cards["most_used_browser"] == ("Most Used Browser", "Chrome", "3 times used")
+
+
+def test_empty_strings_are_values_not_missing(spark):
+    # Made-up envelopes: empty strings in required fields, and a null one.
+    envelopes = [
+        {"Topic": "transaction_events", "Data": {"transaction_id": "t", "user_id": "", "transaction_type": "purchase",
+                                                  "timestamp": "", "payment_method": "", "currency": "", "total": 1,
+                                                  "billing_address": {"country": ""},
+                                                  "products": [{"product_id": "", "product_name": "", "quantity": 1, "unit_price": 1}]}},
+        {"Topic": "user_events", "Data": {"user_id": "", "event_type": "", "browser": "", "device": "", "session_id": ""}},
+        {"Topic": "user_events", "Data": {"user_id": "", "event_type": "", "browser": "", "device": "", "session_id": None}},
+    ]
+    lines, events = gold_frames(golden.landing_files(spark, [(golden.PATH, golden.content(envelopes))]))
+    assert [(r.user_id, r.product_name, r.country) for r in lines.collect()] == [("", "", "")]
+    assert events.count() == 1
