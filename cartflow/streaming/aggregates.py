@@ -143,7 +143,11 @@ def _epoch_writer(out: str):
 
 def start_running(aggregate: DataFrame, out: str, checkpoint: str, mode: str = "update",
                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start maintaining ``aggregate`` (a streaming aggregation); each trigger's output lands in ``out``."""
+    """Start maintaining ``aggregate`` (a streaming aggregation); each trigger's output lands in ``out``.
+
+    ``out`` belongs to ``checkpoint``: epoch numbers restart with a new
+    checkpoint, so a new checkpoint needs a new output folder.
+    """
     writer = (
         aggregate.writeStream.outputMode(mode)
         .foreachBatch(_epoch_writer(out))
