@@ -14,6 +14,7 @@ key space (users) is large.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -160,19 +161,76 @@ def start_running(aggregate: DataFrame, out: str, checkpoint: str, mode: str = "
     return writer.start()
 
 
+def _stored(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame | None:
+    stored_schema = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    try:
+        stored = spark.read.schema(stored_schema).parquet(out)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        return None
+    snapshot = latest_snapshot(spark, out)
+    if snapshot is None:
+        return stored
+    path, covered = snapshot
+    # Epochs up to the snapshot are pruned by partition; the snapshot stands in for them.
+    since = stored.filter(F.col("epoch") > F.lit(covered))
+    return since.unionByName(spark.read.schema(stored_schema).parquet(path))
+
+
 def read_running(spark: SparkSession, out: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """The current value per key of a running aggregate written by :func:`start_running`.
 
     Returns the columns of ``schema`` (keys and values); empty when nothing
-    has been written yet.
+    has been written yet.  After :func:`snapshot_running`, only the latest
+    snapshot and the epochs after it are read.
     """
     values = [f.name for f in schema.fields if f.name not in keys]
-    stored_schema = T.StructType(list(schema.fields) + [T.StructField("epoch", T.LongType())])
+    stored = _stored(spark, out, schema)
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+SNAPSHOT_LOG = "_snapshot_log"
+SNAPSHOTS = "_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, out: str) -> tuple[str, int] | None:
+    """``(path, last epoch covered)`` of the newest snapshot below ``out``, if any."""
     try:
-        stored = spark.read.schema(stored_schema).parquet(out)
+        log = spark.read.schema("path string, covered long, committed_at timestamp").json(f"{out}/{SNAPSHOT_LOG}")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc):
             raise
-        return spark.createDataFrame([], schema)
-    latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+        return None
+    row = log.orderBy(F.col("covered").desc(), F.col("committed_at").desc()).first()
+    return None if row is None else (row["path"], int(row["covered"]))
+
+
+def snapshot_running(spark: SparkSession, out: str, schema: T.StructType, keys: Sequence[str]) -> str | None:
+    """Fold the epochs written so far into one snapshot of each key's latest value.
+
+    The snapshot is written in full before an entry naming it is appended to
+    the snapshot log, so readers switch to it in one step; the query may keep
+    writing newer epochs meanwhile.  Older epoch folders are left in place
+    (readers no longer scan them) for a retention policy to remove.
+    """
+    stored = _stored(spark, out, schema)
+    if stored is None:
+        return None
+    covered = stored.agg(F.max("epoch")).first()[0]
+    if covered is None:
+        return None
+    values = [f.name for f in schema.fields if f.name not in keys]
+    upto = stored.filter(F.col("epoch") <= F.lit(covered))
+    latest = upto.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
+    rows = latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], F.lit(covered).cast("long").alias("epoch"))
+    path = f"{out}/{SNAPSHOTS}/s-{uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(path, int(covered))], "path string, covered long").withColumn(
+        "committed_at", F.current_timestamp()
+    )
+    entry.coalesce(1).write.mode("append").json(f"{out}/{SNAPSHOT_LOG}")
+    return path

@@ -171,3 +171,23 @@ def test_ingested_records_flow_to_gold(spark, scratch):
         map(tuple, lines.collect()))
     assert gold.read_dimension(spark, out2, "users").count() == 2
     assert batch_lines.count() == 7
+
+
+def test_snapshots_fold_old_epochs_without_changing_results(spark, scratch):
+    stage, out, checkpoint = (os.path.join(scratch, d) for d in ("stage", "out", "checkpoint"))
+    schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("events", T.LongType())])
+
+    def start(stream, out, checkpoint):
+        _, events = agg.clean_frames(stream)
+        return agg.start_running(agg.running_events_by(events, "user_id", "events"), out, checkpoint, mode="update")
+
+    first, second = arrivals(spark)
+    first.write.parquet(stage)
+    start(spark.readStream.schema(LANDING_FILE).parquet(stage), out, checkpoint).awaitTermination()
+    assert agg.snapshot_running(spark, out, schema, ["user_id"]) is not None
+    second.write.mode("append").parquet(stage)
+    start(spark.readStream.schema(LANDING_FILE).parquet(stage), out, checkpoint).awaitTermination()
+    got = agg.read_running(spark, out, schema, ["user_id"])
+    assert dict(map(tuple, got.collect())) == {"u1": 4, "u2": 2}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(epoch" in plan and "(epoch#" in plan
