@@ -62,13 +62,12 @@ def spend_by_user_by_transaction(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_spender(spark: SparkSession, tables: str) -> DataFrame:
     """The user with the largest line-grain spend."""
-    return rankings.top(metrics.spend_by_user(gold_lines(spark, tables)), "spend", "user_id")
+    return rankings.top_spender(gold_lines(spark, tables))
 
 
 def top_spender_by_transaction(spark: SparkSession, tables: str) -> DataFrame:
     """The user with the largest spend, each transaction counted once."""
-    spend = metrics.spend_by_user(gold_lines(spark, tables), grain=metrics.TRANSACTION)
-    return rankings.top(spend, "spend", "user_id")
+    return rankings.top_spender(gold_lines(spark, tables), grain=metrics.TRANSACTION)
 
 
 def lines_by_product(spark: SparkSession, tables: str) -> DataFrame:
@@ -78,12 +77,12 @@ def lines_by_product(spark: SparkSession, tables: str) -> DataFrame:
 
 def most_bought_product(spark: SparkSession, tables: str) -> DataFrame:
     """The dashboard's 'most bought product': the alphabetically first name and its lines."""
-    return rankings.first_by_key(metrics.lines_by_product(gold_lines(spark, tables)), "product_name")
+    return rankings.most_bought_product(gold_lines(spark, tables))
 
 
 def most_bought_product_by_count(spark: SparkSession, tables: str) -> DataFrame:
     """The product name with the most stored lines."""
-    return rankings.top(metrics.lines_by_product(gold_lines(spark, tables)), "lines", "product_name")
+    return rankings.most_bought_product(gold_lines(spark, tables), order="count")
 
 
 def purchases_by_country(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,13 +97,12 @@ def purchases_by_country_by_transaction(spark: SparkSession, tables: str) -> Dat
 
 def top_country(spark: SparkSession, tables: str) -> DataFrame:
     """The billing country with the most stored lines."""
-    return rankings.top(metrics.purchases_by_country(gold_lines(spark, tables)), "purchases", "country")
+    return rankings.top_country(gold_lines(spark, tables))
 
 
 def top_country_by_transaction(spark: SparkSession, tables: str) -> DataFrame:
     """The billing country with the most distinct purchase transactions."""
-    counts = metrics.purchases_by_country(gold_lines(spark, tables), grain=metrics.TRANSACTION)
-    return rankings.top(counts, "purchases", "country")
+    return rankings.top_country(gold_lines(spark, tables), grain=metrics.TRANSACTION)
 
 
 def sales_by_currency(spark: SparkSession, tables: str) -> DataFrame:
@@ -141,19 +139,17 @@ def revenue_by_product_net_chargebacks(spark: SparkSession, tables: str) -> Data
 
 def top_products_by_revenue(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     """The dashboard's top-ten chart: highest signed revenue."""
-    return rankings.ranked(metrics.revenue_by_product(gold_lines(spark, tables)), "revenue", "product_name", n)
+    return rankings.top_products(gold_lines(spark, tables), n)
 
 
 def bottom_products_by_revenue(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     """The dashboard's bottom-ten chart: lowest signed revenue, possibly negative."""
-    revenue = metrics.revenue_by_product(gold_lines(spark, tables))
-    return rankings.ranked(revenue, "revenue", "product_name", n, descending=False)
+    return rankings.bottom_products(gold_lines(spark, tables), n)
 
 
 def top_products_by_revenue_net_chargebacks(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     """Top-ten products with refunds and chargebacks both subtracted."""
-    revenue = metrics.revenue_by_product(gold_lines(spark, tables), NEGATIVE_TYPES)
-    return rankings.ranked(revenue, "revenue", "product_name", n)
+    return rankings.top_products(gold_lines(spark, tables), n, negate=NEGATIVE_TYPES)
 
 
 # --- engagement -------------------------------------------------------------
@@ -175,22 +171,22 @@ def events_by_type(spark: SparkSession, tables: str) -> DataFrame:
 
 def most_used_browser(spark: SparkSession, tables: str) -> DataFrame:
     """The browser with the most stored events (ties: smallest browser)."""
-    return rankings.top(metrics.events_by_browser(gold_events(spark, tables)), "events", "browser")
+    return rankings.most_used_browser(gold_events(spark, tables))
 
 
 def most_active_user(spark: SparkSession, tables: str) -> DataFrame:
     """The user with the most stored events (ties: smallest user id)."""
-    return rankings.top(metrics.events_by_user(gold_events(spark, tables)), "events", "user_id")
+    return rankings.most_active_user(gold_events(spark, tables))
 
 
 def top_event_type(spark: SparkSession, tables: str) -> DataFrame:
     """The most frequent stored event type and its count."""
-    return rankings.top(metrics.events_by_type(gold_events(spark, tables)), "count", "event_type")
+    return rankings.top_event_type(gold_events(spark, tables))
 
 
 def top_event_types(spark: SparkSession, tables: str, n: int = TOP_N) -> DataFrame:
     """The dashboard's event chart: up to ten most frequent event types."""
-    return rankings.ranked(metrics.events_by_type(gold_events(spark, tables)), "count", "event_type", n)
+    return rankings.top_event_types(gold_events(spark, tables), n)
 
 
 def dashboard_kpi_summary(spark: SparkSession, tables: str) -> DataFrame:

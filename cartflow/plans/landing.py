@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 
 
 def landing_files(spark: SparkSession, tables: str) -> DataFrame:
+    """The ``landing_files`` table: one row per landing file with its whole text."""
     return read_table(spark, tables, "landing_files", LANDING_FILE)
 
 
