@@ -44,7 +44,7 @@ clean AS (
       AND "timestamp" IS NOT NULL
 )
 SELECT "partition", "offset", transaction_id, user_id, transaction_type, "timestamp",
-       TRY_CAST("timestamp" AS TIMESTAMPTZ) AS event_time,
+       timezone('UTC', TRY_CAST("timestamp" AS TIMESTAMPTZ)) AS event_time,
        status, payment_method, currency,
        list_transform(products, lambda e: CASE WHEN json_type(e) = 'OBJECT' THEN {
            'product_id': CASE WHEN json_type(e, '$.product_id') = 'VARCHAR' THEN json_extract_string(e, '$.product_id') END,

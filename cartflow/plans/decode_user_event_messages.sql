@@ -27,7 +27,7 @@ ev AS (
     FROM obj
 )
 SELECT "partition", "offset", event_id, user_id, session_id, event_type, "timestamp",
-       TRY_CAST("timestamp" AS TIMESTAMPTZ) AS event_time,
+       timezone('UTC', TRY_CAST("timestamp" AS TIMESTAMPTZ)) AS event_time,
        page, device, browser, ip_address, country, city, search_query, element_id, product_id, quantity,
        CASE WHEN regexp_matches(quantity, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(quantity) AS BIGINT) END AS cart_quantity
 FROM ev
