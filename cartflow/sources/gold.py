@@ -6,7 +6,7 @@ six dimensions.
 Writes use dynamic partition overwrite, so rerunning a batch replaces its
 own partition and adds no rows, while other batches stay untouched.
 
-Facts stored by earlier runs of the original pipeline carry their batch
+Facts stored by earlier transform runs with one directory per batch carry their batch
 directory in a ``batch_dir`` column (``gold/<ingest dir>/<label>_transformed``)
 and hold money as inferred doubles; :func:`stored_transaction_lines` turns
 them into the typed fact.
@@ -54,7 +54,7 @@ def stored_user_events(stored: DataFrame) -> DataFrame:
 def read_stored_batches(spark: SparkSession, root: str, table: str, schema) -> DataFrame:
     """Facts stored one directory per batch (``<root>/<table>/<label>_transformed/part-*.parquet``).
 
-    This is the layout of the original transform's appends.  Every Parquet file
+    This is the layout of per-batch appends.  Every Parquet file
     below the table counts, and ``batch_dir`` is rebuilt from the file's
     directory as ``gold/<path below root>``, so :func:`stored_transaction_lines`
     and :func:`stored_user_events` apply unchanged.  ``schema`` lists the stored

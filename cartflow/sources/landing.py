@@ -2,7 +2,7 @@
 
 Two layouts are read:
 
-* **Array files** (the original ingest's format): one indented JSON array of
+* **Array files** (written by a polling consumer): one indented JSON array of
   ``{"Topic": ..., "Data": {...}}`` per batch, named ``<label>.json``.  Each file
   is read whole (``wholetext``), so a file is one row ``(path, content, ...)``
   and :mod:`cartflow.operators.envelopes` splits it.
