@@ -40,7 +40,8 @@ KPI_ORDER = (
 )
 
 
-def _row(kpi: str, subject: Column, amount: Column | None, count: Column | None) -> Column:
+def kpi_row(kpi: str, subject: Column, amount: Column | None, count: Column | None) -> Column:
+    """One KPI row as a struct ``kpi, subject, amount, count``; the unused measure is null."""
     return F.struct(
         F.lit(kpi).alias("kpi"),
         subject.cast("string").alias("subject"),
@@ -69,10 +70,10 @@ def transaction_kpis(lines: DataFrame) -> DataFrame:
         _largest(gid, 0b110, n, "country").alias("country"),
     )
     rows = F.array(
-        _row("total_sales", F.lit(None), F.col("total"), None),
-        _row("top_spender", F.col("spender.k"), F.col("spender.v"), None),
-        _row("most_bought_product", F.col("first_product.k"), None, F.col("first_product.v")),
-        _row("top_country", F.col("country.k"), None, F.col("country.v")),
+        kpi_row("total_sales", F.lit(None), F.col("total"), None),
+        kpi_row("top_spender", F.col("spender.k"), F.col("spender.v"), None),
+        kpi_row("most_bought_product", F.col("first_product.k"), None, F.col("first_product.v")),
+        kpi_row("top_country", F.col("country.k"), None, F.col("country.v")),
     )
     return winners.select(F.inline(rows)).filter(F.col("amount").isNotNull() | F.col("count").isNotNull())
 
@@ -90,9 +91,9 @@ def engagement_kpis(events: DataFrame) -> DataFrame:
         _largest(gid, 0b110, n, "event_type").alias("event_type"),
     )
     rows = F.array(
-        _row("most_used_browser", F.col("browser.k"), None, F.col("browser.v")),
-        _row("most_active_user", F.col("user.k"), None, F.col("user.v")),
-        _row("top_event_type", F.col("event_type.k"), None, F.col("event_type.v")),
+        kpi_row("most_used_browser", F.col("browser.k"), None, F.col("browser.v")),
+        kpi_row("most_active_user", F.col("user.k"), None, F.col("user.v")),
+        kpi_row("top_event_type", F.col("event_type.k"), None, F.col("event_type.v")),
     )
     return winners.select(F.inline(rows)).filter(F.col("count").isNotNull())
 

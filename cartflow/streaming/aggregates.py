@@ -116,7 +116,7 @@ def kpis_from_totals(totals: DataFrame) -> DataFrame:
         largest("user", n).alias("user"),
         largest("event_type", n).alias("event_type"),
     )
-    row = kpis._row
+    row = kpis.kpi_row
     rows = F.array(
         row("total_sales", F.lit(None), F.col("total"), None),
         row("top_spender", F.col("spender.k"), F.col("spender.v"), None),
