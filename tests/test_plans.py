@@ -34,3 +34,11 @@ def test_scans_read_only_needed_columns(spark, smallest):
     text = plan(messages.ingest_message_count(spark, smallest))
     assert "ReadSchema: struct<topic:string>" in text
     assert "PushedFilters: [In(topic" in text
+
+
+@pytest.mark.parametrize("job", [messages.transaction_lines_from_messages, messages.decode_user_event_messages])
+def test_payload_is_parsed_once(spark, smallest, job):
+    text = plan(job(spark, smallest))
+    # The typed parse names the payload's fields; the schema-less re-check of flagged rows does not.
+    typed = [line for line in text.split("\n") if "from_json" in line and "user_id" in line]
+    assert sum(line.count("from_json(") - line.count("from_json(StructField(_corrupt_record") for line in typed) == 1
