@@ -11,9 +11,10 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartflow.functions import money
-from cartflow.functions.json_codec import json_value, utf8_key
+from cartflow.functions.json_codec import iso_time, json_value, utf8_key
 from cartflow.operators import decode, metrics, rankings, transform
 from cartflow.schemas import BUS_RECORD, EVENT_TOPICS, TRANSACTION
 from cartflow.session import run_dir
@@ -154,6 +155,43 @@ def republish_transactions(spark: SparkSession, tables: str, topic: str = CLEAN_
     return read_published(spark, f"{out}/{topic}")
 
 
+# Lag buckets: (name, upper bound in seconds, inclusive); the last bucket is open-ended.
+LAG_BUCKETS = (("within_minute", 60), ("within_hour", 3600), ("within_day", 86400))
+
+
+def arrival_lags(records: DataFrame) -> DataFrame:
+    """Per event topic: how long after their payload time decodable records reached the bus.
+
+    Lag is the broker time minus the payload's own time, for records whose
+    value is a JSON object with a parseable ``timestamp``.  Records are
+    counted in lag buckets (up to a minute, an hour, a day, and more), which
+    is what sizing a streaming watermark needs; ``max_lag_seconds`` is the
+    largest lag seen.
+    """
+    texts = decode.record_text(records.filter(F.col("topic").isin(*EVENT_TOPICS))).withColumnRenamed(
+        "timestamp", "broker_time"
+    )
+    payload_time = T.StructType([T.StructField("timestamp", T.StringType())])
+    timed = decode.decode_payloads(texts, "data", payload_time, ("topic", "broker_time"))
+    lag = (F.unix_micros("broker_time") - F.unix_micros(iso_time(F.col("timestamp")))) / F.lit(1_000_000)
+    with_lag = timed.select("topic", lag.alias("lag")).filter(F.col("lag").isNotNull())
+    buckets = []
+    lower = None
+    for name, upper in LAG_BUCKETS:
+        cond = F.col("lag") <= upper if lower is None else (F.col("lag") > lower) & (F.col("lag") <= upper)
+        buckets.append(F.count_if(cond).alias(name))
+        lower = upper
+    buckets.append(F.count_if(F.col("lag") > lower).alias("over_a_day"))
+    return with_lag.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("records"), *buckets, F.max("lag").cast("double").alias("max_lag_seconds")
+    )
+
+
+def arrival_lag_by_topic(spark: SparkSession, tables: str) -> DataFrame:
+    """Records of each event topic by how late they reached the bus, to size a streaming watermark."""
+    return arrival_lags(bus_records(spark, tables))
+
+
 def ingest_message_count(spark: SparkSession, tables: str,
                          topics: str = "transaction_events,user_events") -> DataFrame:
     """Messages an ingest of ``topics`` consumes, per topic."""
