@@ -41,3 +41,8 @@ def label_day(name: Column) -> Column:
     """The date at the start of the last path element, e.g. ``.../2026-03-02_00-21_batch_transformed``."""
     stamp = F.regexp_extract(name, r"(?:^|/)(\d{4}-\d{2}-\d{2})_[^/]*$", 1)
     return F.try_to_date(F.nullif(stamp, F.lit("")), "yyyy-MM-dd")
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartflow.functions.json_codec import iso_time
+from cartflow.functions.labels import utc_date
 from cartflow.functions.money import DASHBOARD_NEGATED, NEGATIVE_TYPES
 from cartflow.operators import dimensions, kpis, metrics, rankings
 from cartflow.sources.gold import stored_transaction_lines, stored_user_events
@@ -111,6 +113,28 @@ def sales_by_currency(spark: SparkSession, tables: str) -> DataFrame:
     return lines.groupBy("currency").agg(F.count(F.lit(1)).alias("lines"), F.sum("total").alias("line_sales"))
 
 
+def sales_by_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales per payload day (UTC) and currency, at the dashboard's line grain and per transaction.
+
+    ``lines`` and ``line_sales`` count every stored line (a transaction's total
+    once per line); ``transactions`` and ``transaction_sales`` count each
+    ``(transaction_id, user_id, total)`` once.  Both are small aggregates over
+    one scan, joined on their (day, currency) keys.
+    """
+    lines = gold_lines(spark, tables).withColumn("day", utc_date(iso_time(F.col("timestamp"))))
+    per_line = lines.groupBy("day", "currency").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total").alias("line_sales")
+    )
+    per_txn = (
+        lines.select("day", "currency", "transaction_id", "user_id", "total")
+        .distinct()
+        .groupBy("day", "currency")
+        .agg(F.count(F.lit(1)).alias("transactions"), F.sum("total").alias("transaction_sales"))
+    )
+    joined = per_line.join(per_txn, [per_line.day.eqNullSafe(per_txn.day), per_line.currency == per_txn.currency])
+    return joined.select(per_line.day, per_line.currency, "lines", "line_sales", "transactions", "transaction_sales")
+
+
 # --- product revenue --------------------------------------------------------
 
 def signed_line_revenue(spark: SparkSession, tables: str) -> DataFrame:
