@@ -35,22 +35,27 @@ def clean_frames(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def running_total_sales(lines: DataFrame) -> DataFrame:
+    """One row ``total_sales``: the line-grain sum of ``total`` (null until a clean line arrives)."""
     return lines.agg(F.sum("total").alias("total_sales"))
 
 
 def running_revenue_by_product(lines: DataFrame) -> DataFrame:
+    """``product_name, revenue``: signed line revenue, refunds negated."""
     return metrics.revenue_by_product(lines, DASHBOARD_NEGATED)
 
 
 def running_spend_by_user(lines: DataFrame) -> DataFrame:
+    """``user_id, spend``: line-grain sum of ``total`` per user."""
     return metrics.spend_by_user(lines)
 
 
 def running_purchases_by_country(lines: DataFrame) -> DataFrame:
+    """``country, purchases``: clean lines per billing country."""
     return metrics.purchases_by_country(lines)
 
 
 def running_events_by(events: DataFrame, column: str, name: str) -> DataFrame:
+    """``column, name``: clean events per value of ``column``."""
     return metrics.count_by(events, column, name)
 
 
