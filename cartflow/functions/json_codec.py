@@ -30,6 +30,7 @@ STRICT_JSON = {
 
 
 def with_corrupt_field(schema: T.StructType) -> T.StructType:
+    """``schema`` plus the string field that receives the text of a record that failed to parse."""
     return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
 
 

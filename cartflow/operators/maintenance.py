@@ -69,6 +69,7 @@ def replayed_batches(repaired: DataFrame, batch: str = "batch_dir") -> DataFrame
 
 
 def with_day(rows: DataFrame, day: Column) -> DataFrame:
+    """``rows`` plus the ``day`` column the compacted layout is partitioned by."""
     return rows.withColumn("day", day)
 
 

@@ -78,14 +78,17 @@ def count_by(events: DataFrame, column: str, name: str = "events") -> DataFrame:
 
 
 def events_by_browser(events: DataFrame) -> DataFrame:
+    """``browser, events``: events per browser."""
     return count_by(events, "browser", "events")
 
 
 def events_by_user(events: DataFrame) -> DataFrame:
+    """``user_id, events``: events per user."""
     return count_by(events, "user_id", "events")
 
 
 def events_by_type(events: DataFrame) -> DataFrame:
+    """``event_type, count``: the frequency table of event types."""
     return count_by(events, "event_type", "count")
 
 

@@ -27,6 +27,7 @@ TOP_N = 10
 
 
 def bus_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The ``topic_messages`` table: bus records with the Kafka source's columns."""
     return read_table(spark, tables, "topic_messages", BUS_RECORD)
 
 

@@ -80,6 +80,7 @@ def read_stored_batches(spark: SparkSession, root: str, table: str, schema) -> D
 
 
 def table_dir(root: str, table: str) -> str:
+    """The folder of one gold table below ``root``."""
     return f"{root.rstrip('/')}/{table}"
 
 

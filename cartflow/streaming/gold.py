@@ -15,6 +15,7 @@ from cartflow.plans.landing import transform_landing, transform_records
 
 
 def write_micro_batch(out: str, records: bool = False):
+    """The ``foreachBatch`` function that transforms one micro-batch into gold tables below ``out``."""
     transform = transform_records if records else transform_landing
 
     def run(batch: DataFrame, epoch_id: int) -> None:

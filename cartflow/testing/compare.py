@@ -14,6 +14,7 @@ TABLES = ("topic_messages", "landing_files", "gold_transaction_lines", "gold_use
 
 
 def duckdb_rows(sql: str, tables: str) -> tuple[list[str], list[tuple]]:
+    """Column names and rows of ``sql`` run by DuckDB over the Parquet tables in ``tables``."""
     import duckdb
 
     con = duckdb.connect()
@@ -54,6 +55,7 @@ def normalise(value, naive_is_local: bool = False):
 
 
 def spark_rows(df) -> list[tuple]:
+    """The rows of ``df`` in comparable form."""
     return [tuple(normalise(v, naive_is_local=True) for v in row) for row in df.collect()]
 
 
