@@ -89,3 +89,26 @@ def test_encoded_times_are_iso_utc(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert json.loads(value) == {"user_id": "u1", "at": "2026-03-02T08:30:00.500000Z"}
+
+
+def test_rerunning_the_dimension_upsert_adds_no_rows(spark, odd, scratch):
+    first = sorted(map(tuple, landing.upsert_global_dimensions(spark, odd, out=scratch).collect()))
+    again = sorted(map(tuple, landing.upsert_global_dimensions(spark, odd, out=scratch).collect()))
+    assert first == again
+    assert len({(d, v) for d, v, _ in first}) == len(first)
+
+
+def test_latest_batch_transform_writes_nothing_for_an_unusable_newest_file(spark, scratch):
+    import os
+
+    from tests import golden
+
+    files = golden.landing_files(spark, [
+        ("landing/a/2026-04-05_10-00_batch.json", golden.content()),
+        ("landing/a/2026-04-05_10-03_batch.json", "[{"),
+    ])
+    tables = os.path.join(scratch, "tables")
+    files.write.parquet(os.path.join(tables, "landing_files.parquet"))
+    out = os.path.join(scratch, "gold")
+    assert landing.transform_latest_batch(spark, tables, out=out).count() == 0
+    assert not os.path.exists(out)
