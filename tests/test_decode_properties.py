@@ -78,3 +78,33 @@ def test_clean_lines_match_python(spark, payloads):
     records = spark.createDataFrame(rows, SCHEMA)
     got = sorted(tuple(r) for r in transform.transaction_facts(decode.decode_transactions(records)).collect())
     assert got == python_lines(payloads)
+
+
+event = st.fixed_dictionaries({
+    "user_id": maybe(st.sampled_from(["u1", "", " u2"])),
+    "event_type": maybe(st.sampled_from(["add_to_cart", "SEARCH"])),
+    "browser": maybe(st.sampled_from(["Chrome", " chrome"])),
+    "device": maybe(st.sampled_from(["mobile"])),
+    "session_id": maybe(st.sampled_from(["s1"])),
+    "quantity": maybe(st.sampled_from(["3", " 4 ", "+2", "2.5", "x", ""])),
+})
+
+
+def python_quantity(text):
+    try:
+        return int(text) if isinstance(text, str) else None
+    except ValueError:
+        return None
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(payloads=st.lists(event, min_size=1, max_size=12))
+def test_user_events_match_python(spark, payloads):
+    payloads = [strip_missing(p) for p in payloads]
+    rows = [(None, json.dumps(p).encode(), "user_events", 0, i, dt.datetime(2026, 3, 2), 0) for i, p in enumerate(payloads)]
+    decoded = decode.decode_user_events(spark.createDataFrame(rows, SCHEMA))
+    got = sorted((r.offset, r.user_id, r.quantity, r.cart_quantity) for r in decoded.collect())
+    assert got == sorted((i, p.get("user_id"), p.get("quantity"), python_quantity(p.get("quantity"))) for i, p in enumerate(payloads))
+    facts = transform.user_event_facts(decoded).count()
+    keys = ("user_id", "event_type", "browser", "device", "session_id")
+    assert facts == sum(all(p.get(k) is not None for k in keys) for p in payloads)
