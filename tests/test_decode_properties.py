@@ -108,3 +108,27 @@ def test_user_events_match_python(spark, payloads):
     facts = transform.user_event_facts(decoded).count()
     keys = ("user_id", "event_type", "browser", "device", "session_id")
     assert facts == sum(all(p.get(k) is not None for k in keys) for p in payloads)
+
+
+basket_line = st.tuples(st.integers(1, 5), st.integers(999, 49999).map(lambda cents: Decimal(cents) / 100))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(baskets=st.lists(st.tuples(st.sampled_from(["purchase", "refund", "chargeback", "Refund"]),
+                                  st.lists(basket_line, max_size=5)), min_size=1, max_size=10),
+       rate=st.sampled_from(["0.05", "0.075", "0.08", "0.1"]))
+def test_pricing_matches_decimal_arithmetic(spark, baskets, rate):
+    from decimal import ROUND_HALF_UP
+
+    from cartflow.plans.messages import priced
+
+    schema = ("id int, transaction_type string, "
+              "products array<struct<product_id:string,product_name:string,category:string,quantity:bigint,unit_price:decimal(18,2)>>")
+    rows = [(i, t, [("p", "n", "c", q, price) for q, price in lines]) for i, (t, lines) in enumerate(baskets)]
+    got = {r.id: (r.subtotal, r.tax, r.total, r.signed_total) for r in priced(spark.createDataFrame(rows, schema), rate).collect()}
+    for i, (t, lines) in enumerate(baskets):
+        subtotal = sum((q * price for q, price in lines), Decimal("0.00"))
+        tax = (subtotal * Decimal(rate)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        total = subtotal + tax
+        signed = -total if t in ("refund", "chargeback") else total
+        assert got[i] == (subtotal, tax, total, signed)
