@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cartflow.functions.labels import label_day
@@ -63,3 +65,18 @@ def test_copies_of_one_hot_row_spread_over_tasks(spark):
     per_task = copies.filter(F.col("k") == "hot").groupBy("task").count().collect()
     assert sum(r["count"] for r in per_task) == 20_000
     assert len(per_task) > 1
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batches=st.lists(
+    st.tuples(st.sampled_from(["b1", "b2", "b3"]),
+              st.lists(st.tuples(st.sampled_from(["t1", "t2", "t3"]), st.integers(1, 3)), min_size=1, max_size=4),
+              st.booleans()),
+    min_size=1, max_size=4))
+def test_dedupe_matches_brute_force_on_random_batches(spark, batches):
+    rows = []
+    for batch, lines, twice in batches:
+        copy = [(batch, t, q) for t, q in lines]
+        rows += copy * (2 if twice else 1)
+    df = spark.createDataFrame(rows, "batch_dir string, transaction_id string, quantity int")
+    assert sorted(tuple(r) for r in dedupe_replayed(df).collect()) == brute_force(rows)
