@@ -3,7 +3,7 @@
 Decoding uses ``from_json`` with an explicit schema, in permissive mode with
 partial results: a wrongly typed field (say a line quantity given as text) is
 null while the rest of the record survives.  Spark's reader is lenient in two
-ways the payload contract is not -- it accepts single-quoted keys unless told
+ways the payload rules are not -- it accepts single-quoted keys unless told
 otherwise, and it hands back partial rows for text that is not an object -- so
 every decoded struct comes with an ``is_object`` flag computed from the raw
 text.  Only rows that the fast parser flagged as corrupt pay for the second,
