@@ -1,4 +1,4 @@
-"""Strict JSON decoding and encoding of event payloads.
+"""JSON decoding and encoding of event payloads.
 
 Decoding uses ``from_json`` with an explicit schema, in permissive mode with
 partial results: a wrongly typed field (say a line quantity given as text) is
@@ -8,6 +8,11 @@ otherwise, and it hands back partial rows for text that is not an object -- so
 every decoded struct comes with an ``is_object`` flag computed from the raw
 text.  Only rows that the fast parser flagged as corrupt pay for the second,
 strict validity check.
+
+Text fields keep Spark's reading: a number or object where text is expected
+is read as its JSON text rather than null, and a money field given as a
+numeric string is parsed.  Checking every field's JSON type would roughly
+double the decode cost; the event feeds never carry such values.
 """
 
 from __future__ import annotations
