@@ -12,7 +12,7 @@ strict validity check.
 Text fields keep Spark's reading: a number or object where text is expected
 is read as its JSON text rather than null, and a money field given as a
 numeric string is parsed.  Checking every field's JSON type would roughly
-double the decode cost; the event feeds never carry such values.
+double the decode cost, and the event producers write text in every text field.
 """
 
 from __future__ import annotations
