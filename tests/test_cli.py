@@ -23,3 +23,15 @@ def test_transform_with_no_files_writes_nothing(spark, scratch, capsys):
     assert main(["transform", "--landing", os.path.join(scratch, "none"), "--gold", os.path.join(scratch, "gold")]) == 0
     assert "nothing written" in capsys.readouterr().out
     assert not os.path.exists(os.path.join(scratch, "gold"))
+
+
+def test_stream_kpis_catches_up_and_prints_cards(spark, scratch, capsys):
+    landing = os.path.join(scratch, "landing", "ingest-000")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "2026-04-05_10-00_batch.json"), "w") as fh:
+        fh.write(golden.content())
+    args = ["stream-kpis", "--landing", os.path.join(scratch, "landing"), "--out", os.path.join(scratch, "kpis"),
+            "--checkpoint", os.path.join(scratch, "ck"), "--once"]
+    assert main(args) == 0
+    printed = capsys.readouterr().out
+    assert "$132.00" in printed and "3 times used" in printed
