@@ -1,13 +1,14 @@
 """Segmentations of words into the pieces of a fixed vocabulary, for many words at once.
 
-A word here may start with a space, and so may a piece; no piece has a space
-elsewhere.  Text therefore falls apart at its spaces, and each distinct word
-needs to be worked out only once.
+Words here are the parts of a text that no piece reaches across: letters with the
+signs and the space before them, and line feeds.  Each distinct word needs to be
+worked out only once.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -20,6 +21,11 @@ LONGEST = 16
 REMEMBERED = 400_000
 
 
+_L = r"[^\W\d_]"
+_S = r"(?:[^\w \n]|[\d_])"
+WORD = re.compile(rf" ?{_L}+| ?{_S}+{_L}*|[ \n]")
+
+
 @dataclass(frozen=True)
 class Pieces:
     """A vocabulary: texts with a leading space where a word starts, their ids, and the ids of single bytes."""
@@ -74,7 +80,7 @@ def load_pieces(path: str | None = None) -> Pieces:
             single[int(piece[3:5], 16)] = i
         elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
             text = piece.replace("▁", " ")
-            if len(text) <= LONGEST and " " not in text[1:]:
+            if len(text) <= LONGEST and WORD.fullmatch(text):
                 texts.append(text)
                 ids.append(i)
     return Pieces.of(texts, ids, [single.get(b, 0) for b in range(256)])
@@ -142,6 +148,10 @@ class Remembered:
         self.index: dict[str, int] = {}
         self.values = np.zeros((1024, columns), kind)
 
+    def forget(self) -> None:
+        """Start afresh."""
+        self.index.clear()
+
     def rows(self, words: list[str]) -> np.ndarray:
         """For each word its row in ``values``."""
         rows = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
@@ -150,7 +160,7 @@ class Remembered:
             return rows
         new = list(dict.fromkeys(words[i] for i in missing))
         if len(self.index) + len(new) > REMEMBERED and self.index:
-            self.index.clear()
+            self.forget()
             return self.rows(words)
         at = len(self.index)
         if at + len(new) > len(self.values):
