@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartflow.llm.store import WHITE_SPACE, fresh, stored
+from cartflow.llm.store import WHITE_SPACE, only_kept, stored
 
 IDENTITY = ["digest", "check", "body_chars"]
 
@@ -29,13 +29,13 @@ def _digest_columns(text: F.Column) -> list[F.Column]:
 def copy_groups(docs: DataFrame, runs: int = 512, fan_in: int = 8) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``) the row that stays for its text.
 
-    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``,
-    ``n_chars`` and ``keep_chars``.  Texts are equal when they are identical
+    Returns ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``
+    and ``text_key``, a hash of the original text.  Texts are equal when they are identical
     without white space; a null text counts as empty.  The longest original text
     stays, then the smallest ``doc_id`` (null last).  Of fully repeated rows just
     one has ``kept`` true.  An empty table gives an empty result.
     """
-    rows = docs.select("doc_id", F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.length(F.coalesce("text", F.lit(""))).alias("n_chars"),
                        *_digest_columns(F.col("text")))
     rows = stored(rows.withColumn("row", F.monotonically_increasing_id())
                   .withColumn("run", F.pmod(F.xxhash64("row"), F.lit(runs)).cast("int")), "exact-copies")
@@ -51,20 +51,9 @@ def copy_groups(docs: DataFrame, runs: int = 512, fan_in: int = 8) -> DataFrame:
     return rows.join(by_run, [*IDENTITY, "run"]).select(
         "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("keep.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"),
-        "n_chars", (-F.col("keep.shorter")).alias("keep_chars"))
+        "text_key")
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row per text: the row that ``copy_groups`` keeps, with all its columns."""
-    groups = copy_groups(docs)
-    same = (F.col("doc_id").eqNullSafe(F.col("keep_id"))) & (F.col("n_chars") == F.col("keep_chars"))
-    stay = groups.filter(same).groupBy("doc_id", "text_sha256", "n_chars").agg(F.count("*").alias("times"))
-    names = {c: fresh(docs, f"stay_{c}") for c in stay.columns}
-    stay = stay.withColumnsRenamed(names)
-    own, digest, chars = (names[c] for c in ("doc_id", "text_sha256", "n_chars"))
-    body = F.lower(F.hex(_digest_columns(docs["text"])[0]))
-    joined = docs.join(stay, docs["doc_id"].eqNullSafe(stay[own]) & (body == stay[digest])
-                       & (F.length(F.coalesce(docs["text"], F.lit(""))) == stay[chars]))
-    once = joined.filter(F.col(names["times"]) == 1)
-    repeated = joined.filter(F.col(names["times"]) > 1).dropDuplicates([own, digest])
-    return once.unionByName(repeated).select(*[F.col(f"`{c}`") for c in docs.columns])
+    return only_kept(docs, copy_groups(docs))
