@@ -7,10 +7,11 @@ its shingles are common, and then must share more of them to stay a candidate:
 ``l`` is chosen per document by the number of candidates to expect.  Most texts
 share too little with any other and leave here, before a whole set is compared.
 
-The rest are sorted so that similar sets lie together and packed into blocks.
-Pairs of blocks that share enough prefix shingles are compared exactly, by
-matrix products over the shingles they share.  A pair of blocks returns one link
-per document at most, enough for the groups; pairs of documents are never listed.
+The rest are sorted so that similar sets lie together, and dealt into blocks.  A
+set travels to the blocks where one of its rarer prefix shingles occurs; there all
+sets are compared exactly, by matrix products over the shingles they share.  A pair
+of blocks returns one link per document at most, enough for the groups; pairs of
+documents are never listed.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.components import components, local_roots
@@ -74,7 +75,12 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``sets`` that may have a similar one: ``row``, ``matches`` (asked for) and the shared ``tokens``."""
+    """Rows of ``sets`` that may have a similar one: ``row``, ``matches`` (asked for), shared ``tokens`` and ``routes``.
+
+    Similar sets share at least ``MATCHES`` of the longest prefixes, so they still
+    share one when each leaves out its ``MATCHES - 1`` most frequent ones: the
+    ``routes`` by which sets meet.
+    """
     tokens = sets.select("row", "n_shingles", F.posexplode("prefix").alias("place", "token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("docs")).filter("docs > 1")
     misses = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
@@ -90,9 +96,12 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
 
     best = found.withColumn("best", F.array_min(F.transform(F.sequence(F.lit(1), F.lit(MATCHES)), cost)))
     near = F.filter("found", lambda t: t["level"] <= F.col("best.matches"))
+    by_docs = F.array_sort(F.transform("found", lambda t: F.struct(t["docs"], t["token"])))
+    routes = F.slice(by_docs, F.lit(1), F.size("found") - MATCHES + 1)
     # A negative cost means that for some l too few shingles are shared: no similar text exists.
     return best.filter("best.cost >= 0").select(
-        "row", F.col("best.matches").alias("matches"), F.transform(near, lambda t: t["token"]).alias("tokens"))
+        "row", F.col("best.matches").alias("matches"), F.transform(near, lambda t: t["token"]).alias("tokens"),
+        F.transform(routes, lambda t: t["token"]).alias("routes"))
 
 
 def overlaps(sets_a: list[np.ndarray], sets_b: list[np.ndarray], columns: int = 4096) -> np.ndarray:
@@ -125,82 +134,45 @@ def overlaps(sets_a: list[np.ndarray], sets_b: list[np.ndarray], columns: int =
 
 
 def _blocks(sets: DataFrame) -> DataFrame:
-    """Sets packed into numbered blocks, similar ones together."""
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list = []
-
-        def block() -> pd.DataFrame:
-            out = pd.DataFrame({
-                "rows": [np.array([w.row for w in waiting], np.int64).tobytes()],
-                "sizes": [np.array([(len(w.members) // 8, len(w.tokens), w.matches) for w in waiting], np.int64).tobytes()],
-                "members": [b"".join(w.members for w in waiting)],
-                "prefixes": [np.concatenate([w.tokens for w in waiting]).astype(np.int64).tobytes()],
-                "least": [min(w.matches for w in waiting)], "smallest": [min(len(w.members) // 8 for w in waiting)],
-                "largest": [max(len(w.members) // 8 for w in waiting)],
-                "tokens": [np.unique(np.concatenate([w.tokens for w in waiting]))]})
-            waiting.clear()
-            return out
+    """``sets`` with the ``block`` of at most ``BLOCK`` that each belongs to, similar ones together."""
+    count = max(1, -(-sets.count() // (4 * BLOCK)))
+    # Similar sets are of similar size, and mostly share the first of their routes.
+    order = [F.floor(F.log("size") * 5), F.array_min("routes"), F.col("row")]
+    dealt = sets.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    return dealt.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK))
 
-        for batch in batches:
-            for row in batch.itertuples():
-                waiting.append(row)
-                if len(waiting) == BLOCK:
-                    yield block()
-        if waiting:
-            yield block()
 
-    count = max(1, -(-sets.count() // (4 * BLOCK)))
-    # Similar sets are of similar size, and mostly share the first of their shingles.
-    order = [F.floor(F.log(F.octet_length("members") / 8) * 5).alias("scale"), F.array_min("tokens").alias("first"), "row"]
-    dealt = (sets.select("*", *order[:2]).repartitionByRange(count, "scale", "first", "row")
-             .sortWithinPartitions("scale", "first", "row"))
-    packed = stored(dealt.select("row", "members", "matches", "tokens").mapInPandas(
-        pack, "rows binary, sizes binary, members binary, prefixes binary, least int, smallest long, largest long, "
-              "tokens array<long>")
-        .withColumn("id", F.monotonically_increasing_id()), "shingle-blocks")
-    numbers = packed.select("id", F.row_number().over(Window.orderBy("id")).alias("block"))
-    return packed.join(numbers, "id").drop("id")
-
-
-def _links(blocks: DataFrame, percent: int) -> DataFrame:
+def _links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``-``b`` between rows that connect all similar sets."""
-    about = ["block", "least", "smallest", "largest"]
-    tokens = blocks.select(*about, F.explode("tokens").alias("token"))
-    there = tokens.select("token", *[F.col(c).alias(f"{c}_b") for c in about])
-    near = (F.col("largest") * 100 >= F.col("smallest_b") * percent) & (F.col("largest_b") * 100 >= F.col("smallest") * percent)
-    pairs = (tokens.join(there, "token").filter((F.col("block") < F.col("block_b")) & near)
-             .groupBy("block", "block_b", F.least("least", "least_b").alias("asked")).agg(F.count("*").alias("shared"))
-             .filter("shared >= asked").select("block", "block_b").union(blocks.select("block", "block")))
-    data = blocks.select("block", "rows", "sizes", "members", "prefixes")
-    pairs = pairs.join(data, "block").join(data.select(*[F.col(c).alias(f"{c}_b") for c in data.columns]), "block_b")
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for t in batch.itertuples():
-                rows, size, sets, first, asked = [], [], [], [], []
-                for r, s, m, p in ((t.rows, t.sizes, t.members, t.prefixes), (t.rows_b, t.sizes_b, t.members_b, t.prefixes_b)):
-                    rows.append(np.frombuffer(r, np.int64))
-                    members, prefix, matches = np.frombuffer(s, np.int64).reshape(-1, 3).T
-                    size.append(members)
-                    asked.append(matches)
-                    sets.append(np.split(np.frombuffer(m, np.int64), np.cumsum(members)[:-1]))
-                    first.append(np.split(np.frombuffer(p, np.int64), np.cumsum(prefix)[:-1]))
-                enough = overlaps(*first) >= np.minimum(asked[0][:, None], asked[1][None, :])
-                small, large = np.minimum(size[0][:, None], size[1]), np.maximum(size[0][:, None], size[1])
-                enough &= (100 * small >= percent * large) & (rows[0][:, None] != rows[1])
-                left, right = np.flatnonzero(enough.any(1)), np.flatnonzero(enough.any(0))
-                if not len(left):
-                    continue
-                shared = overlaps([sets[0][i] for i in left], [sets[1][j] for j in right]).astype(np.int64)
-                i, j = np.nonzero((100 + percent) * shared >= percent * (size[0][left][:, None] + size[1][right]))
-                i, j = left[i], right[j]
-                root = local_roots(len(rows[0]) + len(rows[1]), i, j + len(rows[0]))
-                ids = np.concatenate(rows)
-                some = np.flatnonzero((root != np.arange(len(root))) & (ids != ids[root]))
-                yield pd.DataFrame({"a": ids[some], "b": ids[root[some]]})
-
-    return pairs.mapInPandas(compare, "a long, b long")
+    routes = sets.select("row", "block", "size", F.explode("routes").alias("token"))
+    there = routes.groupBy("token", F.col("block").alias("other")).agg(
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("sets"))
+    # A set goes to the tiles of the blocks where one of its routes leads to a set of fitting size.
+    fits = (F.col("largest") * 100 >= F.col("size") * percent) & (F.col("size") * 100 >= F.col("smallest") * percent)
+    meet = (routes.join(there, "token").filter(fits & ((F.col("block") != F.col("other")) | (F.col("sets") > 1)))
+            .select("row", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).distinct())
+
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        sides = [tile[tile["block"] == tile["low"]], tile[tile["block"] == tile["high"]]]
+        if not len(sides[0]) or not len(sides[1]):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        (rows, size, asked), (rows_b, size_b, asked_b) = (
+            [side[c].to_numpy() for c in ("row", "size", "matches")] for side in sides)
+        enough = overlaps(*[list(side["tokens"]) for side in sides]) >= np.minimum(asked[:, None], asked_b)
+        enough &= 100 * np.minimum(size[:, None], size_b) >= percent * np.maximum(size[:, None], size_b)
+        enough &= rows[:, None] != rows_b
+        left, right = np.flatnonzero(enough.any(1)), np.flatnonzero(enough.any(0))
+        if not len(left):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        members = [[np.frombuffer(m, np.int64) for m in side["members"].iloc[some]] for side, some in zip(sides, (left, right))]
+        shared = overlaps(*members).astype(np.int64)
+        i, j = np.nonzero((100 + percent) * shared >= percent * (size[left][:, None] + size_b[right]))
+        root = local_roots(len(rows) + len(rows_b), left[i], right[j] + len(rows))
+        ids = np.concatenate([rows, rows_b])
+        return pd.DataFrame({"a": ids, "b": ids[root]}).query("a != b")
+
+    # At most two blocks of sets in a group.
+    return meet.join(sets.drop("routes"), "row").groupBy("low", "high").applyInPandas(compare, "a long, b long")
 
 
 def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -221,20 +193,22 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
         F.min(F.struct("row", "doc_id", "text_key")).alias("own"), F.first("prefix").alias("prefix"))
     classes = stored(classes.select(*digest, "own.*", "prefix"), "shingle-classes")
     candidates = stored(_candidates(classes, percent), "shingle-candidates")
-    wanted = classes.join(candidates, "row").select("row", "matches", "tokens", F.col("doc_id").alias("own_id"),
+    wanted = classes.join(candidates, "row").select("row", "matches", "tokens", "routes", F.col("doc_id").alias("own_id"),
                                                     F.col("text_key").alias("own_key"))
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["row", "matches", "tokens"]].assign(
-                members=[s.tobytes() for s in shingle_sets(batch["text"], width)])
+            members = list(shingle_sets(batch["text"], width))
+            yield batch[["row", "matches", "tokens", "routes"]].assign(
+                size=[len(s) for s in members], members=[s.tobytes() for s in members])
 
     texts = docs.select("doc_id", "text")
     sets = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64("text") == wanted["own_key"]))
-            .select("row", "matches", "tokens", "text")
-            .mapInPandas(members, "row long, matches int, tokens array<long>, members binary"))
-    blocks = stored(_blocks(stored(sets, "shingle-sets")), "shingle-tiles")
-    links = _links(blocks, percent)
+            .select("row", "matches", "tokens", "routes", "text")
+            .mapInPandas(members, "row long, matches int, tokens array<long>, routes array<long>, size long, members binary"))
+    # Rows that repeat both id and text would bring a set twice.
+    sets = stored(_blocks(stored(sets, "shingle-sets").dropDuplicates(["row"])), "shingle-blocks")
+    links = _links(sets, percent)
     group = components(links, "shingle-groups").withColumnsRenamed({"node": "row", "component": "cluster"})
     cluster = (classes.select(*digest, "row").join(group, "row", "left")
                .select(*digest, F.coalesce("cluster", "row").alias("cluster")))
