@@ -109,7 +109,7 @@ def main(argv: list[str] | None = None) -> int:
         else:
             source = stream_array_files(spark, args.landing, args.max_files)
         start_gold(source, args.gold, args.checkpoint, available_now=args.once, processing_time=args.trigger,
-                   records=args.records).awaitTermination()
+                   landing=args.landing if args.records else None).awaitTermination()
 
     elif args.command == "kpis":
         from cartflow.operators import kpis

@@ -2,12 +2,9 @@
 
 Decoding uses ``from_json`` with an explicit schema, in permissive mode with
 partial results: a wrongly typed field (say a line quantity given as text) is
-null while the rest of the record survives.  Spark's reader is lenient in two
-ways the payload rules are not -- it accepts single-quoted keys unless told
-otherwise, and it hands back partial rows for text that is not an object -- so
-every decoded struct comes with an ``is_object`` flag computed from the raw
-text.  Only rows that the fast parser flagged as corrupt pay for the second,
-strict validity check.
+null while the rest of the record survives.  The text is parsed inside a wrapper
+object with a field after it.  Spark stops reading after the first complete value,
+so only that last field shows that the text was one valid value to its end.
 
 Text fields keep Spark's reading: a number or object where text is expected
 is read as its JSON text rather than null, and a money field given as a
@@ -21,12 +18,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
-
 # Standard JSON only: no single quotes, no NaN/Infinity, no comments.
 STRICT_JSON = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowComments": "false",
@@ -34,56 +28,28 @@ STRICT_JSON = {
 }
 
 
-def with_corrupt_field(schema: T.StructType) -> T.StructType:
-    """``schema`` plus the string field that receives the text of a record that failed to parse."""
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-
-
 def parse_object(text: Column, schema: T.StructType) -> Column:
-    """Decode JSON text into ``schema`` plus the corrupt-record field."""
-    return F.from_json(text, with_corrupt_field(schema), STRICT_JSON)
-
+    """Decode JSON text into ``value`` (of ``schema``) and ``end``, which is 1 for valid text."""
+    wrapped = T.StructType([T.StructField("value", schema), T.StructField("end", T.IntegerType())])
+    return F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), wrapped, STRICT_JSON)
 
-# Parsing against no fields flags only syntax errors and non-object roots.
-ANY_OBJECT = T.StructType([])
-# Whitespace JSON allows before a value.
-JSON_SPACE = " \t\n\r"
 
-
-def starts_with_brace(text: Column) -> Column:
-    """True when ``text`` starts with ``{`` after JSON whitespace (a byte comparison, no regex)."""
-    return F.ltrim(text, F.lit(JSON_SPACE)).startswith("{")
+def is_json_object(text: Column, parsed: Column) -> Column:
+    """True when ``text`` is UTF-8 and one valid JSON object, given ``parsed = parse_object(text, schema)``."""
+    return F.coalesce(F.is_valid_utf8(text) & (parsed["end"] == 1) & parsed["value"].isNotNull(), F.lit(False))
 
 
 def object_check(text: Column) -> Column:
-    """True when ``text`` is one syntactically valid JSON object, whatever its fields."""
-    parsed = parse_object(text, ANY_OBJECT)
-    return starts_with_brace(text) & parsed.isNotNull() & parsed[CORRUPT].isNull()
+    """True when ``text`` is UTF-8 and one valid JSON object, whatever its fields."""
+    return is_json_object(text, parse_object(text, T.StructType([])))
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """``object_check(text)``, reusing ``parsed = parse_object(text, schema)``.
+def iso_time(text: Column) -> Column:
+    """Parse ISO-8601 UTC text (``...T..:..:..[.ffffff]Z``) into a timestamp; null if unparseable.
 
-    A record the typed parse accepted is an object when it starts with a brace.
-    A record it flagged is either malformed text or an object with a wrongly
-    typed field; only those rows are parsed a second time, without a schema,
-    to tell the two apart.
+    Spark reads a time without a date as today's, so text without a full date is null.
     """
-    return (
-        F.when(parsed.isNull() | ~starts_with_brace(text), F.lit(False))
-        .when(parsed[CORRUPT].isNull(), F.lit(True))
-        .otherwise(object_check(text))
-    )
-
-
-def payload_fields(parsed: Column, schema: T.StructType) -> list[Column]:
-    """The decoded fields of ``parsed`` as top-level columns."""
-    return [parsed[f.name].alias(f.name) for f in schema.fields]
-
-
-def iso_time(text: Column) -> Column:
-    """Parse ISO-8601 UTC text (``...T..:..:..[.ffffff]Z``) into a timestamp; null if unparseable."""
-    return text.try_cast("timestamp")
+    return F.when(text.rlike(r"^\s*[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:"), text.try_cast("timestamp"))
 
 
 def integer_text(text: Column) -> Column:

@@ -40,15 +40,16 @@ def basket_subtotal(products: Column) -> Column:
     """Sum of quantity x unit price over a basket, as ``decimal(18,2)``.
 
     An empty basket costs 0.00; a null basket, a null element or an element
-    without quantity or price makes the subtotal null.
+    without quantity or price makes the subtotal null, and so does one too large
+    for ``decimal(18,2)``.
     """
     zero = F.lit(0).cast(WIDE)
     total = F.aggregate(
         products,
         zero,
-        lambda acc, p: (acc + p["quantity"] * p["unit_price"]).cast(WIDE),
+        lambda acc, p: F.try_add(acc, F.try_multiply(p["quantity"], p["unit_price"])).try_cast(WIDE),
     )
-    return total.cast(MONEY)
+    return total.try_cast(MONEY)
 
 
 def rate_literal(rate: float | str | Decimal) -> Column:
@@ -58,12 +59,12 @@ def rate_literal(rate: float | str | Decimal) -> Column:
 
 def tax(subtotal: Column, rate: Column) -> Column:
     """``subtotal x rate`` rounded to cents, halves away from zero."""
-    return F.round(subtotal * rate, 2).cast(MONEY)
+    return F.round(subtotal * rate, 2).try_cast(MONEY)
 
 
 def signed_total(total: Column, transaction_type: Column) -> Column:
     """The payload's sign rule: refunds and chargebacks carry a negative total."""
-    return signed(total, transaction_type, NEGATIVE_TYPES).cast(MONEY)
+    return signed(total, transaction_type, NEGATIVE_TYPES).try_cast(MONEY)
 
 
 def to_money(value: Column) -> Column:

@@ -22,7 +22,7 @@ def decode_payloads(df: DataFrame, text: str, schema, keep: Sequence[str]) -> Da
     """
     parsed = parse_once(df.select(*keep, F.col(text).alias(_TEXT)), _PARSED, parse_object(F.col(_TEXT), schema))
     objects = parsed.filter(is_json_object(F.col(_TEXT), F.col(_PARSED)))
-    return objects.select(*keep, *[F.col(f"{_PARSED}.{f.name}").alias(f.name) for f in schema.fields])
+    return objects.select(*keep, *[F.col(f"{_PARSED}.value.{f.name}").alias(f.name) for f in schema.fields])
 
 
 def parse_once(df: DataFrame, name: str, parsed) -> DataFrame:

@@ -22,8 +22,17 @@ MALFORMED, EMPTY, OK = "malformed", "empty", "ok"
 
 
 def elements(content: Column) -> Column:
-    """The elements of a JSON array as ``array<variant>``; null when not a valid JSON array."""
-    return F.try_variant_get(F.try_parse_json(content), "$", "array<variant>")
+    """The elements of a JSON array as ``array<variant>``; null when not a valid JSON array.
+
+    The text is parsed inside a wrapper, so that anything after the array makes it
+    invalid.  One variant holds at most 128 MiB; a larger file is parsed element by
+    element instead.
+    """
+    whole = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), content, F.lit(",1]"))), "$", "array<variant>")
+    small = F.when(F.size(whole) == 2, F.try_variant_get(F.element_at(whole, 1), "$", "array<variant>"))
+    wrapped = F.concat(F.lit('{"v":'), content, F.lit(',"end":1}'))
+    large = F.from_json(wrapped, "v array<variant>, end int", {"mode": "PERMISSIVE"})
+    return F.coalesce(small, F.when(F.ltrim(content, F.lit(" \t\n\r")).startswith("[") & (large["end"] == 1), large["v"]))
 
 
 def file_state(items: Column) -> Column:
@@ -37,7 +46,12 @@ def with_batch_id(files: DataFrame) -> DataFrame:
 
 
 def parse_files(files: DataFrame) -> DataFrame:
-    """Per landing file (``path``, ``content``, ...): its batch id, element array and state."""
+    """Per landing file (``path``, ``content``, ...): its batch id, element array and state.
+
+    An object that repeats a key is valid; its last value counts.  Spark rejects such
+    objects unless the session says otherwise, so this sets that session option.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     parsed = parse_once(with_batch_id(files), "_items", elements(F.col("content")))
     return parsed.withColumn("state", file_state(F.col("_items")))
 

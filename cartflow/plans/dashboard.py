@@ -269,9 +269,13 @@ def approx_distinct_users(spark: SparkSession, tables: str, lg_config_k: int = 1
     users = gold_lines(spark, tables).select(F.lit("transactions").alias("source"), "user_id").unionByName(
         gold_events(spark, tables).select(F.lit("user_events").alias("source"), "user_id")
     )
+    # A row without a user per source keeps an empty table in the result, with 0 users.
+    sources = spark.range(1).select(F.explode(F.array(F.lit("transactions"), F.lit("user_events"))).alias("source"),
+                                    F.lit(None).cast("string").alias("user_id"))
+    users = users.unionByName(sources)
     value = F.concat(F.lit("u:"), F.col("user_id"))
     sketches = users.rollup("source").agg(F.hll_sketch_agg(value, lg_config_k).alias("sketch"))
     return sketches.select(
         F.coalesce(F.col("source"), F.lit("all")).alias("source"),
-        F.hll_sketch_estimate("sketch").cast("bigint").alias("users"),
+        F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("bigint").alias("users"),
     )

@@ -21,7 +21,14 @@ from cartflow.streaming.ingest import ingest_available
 log = logging.getLogger(__name__)
 
 EVENT_TOPIC_LIST = "transaction_events,user_events"
-ARCHIVE_GLOB = "topic_messages.parquet"
+
+
+def archive(spark: SparkSession, tables: str, topics: str, **bounds) -> DataFrame:
+    """The archived records of ``topics`` as a stream, whether the archive is one file or a folder of files.
+
+    A stream reads a plain path as a folder; as a pattern it may also be a file.
+    """
+    return stream_archive(spark, f"{tables.rstrip('/')}/topic_messages.parque[t]", topics, **bounds)
 
 
 def ingest_topics_to_landing(spark: SparkSession, tables: str, topics: str = EVENT_TOPIC_LIST,
@@ -32,7 +39,7 @@ def ingest_topics_to_landing(spark: SparkSession, tables: str, topics: str = EVE
     only after the batch's files are committed.
     """
     out = out or run_dir(spark, "landing")
-    records = stream_archive(spark, tables, topics, glob=ARCHIVE_GLOB)
+    records = archive(spark, tables, topics)
     landed = ingest_available(records, f"{out}/landing", f"{out}/checkpoint")
     log.info("landed %d records", landed)
     return read_landing(spark, f"{out}/landing")
@@ -42,7 +49,7 @@ def stream_topics_to_landing(spark: SparkSession, tables: str, topics: str = EVE
                              out: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
     """Land the event topics continuously in bounded micro-batches until caught up; returns the landed rows."""
     out = out or run_dir(spark, "landing-stream")
-    records = stream_archive(spark, tables, topics, glob=ARCHIVE_GLOB, max_files_per_trigger=max_files_per_trigger)
+    records = archive(spark, tables, topics, max_files_per_trigger=max_files_per_trigger)
     landed = ingest_available(records, f"{out}/landing", f"{out}/checkpoint")
     log.info("landed %d records", landed)
     return read_landing(spark, f"{out}/landing")

@@ -107,7 +107,7 @@ def transform_landing(files: DataFrame, out: str,
     """
     parsed = envelopes.parse_files(spread(files)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_gold(envelopes.explode_parsed(parsed), out, outputs)
+        write_gold(envelopes.explode_parsed(parsed), out, outputs, parsed.select("batch_id").distinct())
         report = TransformReport(out, run_counts(parsed))
     finally:
         parsed.unpersist()
@@ -124,25 +124,27 @@ def transform_records(records: DataFrame, out: str,
     included, so the same cleaning rules apply without a file parse.
     """
     env = records.select("batch_id", "topic", "data")
-    write_gold(env, out, outputs)
+    write_gold(env, out, outputs, env.select("batch_id").distinct())
     return TransformReport(out, {})
 
 
-def write_gold(env: DataFrame, out: str, outputs=("transactions", "user_events", "dimensions")) -> None:
+def write_gold(env: DataFrame, out: str, outputs=("transactions", "user_events", "dimensions"),
+               batches: DataFrame | None = None) -> None:
     """Write the facts and dimensions of ``batch_id, topic, data`` envelopes below ``out``.
 
     The clean lines and events are persisted and feed both their own writes
-    and the dimensions, then released.
+    and the dimensions, then released.  ``batches`` names the batches that were
+    read: one without rows replaces what an earlier run stored for it, too.
     """
     lines, events = facts_from_envelopes(env)
     cached = [df.persist(StorageLevel.MEMORY_AND_DISK) for df in (lines, events)]
     try:
         if "transactions" in outputs:
-            gold.write_batches(lines, out, gold.FACT_TRANSACTIONS)
+            gold.write_batches(lines, out, gold.FACT_TRANSACTIONS, batches=batches)
         if "user_events" in outputs:
-            gold.write_batches(events, out, gold.FACT_USER_EVENTS)
+            gold.write_batches(events, out, gold.FACT_USER_EVENTS, batches=batches)
         if "dimensions" in outputs:
-            gold.write_dimensions(dimensions.dimension_values(lines, events, keys=("batch_id",)), out)
+            gold.write_dimensions(dimensions.dimension_values(lines, events, keys=("batch_id",)), out, batches=batches)
     finally:
         for df in cached:
             df.unpersist()

@@ -84,14 +84,27 @@ def table_dir(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def write_batches(df: DataFrame, root: str, table: str, partition: str = "batch_id") -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions present in ``df``.
+def with_empty(df: DataFrame, expected: DataFrame) -> DataFrame:
+    """``df`` plus a row of nulls for each row of ``expected`` (partition values) that it has no rows for.
+
+    Overwriting replaces only partitions that hold a row.  This row stands for "no
+    rows"; the readers here drop it, as no stored row has a null first column.
+    """
+    keys = expected.columns
+    missing = expected.join(df.select(*keys).distinct(), keys, "left_anti")
+    return df.unionByName(missing, allowMissingColumns=True)
+
+
+def write_batches(df: DataFrame, root: str, table: str, partition: str = "batch_id",
+                  batches: DataFrame | None = None) -> None:
+    """Write ``df`` partitioned by ``partition``, replacing only its partitions and those of ``batches``.
 
     A ``rebalance`` on the partition key first gathers each batch's rows into
     few tasks, so a batch becomes one or a few files instead of one file per
     upstream task; adaptive execution splits a batch that is too large for
     one task and merges small ones.
     """
+    df = df if batches is None else with_empty(df, batches)
     (
         df.hint("rebalance", partition)
         .write.mode("overwrite")
@@ -104,7 +117,7 @@ def write_batches(df: DataFrame, root: str, table: str, partition: str = "batch_
 DIMENSIONS_TABLE = "dimensions"
 
 
-def write_dimensions(values: DataFrame, root: str, partition: str = "batch_id") -> None:
+def write_dimensions(values: DataFrame, root: str, partition: str = "batch_id", batches: DataFrame | None = None) -> None:
     """Write the six dimension tables from ``(partition, dimension, value)`` rows in one job.
 
     The six tables are the ``dimension=<name>`` partitions of one
@@ -112,6 +125,9 @@ def write_dimensions(values: DataFrame, root: str, partition: str = "batch_id")
     partitioned by batch; a rerun of a batch replaces that batch's partitions.
     """
     rows = values.select("dimension", partition, "value")
+    if batches is not None:
+        names = F.explode(F.array(*[F.lit(d) for d in DIMENSION_COLUMNS])).alias("dimension")
+        rows = with_empty(rows, batches.select(partition, names))
     (
         rows.hint("rebalance", "dimension", partition)
         .write.mode("overwrite")
@@ -124,12 +140,14 @@ def write_dimensions(values: DataFrame, root: str, partition: str = "batch_id")
 def read_dimension(spark: SparkSession, root: str, dimension: str, partition: str = "batch_id") -> DataFrame:
     """One stored dimension table: ``<partition>, <column>`` (for example ``batch_id, user_id``)."""
     stored = read_batches(spark, root, DIMENSIONS_TABLE, f"value string, dimension string, {partition} string")
+    stored = stored.filter("value is not null")
     return stored.filter(F.col("dimension") == dimension).select(partition, F.col("value").alias(DIMENSION_COLUMNS[dimension]))
 
 
 def read_dimensions(spark: SparkSession, root: str, partition: str = "batch_id") -> DataFrame:
     """All stored dimension rows as ``<partition>, dimension, value``."""
     stored = read_batches(spark, root, DIMENSIONS_TABLE, f"value string, dimension string, {partition} string")
+    stored = stored.filter("value is not null")
     return stored.select(partition, "dimension", "value")
 
 
@@ -151,13 +169,13 @@ def read_batches(spark: SparkSession, root: str, table: str, schema) -> DataFram
 def read_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transaction-line facts of every stored batch, ``batch_id`` first."""
     df = read_batches(spark, root, FACT_TRANSACTIONS, _fact_schema())
-    return df.select("batch_id", *FACT_TRANSACTION_COLUMNS)
+    return df.filter(F.col(FACT_TRANSACTION_COLUMNS[0]).isNotNull()).select("batch_id", *FACT_TRANSACTION_COLUMNS)
 
 
 def read_fact_user_events(spark: SparkSession, root: str) -> DataFrame:
     """User-event facts of every stored batch, ``batch_id`` first."""
     df = read_batches(spark, root, FACT_USER_EVENTS, _event_schema())
-    return df.select("batch_id", *FACT_USER_EVENT_COLUMNS)
+    return df.filter(F.col(FACT_USER_EVENT_COLUMNS[0]).isNotNull()).select("batch_id", *FACT_USER_EVENT_COLUMNS)
 
 
 def _fact_schema():

@@ -89,8 +89,9 @@ def stream_array_files(spark: SparkSession, root: str, max_files_per_trigger: in
 
 
 def write_landing(records: DataFrame, root: str) -> None:
-    """Append ``topic, partition, offset, data, batch_id`` rows as JSON Lines partitioned by batch."""
-    records.select(*LANDING_RECORD.fieldNames()).write.mode("append").partitionBy("batch_id").json(root)
+    """Write ``topic, partition, offset, data, batch_id`` rows as JSON Lines, replacing the batches they hold."""
+    (records.select(*LANDING_RECORD.fieldNames()).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").json(root))
 
 
 def stream_landing(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

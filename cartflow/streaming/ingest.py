@@ -11,11 +11,15 @@ record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartflow.functions.labels import batch_label
+from cartflow.sources.landing import read_landing
 
 
 def landing_rows(records: DataFrame) -> DataFrame:
@@ -58,11 +62,28 @@ def start_ingest(records: DataFrame, landing: str, checkpoint: str, available_no
     return writer.start()
 
 
+def _landed_since(spark: SparkSession, landing: str, label: str) -> int:
+    """Records in the landing batches from ``label`` on; only their partitions are read."""
+    try:
+        return read_landing(spark, landing).filter(F.col("batch_id") >= label).count()
+    except AnalysisException as missing:
+        if "PATH_NOT_FOUND" not in str(missing) and "UNABLE_TO_INFER" not in str(missing):
+            raise
+        return 0
+
+
+def _counted(records: DataFrame, landing: str, run: Callable[[], None]) -> int:
+    """Call ``run`` and return how many records it landed."""
+    spark = records.sparkSession
+    label = spark.range(1).select(batch_label(F.current_timestamp())).first()[0]
+    before = _landed_since(spark, landing, label)
+    run()
+    return _landed_since(spark, landing, label) - before
+
+
 def ingest_available(records: DataFrame, landing: str, checkpoint: str) -> int:
     """Land everything available now, wait for it, and return the number of records landed."""
-    query = start_ingest(records, landing, checkpoint, available_now=True)
-    query.awaitTermination()
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+    return _counted(records, landing, lambda: start_ingest(records, landing, checkpoint).awaitTermination())
 
 
 def ingest_for(records: DataFrame, landing: str, checkpoint: str, seconds: float,
@@ -73,9 +94,12 @@ def ingest_for(records: DataFrame, landing: str, checkpoint: str, seconds: float
     window; a micro-batch in flight either commits or is replayed by the next
     run from the checkpoint, so nothing is lost or landed twice.
     """
-    query = start_ingest(records, landing, checkpoint, available_now=False, processing_time=processing_time)
-    try:
-        query.awaitTermination(seconds)
-    finally:
-        query.stop()
-    return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+
+    def run() -> None:
+        query = start_ingest(records, landing, checkpoint, available_now=False, processing_time=processing_time)
+        try:
+            query.awaitTermination(seconds)
+        finally:
+            query.stop()
+
+    return _counted(records, landing, run)

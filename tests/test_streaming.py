@@ -166,7 +166,7 @@ def test_ingested_records_flow_to_gold(spark, scratch):
     lines = gold.read_fact_transactions(spark, out).drop("batch_id")
     batch_lines, _ = batch_facts(spark)
     assert lines.count() == 6 and gold.read_fact_user_events(spark, out).count() == 5
-    start_gold(stream_landing(spark, landing), out2, os.path.join(ck, "gold"), records=True).awaitTermination()
+    start_gold(stream_landing(spark, landing), out2, os.path.join(ck, "gold"), landing=landing).awaitTermination()
     assert sorted(map(tuple, gold.read_fact_transactions(spark, out2).drop("batch_id").collect())) == sorted(
         map(tuple, lines.collect()))
     assert gold.read_dimension(spark, out2, "users").count() == 2
