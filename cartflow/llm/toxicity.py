@@ -108,7 +108,8 @@ def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             stems = {w[:n] for w in words for n in STEMS if len(w) > n}
             (toxic if label else clean).update(["", *stems, *(f"{w} " for w in words)])
     entries = list(toxic.keys() | clean.keys())
-    yield pd.DataFrame({"entry": entries, "toxic": [toxic[e] for e in entries], "clean": [clean[e] for e in entries]})
+    if entries:
+        yield pd.DataFrame({"entry": entries, "toxic": [toxic[e] for e in entries], "clean": [clean[e] for e in entries]})
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Model:
