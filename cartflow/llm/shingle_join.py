@@ -81,12 +81,13 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     share one when each leaves out its ``MATCHES - 1`` most frequent ones: the
     ``routes`` by which sets meet.
     """
-    tokens = sets.select("row", "n_shingles", F.posexplode("prefix").alias("place", "token"))
-    common = tokens.groupBy("token").agg(F.count("*").alias("docs")).filter("docs > 1")
     misses = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
     # From this l on, a shingle belongs to the prefix.
     level = F.greatest(F.lit(1), F.col("place") + 1 - misses).cast("int")
-    found = (tokens.join(common, "token").select("row", F.struct(level.alias("level"), "token", "docs").alias("t"))
+    tokens = (sets.select("row", "n_shingles", F.posexplode("prefix").alias("place", "token"))
+              .select("row", level.alias("level"), "token"))
+    common = tokens.groupBy("token").agg(F.count("*").alias("docs")).filter("docs > 1")
+    found = (tokens.join(common, "token").select("row", F.struct("level", "token", "docs").alias("t"))
              .groupBy("row").agg(F.collect_list("t").alias("found")))  # no longer than one prefix
 
     def cost(matches: F.Column) -> F.Column:
@@ -147,9 +148,18 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     routes = sets.select("row", "block", "size", F.explode("routes").alias("token"))
     there = routes.groupBy("token", F.col("block").alias("other")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("sets"))
+    # One entry per block, not per set.
+    places = there.groupBy("token").agg(F.collect_list(F.struct("other", "smallest", "largest", "sets")).alias("places"))
+
+    def fits(place: F.Column) -> F.Column:
+        return ((place["largest"] * 100 >= F.col("size") * percent) & (F.col("size") * 100 >= place["smallest"] * percent)
+                & ((place["other"] != F.col("block")) | (place["sets"] > 1)))
+
     # A set goes to the tiles of the blocks where one of its routes leads to a set of fitting size.
-    fits = (F.col("largest") * 100 >= F.col("size") * percent) & (F.col("size") * 100 >= F.col("smallest") * percent)
-    meet = (routes.join(there, "token").filter(fits & ((F.col("block") != F.col("other")) | (F.col("sets") > 1)))
+    blocks = F.transform(F.filter("places", fits), lambda place: place["other"]).alias("blocks")
+    meet = (routes.join(places, "token").select("row", "block", blocks).filter(F.size("blocks") > 0).groupBy("row", "block")
+            .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
+            .select("row", "block", F.explode("blocks").alias("other"))
             .select("row", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).distinct())
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
