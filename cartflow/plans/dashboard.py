@@ -218,6 +218,13 @@ def dashboard_kpi_summary(spark: SparkSession, tables: str) -> DataFrame:
     return kpis.kpi_summary(gold_lines(spark, tables), gold_events(spark, tables))
 
 
+def dashboard_kpi_cards(spark: SparkSession, tables: str) -> DataFrame:
+    """The headline KPIs as the dashboard's cards, ``position, label, value, caption``; a fact without rows has none."""
+    cards = kpis.kpi_cards(dashboard_kpi_summary(spark, tables)).filter("value is not null")
+    order = F.array(*[F.lit(k) for k in kpis.CARD_TITLES])
+    return cards.select(F.array_position(order, F.col("kpi")).cast("int").alias("position"), "label", "value", "caption")
+
+
 # --- dimensions -------------------------------------------------------------
 
 def dim_users(spark: SparkSession, tables: str) -> DataFrame:
