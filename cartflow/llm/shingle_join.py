@@ -11,7 +11,8 @@ The rest are sorted so that similar sets lie together, and dealt into blocks.  A
 set travels to the blocks where one of its rarer prefix shingles occurs; there all
 sets are compared exactly, by matrix products over the shingles they share.  A pair
 of blocks returns one link per document at most, enough for the groups; pairs of
-documents are never listed.
+documents are never listed.  Neighbouring blocks come first: what they connect need
+not meet again.
 """
 
 from __future__ import annotations
@@ -134,43 +135,54 @@ def overlaps(sets_a: list[np.ndarray], sets_b: list[np.ndarray], columns: int =
     return total
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """``sets`` with the ``block`` of at most ``BLOCK`` that each belongs to, similar ones together."""
+def _blocks(sets: DataFrame, *first: F.Column) -> DataFrame:
+    """``sets`` with the ``block`` of at most ``BLOCK`` that each belongs to: sorted by ``first``, then similar ones together."""
     count = max(1, -(-sets.count() // (4 * BLOCK)))
     # Similar sets are of similar size, and mostly share the first of their routes.
-    order = [F.floor(F.log("size") * 5), F.array_min("routes"), F.col("row")]
+    order = [*first, F.floor(F.log("size") * 5), F.array_min("routes"), F.col("row")]
     dealt = sets.repartitionByRange(count, *order).sortWithinPartitions(*order)
     return dealt.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK))
 
 
-def _links(sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``-``b`` between rows that connect all similar sets."""
-    routes = sets.select("row", "block", "size", F.explode("routes").alias("token"))
+def _links(dealt: DataFrame, sets: DataFrame, percent: int, neighbours: bool) -> DataFrame:
+    """Links ``a``-``b`` that connect all similar sets of different clusters.
+
+    ``dealt`` has the ``row``, ``size``, ``routes``, ``cluster`` and ``block`` of each
+    set, ``sets`` what is compared.  With ``neighbours``, a set only meets those of its
+    own block and of the blocks before and after it on each of its routes.
+    """
+    routes = dealt.select("row", "block", "size", "cluster", F.explode("routes").alias("token"))
     there = routes.groupBy("token", F.col("block").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("sets"))
+        F.min("size").alias("smallest"), F.max("size").alias("largest"),
+        F.min("cluster").alias("lowest"), F.max("cluster").alias("highest"))
     # One entry per block, not per set.
-    places = there.groupBy("token").agg(F.collect_list(F.struct("other", "smallest", "largest", "sets")).alias("places"))
+    places = there.groupBy("token").agg(
+        F.array_sort(F.collect_list(F.struct("other", "smallest", "largest", "lowest", "highest"))).alias("places"))
 
     def fits(place: F.Column) -> F.Column:
         return ((place["largest"] * 100 >= F.col("size") * percent) & (F.col("size") * 100 >= place["smallest"] * percent)
-                & ((place["other"] != F.col("block")) | (place["sets"] > 1)))
+                & ((place["lowest"] != F.col("cluster")) | (place["highest"] != F.col("cluster"))))
 
+    near = F.col("places")
+    if neighbours:
+        own = F.array_position("places.other", F.col("block")).cast("int")
+        near = F.slice("places", F.greatest(own - 1, F.lit(1)), F.least(own + 1, F.lit(3)))
     # A set goes to the tiles of the blocks where one of its routes leads to a set of fitting size.
-    blocks = F.transform(F.filter("places", fits), lambda place: place["other"]).alias("blocks")
-    meet = (routes.join(places, "token").select("row", "block", blocks).filter(F.size("blocks") > 0).groupBy("row", "block")
-            .agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
-            .select("row", "block", F.explode("blocks").alias("other"))
-            .select("row", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).distinct())
+    blocks = F.transform(F.filter(near, fits), lambda place: place["other"]).alias("blocks")
+    meet = (routes.join(places, "token").select("row", "block", "cluster", blocks).filter(F.size("blocks") > 0)
+            .groupBy("row", "block", "cluster").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
+            .select("row", "block", "cluster", F.explode("blocks").alias("other"))
+            .select("row", "block", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         sides = [tile[tile["block"] == tile["low"]], tile[tile["block"] == tile["high"]]]
         if not len(sides[0]) or not len(sides[1]):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        (rows, size, asked), (rows_b, size_b, asked_b) = (
-            [side[c].to_numpy() for c in ("row", "size", "matches")] for side in sides)
+        (rows, size, asked, own), (rows_b, size_b, asked_b, own_b) = (
+            [side[c].to_numpy() for c in ("row", "size", "matches", "cluster")] for side in sides)
         enough = overlaps(*[list(side["tokens"]) for side in sides]) >= np.minimum(asked[:, None], asked_b)
         enough &= 100 * np.minimum(size[:, None], size_b) >= percent * np.maximum(size[:, None], size_b)
-        enough &= rows[:, None] != rows_b
+        enough &= own[:, None] != own_b
         left, right = np.flatnonzero(enough.any(1)), np.flatnonzero(enough.any(0))
         if not len(left):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
@@ -182,7 +194,24 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
         return pd.DataFrame({"a": ids, "b": ids[root]}).query("a != b")
 
     # At most two blocks of sets in a group.
-    return meet.join(sets.drop("routes"), "row").groupBy("low", "high").applyInPandas(compare, "a long, b long")
+    return meet.join(sets, "row").groupBy("low", "high").applyInPandas(compare, "a long, b long")
+
+
+def _clusters(sets: DataFrame, percent: int) -> DataFrame:
+    """``row`` and ``cluster`` of all ``sets`` with a similar one.
+
+    A large group of near copies fills many blocks.  Comparing neighbouring blocks
+    already connects most of it, at a cost that grows with its size.  Afterwards the
+    sets are dealt anew by cluster, and only those of different clusters meet.
+    """
+    routes = sets.select("row", "size", "routes")
+    compared = sets.drop("routes")
+    dealt = stored(_blocks(routes.withColumn("cluster", F.col("row"))), "shingle-blocks")
+    near = components(_links(dealt, compared, percent, neighbours=True), "shingle-groups").toDF("node", "near")
+    joined = routes.join(near, routes["row"] == near["node"], "left").drop("node")
+    dealt = stored(_blocks(joined, F.col("near")).withColumn("cluster", F.coalesce("near", "row")), "shingle-blocks")
+    rest = _links(dealt, compared, percent, neighbours=False)
+    return components(near.toDF("a", "b").unionByName(rest), "shingle-groups").toDF("row", "cluster")
 
 
 def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -217,10 +246,8 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
             .select("row", "matches", "tokens", "routes", "text")
             .mapInPandas(members, "row long, matches int, tokens array<long>, routes array<long>, size long, members binary"))
     # Rows that repeat both id and text would bring a set twice.
-    sets = stored(_blocks(stored(sets, "shingle-sets").dropDuplicates(["row"])), "shingle-blocks")
-    links = _links(sets, percent)
-    group = components(links, "shingle-groups").withColumnsRenamed({"node": "row", "component": "cluster"})
-    cluster = (classes.select(*digest, "row").join(group, "row", "left")
+    sets = stored(sets.dropDuplicates(["row"]), "shingle-sets")
+    cluster = (classes.select(*digest, "row").join(_clusters(sets, percent), "row", "left")
                .select(*digest, F.coalesce("cluster", "row").alias("cluster")))
     marked = (rows.select("doc_id", "text_key", "row", *digest).join(cluster, digest, "left")
               .withColumn("cluster", F.coalesce("cluster", "row")))

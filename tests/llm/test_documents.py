@@ -82,6 +82,29 @@ def test_similar_groups(docs, rows, empty):
     assert shingle_join.similar_groups(empty).count() == 0
 
 
+def test_similar_groups_larger_than_a_block(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 4)
+    rng = random.Random(3)
+    rows = []
+    for group in range(3):
+        words = [f"w{group}x{i}" for i in range(150 + 20 * group)]
+        for _ in range(30):
+            own = list(words)
+            for _ in range(rng.randrange(4)):  # up to three words differ, so not all pairs are similar
+                own[rng.randrange(len(own))] = f"odd{rng.random()}"
+            rows.append((len(rows), " ".join(own)))
+    sets = [{tuple(t.split()[i:i + 4]) for i in range(len(t.split()) - 3)} for _, t in rows]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 93 * len(sets[a] | sets[b]):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), percent=93).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root))
+    assert 3 < len(set(root)) < len(rows)
+
+
 def test_repeated_passages(docs, rows, empty):
     seen, expected = set(), {}
     for doc_id, text in sorted({(r[0], r[1]) for r in rows}):
