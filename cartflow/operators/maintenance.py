@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,38 +32,40 @@ def replicate(df: DataFrame, copies: str, chunk: int = COPY_CHUNK) -> DataFrame:
     return spread.select(*cols, F.explode(F.array_repeat(F.lit(0), F.col("_size").cast("int"))).alias("_copy")).drop("_copy")
 
 
-def dedupe_replayed(rows: DataFrame, batch: str = "batch_dir") -> DataFrame:
-    """Undo batches stored twice by a rerun.
+def replayed_rows(rows: DataFrame, batch: str = "batch_dir") -> DataFrame:
+    """Distinct rows, with their number of copies ``_n``, of the batches that a rerun stored twice.
 
-    A batch is *replayed* when every distinct row in it occurs an even number
-    of times; each of its distinct rows is then kept half as often.  Other
-    batches keep every row as stored.  Adds ``replayed``.  Distinct rows are
-    counted with a partial aggregation and the per-batch verdict is a small
-    aggregate joined back on the batch key (adaptive execution splits a hot
-    batch's join partition).
+    In such a batch every distinct row occurs an even number of times, so the
+    exclusive-or of its row hashes is 0.  Only batches where it is are shuffled
+    and counted exactly; the digests need one small aggregation.
     """
-    return expand_judged(judge_batches(rows, batch))
+    digest = F.bit_xor(F.xxhash64(*rows.columns)).alias("_digest")
+    suspects = rows.groupBy(batch).agg(digest).filter("_digest = 0").select(batch)
+    counted = rows.join(suspects, batch, "left_semi").groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    odd = counted.filter(F.col("_n") % 2 == 1).select(batch).distinct()
+    return counted.join(odd, batch, "left_anti").select(*rows.columns, "_n")
 
 
-def judge_batches(rows: DataFrame, batch: str = "batch_dir") -> DataFrame:
-    """Distinct rows with their copy count ``_n`` and their batch's ``replayed`` verdict."""
-    cols = rows.columns
-    counted = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    verdict = counted.groupBy(batch).agg(F.bool_and(F.col("_n") % 2 == 0).alias("replayed"))
-    return counted.join(verdict, batch).select(*cols, "_n", "replayed")
+def halved(replayed: DataFrame) -> DataFrame:
+    """The rows of :func:`replayed_rows`, each half as often as it was stored."""
+    return replicate(replayed.withColumn("_keep", (F.col("_n") / 2).cast("long")).drop("_n"), "_keep")
 
 
-def expand_judged(judged: DataFrame) -> DataFrame:
-    """Rows of :func:`judge_batches` output repeated as the repair keeps them (half for replayed batches)."""
-    cols = [c for c in judged.columns if c not in ("_n", "replayed")]
-    keep = F.when(F.col("replayed"), (F.col("_n") / 2).cast("long")).otherwise(F.col("_n"))
-    out = replicate(judged.select(*cols, "replayed", keep.alias("_keep")), "_keep")
-    return out.select(*cols, "replayed")
+def repaired(rows: DataFrame, replayed: DataFrame, batch: str = "batch_dir") -> DataFrame:
+    """``rows`` with the batches of ``replayed`` halved and all others as stored; adds ``replayed``."""
+    names = replayed.select(batch).distinct()
+    as_stored = rows.join(names, batch, "left_anti").withColumn("replayed", F.lit(False))
+    return as_stored.unionByName(halved(replayed).withColumn("replayed", F.lit(True))).select(*rows.columns, "replayed")
 
 
-def replayed_batches(repaired: DataFrame, batch: str = "batch_dir") -> DataFrame:
-    """Names of the batches :func:`dedupe_replayed` found stored twice."""
-    return repaired.filter("replayed").select(batch).distinct()
+def dedupe_replayed(rows: DataFrame, batch: str = "batch_dir") -> DataFrame:
+    """Undo batches stored twice by a rerun.
+
+    A batch is *replayed* when every distinct row in it occurs an even number
+    of times; each of its distinct rows is then kept half as often.  Other
+    batches, and rows without a batch, stay as stored.  Adds ``replayed``.
+    """
+    return repaired(rows, replayed_rows(rows, batch), batch)
 
 
 def with_day(rows: DataFrame, day: Column) -> DataFrame:
@@ -73,11 +73,10 @@ def with_day(rows: DataFrame, day: Column) -> DataFrame:
     return rows.withColumn("day", day)
 
 
-def compaction_layout(rows: DataFrame, keys: Sequence[str] = ("day", "batch_dir", "transaction_id")) -> DataFrame:
-    """Rows range-partitioned by ``keys`` so each output task writes a few large files per day.
+def compaction_layout(rows: DataFrame) -> DataFrame:
+    """Rows brought together by ``day``, so that each day becomes a few large files.
 
-    Range partitioning (not hashing on the day alone) keeps each task's rows to
-    one or two adjacent days, and the trailing keys let a day -- or a single
-    batch -- that holds a third of all rows spread over several tasks.
+    Adaptive execution sizes the tasks: small days share one, and a day that holds
+    a third of all rows is split over many.
     """
-    return rows.repartitionByRange(*keys)
+    return rows.hint("rebalance", "day")

@@ -118,21 +118,15 @@ def sales_by_day(spark: SparkSession, tables: str) -> DataFrame:
 
     ``lines`` and ``line_sales`` count every stored line (a transaction's total
     once per line); ``transactions`` and ``transaction_sales`` count each
-    ``(transaction_id, user_id, total)`` once.  Both are small aggregates over
-    one scan, joined on their (day, currency) keys.
+    ``(transaction_id, user_id, total)`` once.  Both come from one grouping by
+    transaction.
     """
     lines = gold_lines(spark, tables).withColumn("day", utc_date(iso_time(F.col("timestamp"))))
-    per_line = lines.groupBy("day", "currency").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("total").alias("line_sales")
-    )
-    per_txn = (
-        lines.select("day", "currency", "transaction_id", "user_id", "total")
-        .distinct()
-        .groupBy("day", "currency")
-        .agg(F.count(F.lit(1)).alias("transactions"), F.sum("total").alias("transaction_sales"))
-    )
-    joined = per_line.join(per_txn, [per_line.day.eqNullSafe(per_txn.day), per_line.currency == per_txn.currency])
-    return joined.select(per_line.day, per_line.currency, "lines", "line_sales", "transactions", "transaction_sales")
+    transactions = lines.groupBy("day", "currency", "transaction_id", "user_id", "total").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total").alias("line_total"))
+    return transactions.groupBy("day", "currency").agg(
+        F.sum("n").alias("lines"), F.sum("line_total").cast("decimal(28,2)").alias("line_sales"),
+        F.count(F.lit(1)).alias("transactions"), F.sum("total").alias("transaction_sales"))
 
 
 # --- product revenue --------------------------------------------------------

@@ -105,7 +105,10 @@ def transform_landing(files: DataFrame, out: str,
     driver except the run's few counters.  Persisted blocks spill to disk, and
     a lost executor's blocks are recomputed from the files.
     """
-    parsed = envelopes.parse_files(spread(files)).persist(StorageLevel.MEMORY_AND_DISK)
+    # A file is parsed whole by one task.  Dealing files out by path keeps a stored block of
+    # many large ones from becoming a single task; the text itself is not persisted.
+    parsed = envelopes.parse_files(files.repartition("path")).select("batch_id", "state", "_items")
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_gold(envelopes.explode_parsed(parsed), out, outputs, parsed.select("batch_id").distinct())
         report = TransformReport(out, run_counts(parsed))
@@ -176,24 +179,6 @@ def run_counts(parsed: DataFrame) -> dict:
     return {k: int(v or 0) for k, v in row.asDict().items()}
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """``files`` over at least as many partitions as the cluster has cores.
-
-    A file is parsed whole by one task, so a table of large files stored in a
-    few Parquet row groups would otherwise be parsed by a few tasks.  Inputs
-    that already have enough partitions are left alone (no shuffle).
-    """
-    if files.isStreaming:
-        return files
-    try:
-        cores = files.sparkSession.sparkContext.defaultParallelism
-        partitions = files.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input's partitioning.
-        return files
-    return files if partitions >= cores else files.repartition(cores)
-
-
 def facts_from_envelopes(env: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Clean transaction lines and clean user events of ``batch_id, topic, data`` envelopes."""
     lines = transform.transaction_facts(envelopes.landing_transactions(env), keep=("batch_id",))
@@ -229,9 +214,9 @@ def transform_latest_batch(spark: SparkSession, tables: str, out: str | None = N
     """
     out = out or run_dir(spark, "gold")
     files = landing_files(spark, tables)
-    # One row: the chosen path.  Broadcasting it is safe whatever the table's size.
-    chosen = F.broadcast(latest_file(files).select("path"))
-    newest = files.join(chosen, "path", "left_semi")
+    # A literal path reaches the scan, so the text of other files is not read.
+    chosen = latest_file(files).first()
+    newest = files.filter(F.col("path") == (chosen["path"] if chosen else None))
     lines, events = gold_frames(newest)
     if not has_rows(lines) and not has_rows(events):
         log.info("newest landing file has no rows; nothing written")

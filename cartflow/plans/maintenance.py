@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 
 from cartflow.functions.labels import label_day
 from cartflow.functions.money import to_money
-from cartflow.operators.maintenance import (
-    compaction_layout,
-    dedupe_replayed,
-    expand_judged,
-    judge_batches,
-    replayed_batches,
-    with_day,
-)
+from cartflow.operators.maintenance import compaction_layout, halved, repaired, replayed_rows, with_day
 from cartflow.schemas import FACT_TRANSACTION_COLUMNS, STORED_TRANSACTION_LINE
 from cartflow.session import ensure_checkpoint_dir, run_dir
 from cartflow.sources.tables import read_table
@@ -39,28 +32,26 @@ def dedupe_replayed_gold_batches(spark: SparkSession, tables: str, out: str | No
     """Repair transaction history where a batch was stored twice, keeping one copy of it.
 
     Only the replayed batches' partitions are rewritten (dynamic partition
-    overwrite below ``out``); the names of the replayed batches are logged.
-    Returns every row after the repair with the ``replayed`` flag.
+    overwrite below ``out``); their names are added to the ``replayed_batches``
+    table there.  Returns every row after the repair with the ``replayed`` flag.
     """
     out = out or run_dir(spark, "repaired")
-    # The distinct rows with their counts and verdicts are far smaller than the
-    # history.  A reliable checkpoint in the shared folder lets the rewrite, the
-    # report and the returned rows share one aggregation, survives the loss of
-    # an executor, and leaves nothing cached behind.
+    # The checkpoint holds the replayed batches only.  The rewrite, the report and the
+    # returned rows share it, and it survives the loss of an executor.
     ensure_checkpoint_dir(spark)
-    judged = judge_batches(stored_lines_exact(spark, tables)).checkpoint(eager=True)
-    fixes = expand_judged(judged.filter("replayed")).drop("replayed")
-    fixes.hint("rebalance", "batch_dir").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "batch_dir"
-    ).parquet(f"{out}/fact_transactions")
-    replayed = judged.filter("replayed").select("batch_dir").distinct().count()
-    log.info("replayed batches rewritten below %s: %d", out, replayed)
-    return expand_judged(judged)
+    rows = stored_lines_exact(spark, tables)
+    replayed = replayed_rows(rows).checkpoint(eager=True)
+    halved(replayed).hint("rebalance", "batch_dir").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("batch_dir").parquet(f"{out}/fact_transactions")
+    names = replayed.select("batch_dir").distinct().withColumn("repaired_at", F.current_timestamp())
+    names.write.mode("append").parquet(f"{out}/replayed_batches")
+    log.info("replayed batches rewritten; their names are in %s/replayed_batches", out)
+    return repaired(rows, replayed)
 
 
 def replayed_gold_batches(spark: SparkSession, tables: str) -> DataFrame:
     """Names of the stored transaction batches that were stored twice by a rerun."""
-    return replayed_batches(dedupe_replayed(stored_lines_exact(spark, tables)))
+    return replayed_rows(stored_lines_exact(spark, tables)).select("batch_dir").distinct()
 
 
 def compact(rows: DataFrame, root: str) -> str:
