@@ -70,15 +70,17 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "ingest":
         from cartflow.sources.bus import read_topics
-        from cartflow.streaming.ingest import ingest_for, start_ingest
+        from cartflow.streaming.ingest import ingest_available, ingest_for, start_ingest
 
         records = read_topics(spark, args.servers, args.topics, args.starting, args.max_offsets, args.min_partitions)
         if args.duration:
             landed = ingest_for(records, args.landing, args.checkpoint, args.duration)
+        elif args.once:
+            landed = ingest_available(records, args.landing, args.checkpoint)
         else:
-            query = start_ingest(records, args.landing, args.checkpoint, available_now=args.once, processing_time=args.trigger)
-            query.awaitTermination()
-            landed = sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
+            start_ingest(records, args.landing, args.checkpoint, available_now=False,
+                         processing_time=args.trigger).awaitTermination()
+            return 0
         print(f"{landed} messages landed")
 
     elif args.command == "transform":
@@ -93,7 +95,8 @@ def main(argv: list[str] | None = None) -> int:
         if args.latest_only:
             from pyspark.sql import functions as F
 
-            files = files.join(F.broadcast(latest_file(files).select("path")), "path", "left_semi")
+            newest = latest_file(files).first()
+            files = files.filter(F.col("path") == (newest["path"] if newest else None))
         if files.isEmpty():
             print("no landing files; nothing written")
             return 0

@@ -197,3 +197,24 @@ def ingest_message_count(spark: SparkSession, tables: str,
                          topics: str = "transaction_events,user_events") -> DataFrame:
     """Messages an ingest of ``topics`` consumes, per topic."""
     return metrics.message_count(bus_records(spark, tables), topic_list(topics))
+
+
+def user_funnel(spark: SparkSession, tables: str) -> DataFrame:
+    """Per user, cart events against purchase lines, and how many products got from one to the other.
+
+    Both topics are first summed per user and product, so a user with very many
+    events moves as a few partial rows.
+    """
+    records = bus_records(spark, tables)
+    events = decode.decode_user_events(records)
+    carts = events.select("user_id", "product_id", (F.col("event_type") == "add_to_cart").cast("bigint").alias("adds"),
+                          (F.col("event_type") == "remove_from_cart").cast("bigint").alias("removes"), F.lit(0).alias("lines"))
+    bought = decode.decode_transactions(records).filter(F.col("transaction_type") == "purchase").select(
+        "user_id", F.explode("products.product_id").alias("product_id"), F.lit(0).alias("adds"), F.lit(0).alias("removes"),
+        F.lit(1).alias("lines"))
+    steps = carts.filter("adds + removes > 0").unionByName(bought).dropna(subset=["user_id", "product_id"])
+    products = steps.groupBy("user_id", "product_id").agg(*[F.sum(c).alias(c) for c in ("adds", "removes", "lines")])
+    return products.groupBy("user_id").agg(
+        F.sum("adds").alias("cart_adds"), F.sum("removes").alias("cart_removes"), F.sum("lines").alias("purchase_lines"),
+        F.count_if(F.col("adds") > 0).alias("products_added"), F.count_if(F.col("lines") > 0).alias("products_bought"),
+        F.count_if((F.col("adds") > 0) & (F.col("lines") > 0)).alias("products_added_and_bought"))
