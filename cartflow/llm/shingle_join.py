@@ -28,7 +28,7 @@ from cartflow.llm.components import components, local_roots
 from cartflow.llm.store import only_kept, stored
 from cartflow.llm.word_windows import mix, words_of
 
-#: Longest prefix extension, and with it the most shared shingles that are asked for.
+#: Longest prefix extension, and with it the most shared shingles that are asked for; of small sets fewer.
 MATCHES = 16
 BLOCK = 256
 
@@ -78,28 +78,31 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Rows of ``sets`` that may have a similar one: ``row``, ``matches`` (asked for), shared ``tokens`` and ``routes``.
 
-    Similar sets share at least ``MATCHES`` of the longest prefixes, so they still
-    share one when each leaves out its ``MATCHES - 1`` most frequent ones: the
+    A set shares at least ``most`` shingles of the longest prefixes with any similar
+    one: ``MATCHES``, or all that a small set must share.  Two similar sets therefore
+    still share one when each leaves out its ``most - 1`` most frequent ones: the
     ``routes`` by which sets meet.
     """
-    misses = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
+    needed = F.ceil(F.col("n_shingles") * percent / 100)
+    misses = F.col("n_shingles") - needed
+    most = F.least(F.lit(MATCHES), needed).cast("int")
     # From this l on, a shingle belongs to the prefix.
     level = F.greatest(F.lit(1), F.col("place") + 1 - misses).cast("int")
     tokens = (sets.select("row", "n_shingles", F.posexplode("prefix").alias("place", "token"))
-              .select("row", level.alias("level"), "token"))
+              .select("row", most.alias("most"), level.alias("level"), "token"))
     common = tokens.groupBy("token").agg(F.count("*").alias("docs")).filter("docs > 1")
-    found = (tokens.join(common, "token").select("row", F.struct("level", "token", "docs").alias("t"))
-             .groupBy("row").agg(F.collect_list("t").alias("found")))  # no longer than one prefix
+    found = (tokens.join(common, "token").select("row", "most", F.struct("level", "token", "docs").alias("t"))
+             .groupBy("row", "most").agg(F.collect_list("t").alias("found")))  # no longer than one prefix
 
     def cost(matches: F.Column) -> F.Column:
         near = F.filter("found", lambda t: t["level"] <= matches)
         expected = F.aggregate(near, F.lit(0).cast("long"), lambda s, t: s + t["docs"] - 1) / matches
         return F.struct(F.when(F.size(near) < matches, -1.0).otherwise(expected).alias("cost"), matches.alias("matches"))
 
-    best = found.withColumn("best", F.array_min(F.transform(F.sequence(F.lit(1), F.lit(MATCHES)), cost)))
+    best = found.withColumn("best", F.array_min(F.transform(F.sequence(F.lit(1), F.col("most")), cost)))
     near = F.filter("found", lambda t: t["level"] <= F.col("best.matches"))
     by_docs = F.array_sort(F.transform("found", lambda t: F.struct(t["docs"], t["token"])))
-    routes = F.slice(by_docs, F.lit(1), F.size("found") - MATCHES + 1)
+    routes = F.slice(by_docs, F.lit(1), F.size("found") - F.col("most") + 1)
     # A negative cost means that for some l too few shingles are shared: no similar text exists.
     return best.filter("best.cost >= 0").select(
         "row", F.col("best.matches").alias("matches"), F.transform(near, lambda t: t["token"]).alias("tokens"),

@@ -82,6 +82,23 @@ def test_similar_groups(docs, rows, empty):
     assert shingle_join.similar_groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
+def test_similar_groups_of_short_texts(spark, width, percent):
+    rng = random.Random(6)
+    texts = []
+    for size in range(8, 21):
+        for copy in range(4):
+            own = [f"{rng.choice(WORDS)}{size}x{copy}x{i}" for i in range(size)]
+            texts += [own, own + ["more"], ["well", *own], own[:-1] + ["last"], own[:size // 2] + ["odd"] + own[size // 2:]]
+    sets = [{tuple(t[i:i + width]) for i in range(len(t) - width + 1)} for t in texts]
+    links = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])]
+    expected = local_roots(len(sets), *np.array(links).T).tolist()
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = shingle_join.similar_groups(docs, width, percent).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(expected))
+    assert len(links) > 50
+
+
 def test_similar_groups_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK", 4)
     rng = random.Random(3)
