@@ -80,9 +80,7 @@ def _repeats(docs: DataFrame, width: int) -> DataFrame:
                     batch["doc_id"], batch["text_key"], batch["anchors"], paths(batch["text"], width)):
                 for i in np.flatnonzero(np.isin(anchor, known)):
                     own = edges[start[i]:start[i] + size[i]]
-                    # With the anchor, the upper half of an edge's hash tells edges apart.
-                    out.append((doc_id, text_key, anchor[i], content[i], start[i], size[i],
-                                (own >> 32).astype(np.int32).tobytes()))
+                    out.append((doc_id, text_key, anchor[i], content[i], start[i], size[i], own.tobytes()))
             yield pd.DataFrame(out, columns=["doc_id", "text_key", "anchor", "content", "start", "size", "edges"])
 
     place = F.struct("doc_id", "text_key", "start")
@@ -103,11 +101,11 @@ def _repeats(docs: DataFrame, width: int) -> DataFrame:
             step = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
             out = batch[["doc_id", "text_key", "anchor", "start"]].loc[batch.index.repeat(size)].reset_index(drop=True)
             out["start"] += step
-            out["edge"] = np.frombuffer(b"".join(batch["edges"]), np.int32)
+            out["edge"] = np.frombuffer(b"".join(batch["edges"]), np.int64)
             yield out
 
     single = (marked.filter("branches").select("doc_id", "text_key", "anchor", "start", "size", "edges")
-              .mapInPandas(open_up, f"doc_id {ids}, text_key long, anchor long, start long, edge int"))
+              .mapInPandas(open_up, f"doc_id {ids}, text_key long, anchor long, start long, edge long"))
     single = _later(stored(single, "passage-edges"), ["anchor", "edge"], place)
     spans = whole.union(single.select("doc_id", "text_key", "start", F.lit(1).cast("long")))
     # At most one entry per word of the document; repeated rows give the same entries.

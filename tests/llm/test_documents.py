@@ -139,6 +139,16 @@ def test_repeated_passages(docs, rows, empty):
     assert repeated_passages.unrepeated(empty).count() == 0
 
 
+def test_passages_with_half_a_hash_in_common_stay(spark):
+    # Made-up texts, searched for so that the upper halves of their hashes agree.
+    start = "the same eight words begin each of these " + " ".join(f"then{i}" for i in range(11))
+    texts = [f"{start} item{i}" for i in (236413, 519549)]
+    (anchor, _, _, _, edge), (anchor_b, _, _, _, edge_b) = repeated_passages.paths(texts, 20)
+    assert anchor == anchor_b and edge != edge_b and edge >> 32 == edge_b >> 32
+    found = repeated_passages.unrepeated(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["kept_text"] for r in found} == dict(enumerate(texts))
+
+
 def test_source_targets_share_the_excess_by_weight(spark):
     sizes = {None: 50, "a": 10, "b": 1000, "c": 400, "d": 0}
     found = source_mix.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
