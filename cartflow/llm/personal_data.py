@@ -6,8 +6,9 @@ slashes, a phone number without its country code, an address written with
 "(at)") are nodes of a small random field per document, next to the certain
 ones.  Each node has a potential for its shape; neighbours in the text share a
 weak potential, and mentions that repeat the same digits or the same address
-share a strong one however far apart they are.  Loopy message passing then
-settles one label for every mention.  All potentials are estimated from counts
+share a strong one however far apart they are: each with the next one, and every
+look-alike with a certain span.  Loopy message passing then settles one label for
+every mention.  All potentials are estimated from counts
 over documents.
 """
 
@@ -121,14 +122,27 @@ class Potentials:
 
 
 def _graph(text: str, nodes: list[tuple[int, int, int]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Edges between repeated mentions (each to the next with the same key) and between close neighbours."""
+    """Edges between repeated mentions and between close neighbours.
+
+    A mention is linked to the next one with the same key, and a look-alike also to
+    the last certain span with that key before it, or else to the first one after it.
+    """
     last: dict[str, int] = {}
+    certain: dict[str, int] = {}
+    early: dict[str, list[int]] = {}  # look-alikes that no certain span precedes
     repeated = []
-    for i, (start, _, end) in enumerate(nodes):
+    for i, (start, kind, end) in enumerate(nodes):
         for key in _keys(text[start:end]):
             if key in last:
                 repeated.append((last[key], i))
             last[key] = i
+            if kind != OTHER:
+                repeated += [(a, i) for a in early.pop(key, [])]
+                certain[key] = i
+            elif key in certain:
+                repeated.append((certain[key], i))
+            else:
+                early.setdefault(key, []).append(i)
     close = [(i, i + 1) for i in range(len(nodes) - 1) if nodes[i + 1][0] - nodes[i][2] < 80]
     return sorted(set(repeated)), close
 
@@ -168,13 +182,16 @@ def added_spans(text: str, spans: list[tuple[int, int, int]], potentials: Potent
     nodes = sorted(spans + maybe)
     unseen = (-2.5,) * len(KINDS) + (0.0,)
     own = np.array([potentials.shapes.get(_shape(text[s:e]), unseen) for s, _, e in nodes])
-    for i, (_, kind, _) in enumerate(nodes):
-        if kind != OTHER:  # certain spans keep their label
-            own[i] = -30.0
-            own[i, kind] = 0.0
+    kinds = np.array([kind for _, kind, _ in nodes])
     repeated, close = _graph(text, nodes)
+    edges = np.array(repeated + close, int).reshape(-1, 2)
     strength = np.array([potentials.repeated] * len(repeated) + [potentials.neighbours] * len(close))
-    belief = settle(own, np.array(repeated + close, int).reshape(-1, 2), strength)
+    # Certain spans keep their label, so a link to one is a potential of the look-alike alone.
+    for a, b in (edges.T, edges.T[::-1]):
+        known = (kinds[a] != OTHER) & (kinds[b] == OTHER)
+        np.add.at(own, (b[known], kinds[a[known]]), strength[known])
+    open_ = (kinds[edges] == OTHER).all(1)
+    belief = settle(own, edges[open_], strength[open_])
     best = belief.argmax(1)
     return [(s, int(k), e) for (s, kind, e), k in zip(nodes, best) if kind == OTHER and k != OTHER]
 

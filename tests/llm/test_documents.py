@@ -255,6 +255,18 @@ def test_mentions_that_repeat_personal_data_are_added(spark, empty):
     assert personal_data.personal_data(empty, personal_data.fit(empty)).count() == 0
 
 
+@pytest.mark.parametrize("times", [1, 2, 3, 10, 400])
+def test_all_repeats_of_personal_data_are_added(times):
+    # Made-up numbers and addresses.
+    for certain, again, kind in (("+1 (389) 555-4387", "555-4387", 3), ("ann.lee@example.com", "ann.lee (at) example (dot) com", 0)):
+        for gap in (" and ", " and so on" * 12 + " "):
+            for text in (gap.join([certain] + [again] * times), gap.join([again] * times + [certain])):
+                spans = personal_data.pattern_spans(text)
+                added = personal_data.added_spans(text, spans, personal_data.Potentials({}))
+                assert len(spans) == 1 and [k for _, k, _ in added] == [kind] * times
+            assert personal_data.added_spans(gap.join([again] * times), [], personal_data.Potentials({})) == []
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
