@@ -2,8 +2,8 @@
 
 Each page is split into text blocks, each under the path of tags and classes of
 its container.  The container with the most running text is the page's vote.
-Spark counts the votes per host, and the pages are extracted again from the
-paths that won on their host, so that one odd page cannot lose its article and
+Spark counts the votes per host, and each page gives the text below that of its
+containers with the most votes, so that one odd page cannot lose its article and
 boilerplate that is long on a single page does not win.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from html import unescape
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartflow.llm.store import stored
@@ -126,33 +126,37 @@ def best_path(found: list[tuple[str, str, int]]) -> tuple[str, float]:
     return max(scores.items(), key=lambda x: (x[1], -len(x[0]), x[0]), default=("", 0.0))
 
 
-def text_below(found: list[tuple[str, str, int]], paths: list[str]) -> str:
-    """Blocks below the first of ``paths`` that the page has, or else below its own best path, one per line."""
-    for path in [*paths, best_path(found)[0]]:
-        texts = [text for own, text, _ in found if own == path or own.startswith(f"{path}/")]
-        if texts:
-            return "\n".join(texts)
-    return ""
+def containers(found: list[tuple[str, str, int]]) -> list[str]:
+    """Paths of all containers with a block in them or further below."""
+    out: set[str] = set()
+    for path in {path for path, _, _ in found}:
+        while path and path not in out:
+            out.add(path)
+            path = path.rpartition("/")[0]
+    return sorted(out)
 
 
-def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        best = [best_path(blocks(h or "")) for h in batch["html"]]
-        yield pd.DataFrame({"host": batch["host"], "path": [p for p, _ in best], "score": [s for _, s in best]})
+        pages = [blocks(h or "") for h in batch["html"]]
+        best = [best_path(found) for found in pages]
+        yield batch[["page_id", "url", "host"]].assign(
+            layout=["\n".join(containers(found)) for found in pages], own=[p for p, _ in best], score=[s for _, s in best],
+            places=[[p for p, _, _ in found] for found in pages], texts=[[t for _, t, _ in found] for found in pages])
 
 
-def host_paths(pages: DataFrame, most: int = 5) -> DataFrame:
-    """Per ``host``, the ``paths`` with the most votes of its pages, best first.
+def layout_paths(pages: DataFrame) -> DataFrame:
+    """Per ``host`` and ``layout``, the ``path`` among the layout's containers with the most votes of the host's pages.
 
-    ``most`` bounds the alternatives kept for hosts with several layouts; pages
-    with none of them fall back on their own best path.
+    ``pages`` has the ``host``, the ``layout`` (paths of all containers, one per
+    line), the ``own`` best path and its ``score`` of each page.
     """
-    votes = (pages.select("host", "html").mapInPandas(_votes, "host string, path string, score double")
-             .filter("score > 0").groupBy("host", "path").agg(F.count("*").alias("votes"), F.sum("score").alias("score")))
-    order = Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("score"), "path")
-    return (votes.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= most)
-            .groupBy("host").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "path"))),
-                                             lambda x: x["path"]).alias("paths")))
+    votes = (pages.filter("score > 0").groupBy("host", F.col("own").alias("path"))
+             .agg(F.count("*").alias("votes"), F.sum("score").alias("score")))
+    # Pages of one template share a layout, so a large host has few rows here.
+    options = pages.select("host", "layout").distinct().withColumn("path", F.explode(F.split("layout", "\n")))
+    first = F.min(F.struct(-F.col("votes"), -F.col("score"), "path"))
+    return options.join(votes, ["host", "path"]).groupBy("host", "layout").agg(first["path"].alias("path"))
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -163,16 +167,13 @@ def main_text(pages: DataFrame) -> DataFrame:
     empty text; pages without a host in their address count as one host.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    winners = stored(host_paths(pages), "host-paths").withColumnRenamed("host", "path_host")
-    joined = pages.join(winners, pages["host"] == winners["path_host"], "left").select("page_id", "url", "html", "paths")
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = [text_below(blocks(h), list(p) if p is not None else []) if h else ""
-                     for h, p in zip(batch["html"], batch["paths"])]
-            yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": texts,
-                                "n_chars": [len(t) for t in texts]})
-
     ids = pages.schema["page_id"].dataType.simpleString()
-    return joined.mapInPandas(extract, f"page_id {ids}, url string, text string, n_chars long")
+    parsed = stored(pages.select("page_id", "url", "html", host.alias("host")).mapInPandas(
+        _parsed, f"page_id {ids}, url string, host string, layout string, own string, score double, "
+                 "places array<string>, texts array<string>"), "page-blocks")
+    winners = stored(layout_paths(parsed), "layout-paths")
+    # Without a vote for any of its containers, a page follows its own best path.
+    path = F.coalesce("path", "own")
+    below = F.filter("texts", lambda _, i: (F.get("places", i) == path) | F.startswith(F.get("places", i), F.concat(path, F.lit("/"))))
+    return (parsed.join(winners, ["host", "layout"], "left").select("page_id", "url", F.array_join(below, "\n").alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))

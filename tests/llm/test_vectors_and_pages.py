@@ -56,3 +56,16 @@ def test_pages_follow_the_paths_of_their_host(spark):
     assert [found[i]["text"] for i in (6, 7)] == ["", ""] and len(found) == 10
     assert found[9]["text"].startswith("unclosed text")
     assert found[8]["text"] == "just text that is long enough"
+
+
+def test_every_layout_of_a_host_has_its_path(spark):
+    names = "abcdefghijkl"
+    rows = []
+    for i, name in enumerate(names):  # later layouts have fewer pages
+        rows += [f"<body><div class={name}>{ARTICLE}</div><section>Short note</section></body>"] * (len(names) + 2 - i)
+    usual = len(rows)
+    rows += [f"<body><div class={name}><article><p>Brief {name}, but long enough.</article></div>"
+             f"<section class=only-{name}>{'Terms and conditions apply. ' * 40}</section></body>" for name in names]
+    pages = spark.createDataFrame([(i, f"https://h.example/{i}", h) for i, h in enumerate(rows)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in main_text(pages).collect()}
+    assert [found[usual + i] for i in range(len(names))] == [f"Brief {name}, but long enough." for name in names]
