@@ -197,7 +197,10 @@ def added_spans(text: str, spans: list[tuple[int, int, int]], potentials: Potent
 
 
 def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How often shapes carry each label, and how often linked mentions agree."""
+    """How often shapes carry each label, and how often linked mentions agree.
+
+    Repeated mentions count where both are certain: the label of a look-alike is not known.
+    """
     seen = Counter()
     for batch in batches:
         for text in batch["text"]:
@@ -207,20 +210,19 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             nodes = sorted(spans + _mentions(text, spans))
             seen.update(("shape", _shape(text[s:e]), kind) for s, kind, e in nodes)
             repeated, close = _graph(text, nodes)
+            repeated = [(a, b) for a, b in repeated if OTHER not in (nodes[a][1], nodes[b][1])]
             for name, edges in (("repeated", repeated), ("neighbours", close)):
                 seen.update((name, "", int(nodes[a][1] == nodes[b][1])) for a, b in edges)
     yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["what", "shape", "label", "n"])
 
 
-def fit(docs: DataFrame, max_documents: int = 50_000) -> Potentials:
-    """Estimate the potentials from at most about ``max_documents`` rows of ``docs`` (``doc_id``, ``text``).
+def fit(docs: DataFrame) -> Potentials:
+    """Estimate the potentials from all rows of ``docs`` (``text``).
 
     Patterns supply the labels.  A look-alike without a matching pattern is weak
     evidence against its shape, so shapes only lean towards a label; repeats decide.
     """
-    part = min(1.0, max_documents / max(1, docs.count()))
-    sample = docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
-    counts = stored(sample.select("text").mapInPandas(_counts, "what string, shape string, label int, n long")
+    counts = stored(docs.select("text").mapInPandas(_counts, "what string, shape string, label int, n long")
                     .groupBy("what", "shape", "label").agg(F.sum("n").alias("n")), "personal-data-counts")
     # Shapes are digit counts with a set of at most eight signs: a bounded table.
     rows = counts.collect()
@@ -229,7 +231,7 @@ def fit(docs: DataFrame, max_documents: int = 50_000) -> Potentials:
     for r in rows:
         if r["what"] == "shape":
             shapes.setdefault(r["shape"], np.array([0.05] * len(KINDS) + [1.0]))[r["label"]] += r["n"]
-        elif r["what"] == "neighbours":
+        else:
             agree[r["what"]][r["label"]] += r["n"]
     strength = {k: float(np.clip(np.log(v[1] / v[0]), 0.0, 4.0)) for k, v in agree.items()}
     # A look-alike failed its pattern, so its shape never speaks for a label by itself, nor rules one out.

@@ -267,6 +267,17 @@ def test_all_repeats_of_personal_data_are_added(times):
             assert personal_data.added_spans(gap.join([again] * times), [], personal_data.Potentials({})) == []
 
 
+def test_potentials_come_from_all_documents(spark):
+    # Made-up numbers: each rare shape stands in one document, and one card is written twice in ten.
+    rare = {i * 2_000: "-" * (i % 2) + "7" * (7 + i // 2) for i in range(28)}
+    rare = {i: f"{n[1:4]}-{n[4:]}7" if n[0] == "-" else n for i, n in rare.items()}
+    rows = [(i, rare.get(i, "none")) for i in range(60_000)]
+    rows += [(60_000 + i, "4398874246221956 or again 4398874246221956") for i in range(10)]
+    found = personal_data.fit(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {personal_data._shape(n) for n in rare.values()} <= set(found.shapes)
+    assert found.repeated == pytest.approx(np.log(30))
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
