@@ -288,3 +288,9 @@ def decoded(column: F.Column, pieces: Pieces | None = None) -> F.Column:
         return ids.map(lambda x: None if x is None else decode(x, texts))
 
     return text(column)
+
+
+def encode_and_decode(docs: DataFrame, pieces: Pieces | None = None, chunk: int = CHUNK) -> DataFrame:
+    """``encode`` with ``decoded_sha256``: the digest of the text decoded from the pieces, null for a null text."""
+    pieces = pieces or load_pieces()
+    return encode(docs, pieces, chunk).withColumn("decoded_sha256", F.sha2(decoded(F.col("pieces"), pieces), 256))

@@ -4,12 +4,13 @@ import hashlib
 import random
 import re
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cartflow.llm import (exact_copies, language, personal_data, piece_codes, repeated_passages, shingle_join, source_mix,
-                          toxicity)
+from cartflow.llm import (exact_copies, language, personal_data, piece_codes, queries, repeated_passages, shingle_join,
+                          source_mix, toxicity)
 from cartflow.llm.components import components, local_roots
 from cartflow.llm.lattice import load_pieces
 
@@ -187,6 +188,15 @@ def test_pieces_decode_to_the_same_text(spark, chunk):
     assert sum(score[i] for r in coded if r["doc_id"] == 5 for i in r["pieces"]) == pytest.approx(whole)
 
 
+def test_decoded_digests_are_those_of_the_texts(spark, scratch):
+    texts = ["Hello  big world. \n\tünï 漢字😀 ", "", None, "    indented", "nospace" * 20_000, "the quick brown fox " * 9_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    expected = {i: t if t is None else hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(texts)}
+    for coded in (queries.documents_pieces(spark, scratch), corpus_pipeline.encode(spark, docs, scratch)):
+        assert {r["doc_id"]: r["decoded_sha256"] for r in coded.select("doc_id", "decoded_sha256").collect()} == expected
+
+
 def test_max_plus_products_associate():
     a, b, c = np.random.default_rng(1).normal(size=(3, 5, 5))
     left, right = (piece_codes.combine(piece_codes.combine(a, b), c), piece_codes.combine(a, piece_codes.combine(b, c)))
