@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartflow.llm import (exact_copies, language, page_text, personal_data, piece_codes, repeated_passages, shingle_join,
-                          source_mix, toxicity, vector_links)
+from cartflow.llm import (exact_copies, language, line_quality, page_text, personal_data, piece_codes, repeated_passages,
+                          shingle_join, source_mix, toxicity, vector_links)
 from cartflow.llm.store import table
 
 
@@ -73,3 +73,12 @@ def documents_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Spans of personal data in every document."""
     docs = table(spark, tables, "documents")
     return personal_data.personal_data(docs, personal_data.fit(docs))
+
+
+def documents_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality of every document; the share of ids marked ``held_out`` takes no part in learning."""
+    docs, labels = table(spark, tables, "documents"), table(spark, tables, "labels")
+    held_out = _share(F.col("doc_id"), 5) == 0
+    model = line_quality.fit(docs.filter(~held_out), labels.filter(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), line_quality.quality(docs["text"], model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.3).cast("int")))

@@ -41,6 +41,7 @@ class Words:
     data: np.ndarray    # UTF-8 bytes of all texts
     start: np.ndarray   # per word: first byte in data
     end: np.ndarray     # per word: one past its last byte
+    offsets: np.ndarray  # per text, and one past the end: index of its first byte
 
     def runs(self, length: int) -> np.ndarray:
         """Hash of the ``length`` words from each word on; runs may cross into the next text."""
@@ -83,7 +84,7 @@ def _chunk(row: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> Word
     start = np.flatnonzero(begins)
     if not len(start):
         none = np.zeros(0, np.int64)
-        return Words(row, np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64), data, none, none)
+        return Words(row, np.zeros(len(offsets), np.int64), np.zeros(0, np.uint64), data, none, none, offsets)
     letters = np.flatnonzero(inside)
     first_letter = np.flatnonzero(begins[letters])
     size = np.diff(np.append(first_letter, len(letters)))
@@ -94,4 +95,4 @@ def _chunk(row: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> Word
         factor = _PLACE[place]
     value = (_LOWER_VALUE if lower else _BYTE_VALUE)[data[letters]]
     hashes = mix(np.add.reduceat(value * factor, first_letter) + size.astype(np.uint64))
-    return Words(row, np.searchsorted(start, offsets), hashes, data, start, start + size)
+    return Words(row, np.searchsorted(start, offsets), hashes, data, start, start + size, offsets)
