@@ -104,3 +104,18 @@ def quarantine(records: DataFrame, topics: Sequence[str] = EVENT_TOPICS) -> Data
         F.col("data").alias("raw"),
         F.col("timestamp").alias("broker_time"),
     )
+
+
+def first_deliveries(records: DataFrame, topics: Sequence[str] = EVENT_TOPICS) -> DataFrame:
+    """Each message of ``topics`` once, as first delivered, with its number of ``deliveries``.
+
+    Deliveries of one message agree in topic, key and value, byte for byte, in whatever
+    partition and however far apart.  Records that are not one valid JSON object are left
+    out, as :func:`quarantine` keeps them.  A message delivered very often is counted
+    before the shuffle.
+    """
+    valid = records.filter(F.col("topic").isin(*topics) & object_check(F.col("value").cast("string")))
+    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    return valid.groupBy("topic", "key", "value").agg(first, F.count("*").alias("deliveries")).select(
+        "topic", "first.partition", "first.offset", F.col("first.timestamp").alias("broker_time"),
+        F.col("value").cast("string").alias("data"), "deliveries")

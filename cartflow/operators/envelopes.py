@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartflow.functions.json_codec import is_one_value
 from cartflow.functions.labels import label_minute, landing_batch_id
 from cartflow.operators.decode import decode_payloads, parse_once
 from cartflow.schemas import TRANSACTION, TRANSACTION_TOPIC, USER_EVENT, USER_EVENT_TOPIC
@@ -32,7 +33,8 @@ def elements(content: Column) -> Column:
     small = F.when(F.size(whole) == 2, F.try_variant_get(F.element_at(whole, 1), "$", "array<variant>"))
     wrapped = F.concat(F.lit('{"v":'), content, F.lit(',"end":1}'))
     large = F.from_json(wrapped, "v array<variant>, end int", {"mode": "PERMISSIVE"})
-    return F.coalesce(small, F.when(F.ltrim(content, F.lit(" \t\n\r")).startswith("[") & (large["end"] == 1), large["v"]))
+    large = F.when(F.ltrim(content, F.lit(" \t\n\r")).startswith("[") & (large["end"] == 1), large["v"])
+    return F.when(is_one_value(content), F.coalesce(small, large))
 
 
 def file_state(items: Column) -> Column:

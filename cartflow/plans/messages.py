@@ -56,6 +56,11 @@ def quarantine_counts_by_topic(spark: SparkSession, tables: str) -> DataFrame:
     return quarantine_counts(decode.quarantine(bus_records(spark, tables), EVENT_TOPICS))
 
 
+def dedupe_redelivered_messages(spark: SparkSession, tables: str) -> DataFrame:
+    """Every valid event message once, as first delivered, so that later facts count it once."""
+    return decode.first_deliveries(bus_records(spark, tables))
+
+
 def explode_transaction_products(spark: SparkSession, tables: str) -> DataFrame:
     """One row per basket element of every decodable transaction, before cleaning."""
     txns = decode.decode_transactions(bus_records(spark, tables))

@@ -84,15 +84,24 @@ def table_dir(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}"
 
 
-def with_empty(df: DataFrame, expected: DataFrame) -> DataFrame:
-    """``df`` plus a row of nulls for each row of ``expected`` (partition values) that it has no rows for.
+def clear_batches(df: DataFrame, root: str, table: str, expected: DataFrame) -> None:
+    """Empty the stored partitions that ``expected`` (partition values) names and ``df`` has no rows for.
 
-    Overwriting replaces only partitions that hold a row.  This row stands for "no
-    rows"; the readers here drop it, as no stored row has a null first column.
+    Dynamic overwriting replaces only partitions that receive a row.  A batch that an
+    earlier run stored and that now has none is replaced by an empty file instead, so
+    the store never holds rows that stand for nothing.
     """
-    keys = expected.columns
-    missing = expected.join(df.select(*keys).distinct(), keys, "left_anti")
-    return df.unionByName(missing, allowMissingColumns=True)
+    spark, keys = df.sparkSession, expected.columns
+    schema = T.StructType([f for f in df.schema.fields if f.name not in keys])
+    types = [T.StructField(k, T.StringType()) for k in keys]
+    stored = read_batches(spark, root, table, T.StructType([*schema.fields, *types]))
+    if stored.isEmpty():  # never written, or nothing left to clear
+        return
+    # The path comes as a URI; a plus sign in it is one.
+    folder = F.url_decode(F.replace(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
+    gone = expected.join(df.select(*keys).distinct(), keys, "left_anti")
+    for row in stored.select(*keys, folder.alias("folder")).distinct().join(gone, keys, "left_semi").select("folder").collect():
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(row["folder"])
 
 
 def write_batches(df: DataFrame, root: str, table: str, partition: str = "batch_id",
@@ -104,7 +113,8 @@ def write_batches(df: DataFrame, root: str, table: str, partition: str = "batch_
     upstream task; adaptive execution splits a batch that is too large for
     one task and merges small ones.
     """
-    df = df if batches is None else with_empty(df, batches)
+    if batches is not None:
+        clear_batches(df, root, table, batches)
     (
         df.hint("rebalance", partition)
         .write.mode("overwrite")
@@ -127,7 +137,7 @@ def write_dimensions(values: DataFrame, root: str, partition: str = "batch_id",
     rows = values.select("dimension", partition, "value")
     if batches is not None:
         names = F.explode(F.array(*[F.lit(d) for d in DIMENSION_COLUMNS])).alias("dimension")
-        rows = with_empty(rows, batches.select(partition, names))
+        clear_batches(rows, root, DIMENSIONS_TABLE, batches.select(names, partition))
     (
         rows.hint("rebalance", "dimension", partition)
         .write.mode("overwrite")
@@ -140,14 +150,12 @@ def write_dimensions(values: DataFrame, root: str, partition: str = "batch_id",
 def read_dimension(spark: SparkSession, root: str, dimension: str, partition: str = "batch_id") -> DataFrame:
     """One stored dimension table: ``<partition>, <column>`` (for example ``batch_id, user_id``)."""
     stored = read_batches(spark, root, DIMENSIONS_TABLE, f"value string, dimension string, {partition} string")
-    stored = stored.filter("value is not null")
     return stored.filter(F.col("dimension") == dimension).select(partition, F.col("value").alias(DIMENSION_COLUMNS[dimension]))
 
 
 def read_dimensions(spark: SparkSession, root: str, partition: str = "batch_id") -> DataFrame:
     """All stored dimension rows as ``<partition>, dimension, value``."""
     stored = read_batches(spark, root, DIMENSIONS_TABLE, f"value string, dimension string, {partition} string")
-    stored = stored.filter("value is not null")
     return stored.select(partition, "dimension", "value")
 
 
@@ -169,13 +177,13 @@ def read_batches(spark: SparkSession, root: str, table: str, schema) -> DataFram
 def read_fact_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Transaction-line facts of every stored batch, ``batch_id`` first."""
     df = read_batches(spark, root, FACT_TRANSACTIONS, _fact_schema())
-    return df.filter(F.col(FACT_TRANSACTION_COLUMNS[0]).isNotNull()).select("batch_id", *FACT_TRANSACTION_COLUMNS)
+    return df.select("batch_id", *FACT_TRANSACTION_COLUMNS)
 
 
 def read_fact_user_events(spark: SparkSession, root: str) -> DataFrame:
     """User-event facts of every stored batch, ``batch_id`` first."""
     df = read_batches(spark, root, FACT_USER_EVENTS, _event_schema())
-    return df.filter(F.col(FACT_USER_EVENT_COLUMNS[0]).isNotNull()).select("batch_id", *FACT_USER_EVENT_COLUMNS)
+    return df.select("batch_id", *FACT_USER_EVENT_COLUMNS)
 
 
 def _fact_schema():

@@ -26,7 +26,8 @@ def files(spark, **contents):
 
 @pytest.mark.parametrize("text, state", [
     ('[{"Topic": "a"}]', "ok"), ('[{"Topic": "a", "Topic": "b"}]', "ok"), (" [] ", "empty"), ('[{"Topic": "a"}] xyz', "malformed"),
-    ("[1][2]", "malformed"), ("[1],[2]", "malformed"), ('{"Topic": "a"}', "malformed"), ('[{"Topic": ', "malformed"), ("", "malformed")])
+    ("[1][2]", "malformed"), ("[1],[2]", "malformed"), ('{"Topic": "a"}', "malformed"), ('[{"Topic": ', "malformed"), ("", "malformed"),
+    ('[{"Topic": "a"}],"end":1} y', "malformed"), ("[1],1] x", "malformed"), ("[1]] x", "malformed")])  # these close the wrapper
 def test_state_of_a_landing_file(spark, text, state):
     assert envelopes.parse_files(files(spark, one=text)).select("state").first()[0] == state
 
@@ -55,6 +56,15 @@ def test_a_rerun_without_rows_replaces_the_batch(spark, scratch):
     assert {r["batch_id"] for r in gold.read_dimensions(spark, scratch).collect()} == {"run/two_batch"}
 
 
+def test_stored_tables_hold_only_real_rows(spark, scratch):
+    landing.transform_landing(files(spark, one=json.dumps([EVENT]), two="[]"), scratch)
+    landing.transform_landing(files(spark, one="[]", two="[]"), scratch)
+    landing.transform_landing(files(spark, three=json.dumps([EVENT])), scratch)
+    # Read as any other reader would, without this library.
+    assert [r["user_id"] for r in spark.read.parquet(f"{scratch}/fact_user_events").collect()] == ["u1"]
+    assert sorted(r["value"] for r in spark.read.parquet(f"{scratch}/dimensions").collect()) == ["Edge", "u1"]
+
+
 def test_landing_a_batch_again_replaces_it(spark, scratch):
     rows = spark.createDataFrame([("user_events", 0, 1, "{}", "a"), ("user_events", 0, 2, "{}", "b")],
                                  "topic string, partition int, offset long, data string, batch_id string")
@@ -66,7 +76,8 @@ def test_landing_a_batch_again_replaces_it(spark, scratch):
 # Made-up record values, partly broken on purpose.
 @pytest.mark.parametrize("value, good", [
     (b'{"user_id": "a"}', True), (b'{"user_id": "a"} trailing', False), (b'{"user_id": "a"}{"user_id": "b"}', False),
-    (b'{"user_id": "\xff"}', False), (b"[1]", False), (b"ping", False), (b"{}", True)])
+    (b'{"user_id": "\xff"}', False), (b"[1]", False), (b"ping", False), (b"{}", True),
+    (b'{"user_id": "a"},"x":1', False), (b'{"user_id": "a"},"end":1} g', False), (b'{"user_id": "a"}] g', False)])
 def test_only_one_whole_object_decodes(spark, value, good):
     records = spark.createDataFrame([("transaction_events", 0, 1, bytearray(value), None)],
                                     "topic string, partition int, offset long, value binary, timestamp timestamp")
@@ -74,6 +85,23 @@ def test_only_one_whole_object_decodes(spark, value, good):
     assert decode.quarantine(records).count() == int(not good)
 
 
+def test_values_of_another_type_are_null_on_both_paths(spark):
+    # Made-up payload with wrongly typed values.
+    data = {"user_id": 7, "transaction_id": "t", "total": "12.50", "tax": 1.5, "status": True, "currency": ["EUR"],
+            "products": [{"product_id": 5, "quantity": 3.0, "unit_price": 2}, {"product_id": "p", "quantity": "3", "unit_price": "2"}],
+            "billing_address": {"country": 3, "city": "x"}, "shipping_address": "none"}
+    record = spark.createDataFrame([("transaction_events", 0, 1, bytearray(json.dumps(data).encode()), None)],
+                                   "topic string, partition int, offset long, value binary, timestamp timestamp")
+    envelope = files(spark, one=json.dumps([{"Topic": "transaction_events", "Data": data}]))
+    for found in (decode.decode_transactions(record), envelopes.landing_transactions(envelopes.explode_envelopes(envelope))):
+        row = found.first().asDict(recursive=True)
+        lines = [(p["product_id"], p["quantity"], p["unit_price"]) for p in row["products"]]
+        assert lines == [(None, 3, 2), ("p", None, None)]
+        assert [row[c] for c in ("user_id", "transaction_id", "total", "status", "currency", "shipping_address")] == [
+            None, "t", None, None, None, None]
+        assert row["tax"] == 1.5 and (row["billing_address"]["country"], row["billing_address"]["city"]) == (None, "x")
+
+
 def test_times_without_a_date_and_amounts_beyond_range_are_null(spark):
     basket = F.from_json(F.lit('[{"quantity": 9000000000000000000, "unit_price": 499.99}]'),
                          TRANSACTION["products"].dataType)
