@@ -7,12 +7,14 @@ its shingles are common, and then must share more of them to stay a candidate:
 ``l`` is chosen per document by the number of candidates to expect.  Most texts
 share too little with any other and leave here, before a whole set is compared.
 
-The rest are sorted so that similar sets lie together, and dealt into blocks.  A
-set travels to the blocks where one of its rarer prefix shingles occurs; there all
-sets are compared exactly, by matrix products over the shingles they share.  A pair
-of blocks returns one link per document at most, enough for the groups; pairs of
-documents are never listed.  Neighbouring blocks come first: what they connect need
-not meet again.
+The rest meet twice.  First, each set is compared with one representative of those
+that share its smallest (and, in a second group, its largest) prefix shingle.  That
+connects most of any group of near copies, at a cost that grows with its size.  Then
+sets are sorted by what they are connected with and dealt into blocks.  A set travels to
+the blocks where one of its rarer prefix shingles occurs in a set that it is not
+connected with yet: at first with its prefix alone, and whole only if that has enough in
+common with another.  A pair of blocks returns one link per document at most, enough for
+the groups; pairs of documents are never listed.
 """
 
 from __future__ import annotations
@@ -138,82 +140,116 @@ def overlaps(sets_a: list[np.ndarray], sets_b: list[np.ndarray], columns: int =
     return total
 
 
-def _blocks(sets: DataFrame, *first: F.Column) -> DataFrame:
-    """``sets`` with the ``block`` of at most ``BLOCK`` that each belongs to: sorted by ``first``, then similar ones together."""
+def _is_similar(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes with so many ``shared`` elements reach the similarity."""
+    return (100 + percent) * shared.astype(np.int64) >= percent * (size_a + size_b)
+
+
+def _star_links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``-``b`` between sets and the representative of their group, where the two are similar.
+
+    A set belongs to two groups, by its smallest and its largest prefix shingle; similar
+    sets mostly agree in both.
+    """
+    keys = F.array_distinct(F.array(F.array_min("tokens"), F.array_max("tokens")))
+    grouped = sets.select("row", "size", F.explode(keys).alias("key"))
+    # The largest set has most in common with copies that lack a part.
+    first = grouped.groupBy("key").agg(F.max(F.struct("size", "row")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    first = first.select("key", F.col("first.row").alias("first"))
+    asks = (grouped.join(first, "key").filter((F.col("row") != F.col("first"))).select("row", "first").distinct())
+    whole = sets.select(F.col("row").alias("first"), F.col("size").alias("first_size"), F.col("members").alias("first_members"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            shared = np.fromiter((len(np.intersect1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), assume_unique=True))
+                                  for a, b in zip(batch["members"], batch["first_members"])), np.int64, len(batch))
+            near = _is_similar(shared, batch["size"].to_numpy(), batch["first_size"].to_numpy(), percent)
+            yield pd.DataFrame({"a": batch["row"][near], "b": batch["first"][near]})
+
+    fits = "size * 100 >= first_size * {0} and first_size * 100 >= size * {0}".format(percent)
+    return (asks.join(sets.select("row", "size", "members"), "row").join(whole, "first").filter(fits)
+            .mapInPandas(compare, "a long, b long"))
+
+
+def _blocks(sets: DataFrame) -> DataFrame:
+    """``sets`` with the ``block`` of at most ``BLOCK`` that each belongs to: sorted by cluster, then similar ones together."""
     count = max(1, -(-sets.count() // (4 * BLOCK)))
     # Similar sets are of similar size, and mostly share the first of their routes.
-    order = [*first, F.floor(F.log("size") * 5), F.array_min("routes"), F.col("row")]
+    order = [F.col("near"), F.floor(F.log("size") * 5), F.array_min("routes"), F.col("row")]
     dealt = sets.repartitionByRange(count, *order).sortWithinPartitions(*order)
     return dealt.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK))
 
 
-def _links(dealt: DataFrame, sets: DataFrame, percent: int, neighbours: bool) -> DataFrame:
-    """Links ``a``-``b`` that connect all similar sets of different clusters.
+def _meetings(dealt: DataFrame, percent: int) -> DataFrame:
+    """Which sets go to which pair of blocks: ``row``, its own ``block`` and ``cluster``, and the pair ``low``-``high``.
 
-    ``dealt`` has the ``row``, ``size``, ``routes``, ``cluster`` and ``block`` of each
-    set, ``sets`` what is compared.  With ``neighbours``, a set only meets those of its
-    own block and of the blocks before and after it on each of its routes.
+    ``dealt`` has the ``row``, ``size``, ``routes``, ``cluster`` and ``block`` of each set.  A
+    set goes where one of its routes leads to a set of fitting size in another cluster.
     """
     routes = dealt.select("row", "block", "size", "cluster", F.explode("routes").alias("token"))
     there = routes.groupBy("token", F.col("block").alias("other")).agg(
         F.min("size").alias("smallest"), F.max("size").alias("largest"),
         F.min("cluster").alias("lowest"), F.max("cluster").alias("highest"))
-    # One entry per block, not per set.
-    places = there.groupBy("token").agg(
-        F.array_sort(F.collect_list(F.struct("other", "smallest", "largest", "lowest", "highest"))).alias("places"))
+    # One entry per block, not per set, and only for shingles that connect several clusters.
+    places = (there.groupBy("token").agg(F.collect_list(F.struct(*[c for c in there.columns if c != "token"])).alias("places"),
+                                         F.min("lowest").alias("l"), F.max("highest").alias("h"))
+              .filter("l <> h").select("token", "places"))
 
     def fits(place: F.Column) -> F.Column:
         return ((place["largest"] * 100 >= F.col("size") * percent) & (F.col("size") * 100 >= place["smallest"] * percent)
                 & ((place["lowest"] != F.col("cluster")) | (place["highest"] != F.col("cluster"))))
 
-    near = F.col("places")
-    if neighbours:
-        own = F.array_position("places.other", F.col("block")).cast("int")
-        near = F.slice("places", F.greatest(own - 1, F.lit(1)), F.least(own + 1, F.lit(3)))
-    # A set goes to the tiles of the blocks where one of its routes leads to a set of fitting size.
-    blocks = F.transform(F.filter(near, fits), lambda place: place["other"]).alias("blocks")
-    meet = (routes.join(places, "token").select("row", "block", "cluster", blocks).filter(F.size("blocks") > 0)
+    blocks = F.transform(F.filter("places", fits), lambda place: place["other"]).alias("blocks")
+    return (routes.join(places, "token").select("row", "block", "cluster", blocks).filter(F.size("blocks") > 0)
             .groupBy("row", "block", "cluster").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
             .select("row", "block", "cluster", F.explode("blocks").alias("other"))
             .select("row", "block", "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
 
+
+def _sides(tile: pd.DataFrame, percent: int) -> tuple[list[pd.DataFrame], np.ndarray]:
+    """The sets of both blocks, and which pairs of them have enough prefix shingles in common."""
+    sides = [tile[tile["block"] == tile["low"]], tile[tile["block"] == tile["high"]]]
+    if not len(sides[0]) or not len(sides[1]):
+        return sides, np.zeros((len(sides[0]), len(sides[1])), bool)
+    (size, asked, own), (size_b, asked_b, own_b) = ([side[c].to_numpy() for c in ("size", "matches", "cluster")] for side in sides)
+    enough = overlaps(*[list(side["tokens"]) for side in sides]) >= np.minimum(asked[:, None], asked_b)
+    enough &= 100 * np.minimum(size[:, None], size_b) >= percent * np.maximum(size[:, None], size_b)
+    return sides, enough & (own[:, None] != own_b)
+
+
+def _links(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``-``b`` that connect all similar sets of different clusters; ``sets`` has what is compared."""
+    where = ["row", "block", "cluster", "low", "high"]
+
+    def candidates(tile: pd.DataFrame) -> pd.DataFrame:
+        sides, enough = _sides(tile, percent)
+        found = pd.concat([sides[0][enough.any(1)], sides[1][enough.any(0)]])
+        return found[where].drop_duplicates()
+
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        sides = [tile[tile["block"] == tile["low"]], tile[tile["block"] == tile["high"]]]
-        if not len(sides[0]) or not len(sides[1]):
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        (rows, size, asked, own), (rows_b, size_b, asked_b, own_b) = (
-            [side[c].to_numpy() for c in ("row", "size", "matches", "cluster")] for side in sides)
-        enough = overlaps(*[list(side["tokens"]) for side in sides]) >= np.minimum(asked[:, None], asked_b)
-        enough &= 100 * np.minimum(size[:, None], size_b) >= percent * np.maximum(size[:, None], size_b)
-        enough &= own[:, None] != own_b
-        left, right = np.flatnonzero(enough.any(1)), np.flatnonzero(enough.any(0))
-        if not len(left):
+        sides, enough = _sides(tile, percent)
+        if not enough.any():
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        members = [[np.frombuffer(m, np.int64) for m in side["members"].iloc[some]] for side, some in zip(sides, (left, right))]
-        shared = overlaps(*members).astype(np.int64)
-        i, j = np.nonzero((100 + percent) * shared >= percent * (size[left][:, None] + size_b[right]))
-        root = local_roots(len(rows) + len(rows_b), left[i], right[j] + len(rows))
-        ids = np.concatenate([rows, rows_b])
+        shared = overlaps(*[[np.frombuffer(m, np.int64) for m in side["members"]] for side in sides])
+        i, j = np.nonzero(_is_similar(shared, sides[0]["size"].to_numpy()[:, None], sides[1]["size"].to_numpy(), percent))
+        ids = np.concatenate([side["row"].to_numpy() for side in sides])
+        root = local_roots(len(ids), i, j + len(sides[0]))
         return pd.DataFrame({"a": ids, "b": ids[root]}).query("a != b")
 
     # At most two blocks of sets in a group.
-    return meet.join(sets, "row").groupBy("low", "high").applyInPandas(compare, "a long, b long")
+    prefixes = sets.select("row", "size", "matches", "tokens")
+    stay = (_meetings(dealt, percent).join(prefixes, "row").groupBy("low", "high")
+            .applyInPandas(candidates, "row long, block long, cluster long, low long, high long"))
+    return stay.join(sets, "row").groupBy("low", "high").applyInPandas(compare, "a long, b long")
 
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``row`` and ``cluster`` of all ``sets`` with a similar one.
-
-    A large group of near copies fills many blocks.  Comparing neighbouring blocks
-    already connects most of it, at a cost that grows with its size.  Afterwards the
-    sets are dealt anew by cluster, and only those of different clusters meet.
-    """
+    """``row`` and ``cluster`` of all ``sets`` with a similar one."""
+    near = components(_star_links(sets, percent), "shingle-groups").toDF("node", "near")
     routes = sets.select("row", "size", "routes")
-    compared = sets.drop("routes")
-    dealt = stored(_blocks(routes.withColumn("cluster", F.col("row"))), "shingle-blocks")
-    near = components(_links(dealt, compared, percent, neighbours=True), "shingle-groups").toDF("node", "near")
     joined = routes.join(near, routes["row"] == near["node"], "left").drop("node")
-    dealt = stored(_blocks(joined, F.col("near")).withColumn("cluster", F.coalesce("near", "row")), "shingle-blocks")
-    rest = _links(dealt, compared, percent, neighbours=False)
+    dealt = stored(_blocks(joined).withColumn("cluster", F.coalesce("near", "row")), "shingle-blocks")
+    rest = _links(dealt, sets.drop("routes"), percent)
     return components(near.toDF("a", "b").unionByName(rest), "shingle-groups").toDF("row", "cluster")
 
 
