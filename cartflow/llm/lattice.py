@@ -17,8 +17,8 @@ import numpy as np
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 LONGEST = 16
-#: Distinct words that a worker remembers; beyond that it starts afresh.
-REMEMBERED = 400_000
+#: Distinct words that a worker remembers, about 40 MB; beyond that it starts afresh.
+REMEMBERED = 150_000
 
 
 _L = r"[^\W\d_]"

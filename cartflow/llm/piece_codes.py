@@ -14,6 +14,7 @@ pieces cross each border, and every chunk is then traced back on its own.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pandas as pd
@@ -209,7 +210,10 @@ def chunk_codes(chunk: str, ahead: str, taken: int, over: int, coder: Coder) ->
     return np.concatenate([head, middle, tail])
 
 
-def _code_short(pieces: Pieces, key: str):
+def _code_short(pieces: Pieces, key: str, digest: bool):
+    """Codes of whole texts, and with ``digest`` also that of the text decoded from them, in the same worker."""
+    bytes_of = byte_texts(pieces) if digest else {}
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = Coder(pieces)
         for batch in batches:
@@ -221,24 +225,29 @@ def _code_short(pieces: Pieces, key: str):
                 ends = upto[np.concatenate([[0], np.cumsum([len(w) for w in words])]).astype(np.int64)]
                 none = pa.array([t is None for t in texts[group]])
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()), mask=none)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(key)[group.start:group.stop], pa.array(np.diff(ends), pa.int64()), lists],
-                    names=[key, "n_pieces", "pieces"])
+                columns = {key: batch.column(key)[group.start:group.stop], "n_pieces": pa.array(np.diff(ends), pa.int64()),
+                           "pieces": lists}
+                if digest:
+                    columns["decoded_sha256"] = pa.array(
+                        [None if t is None else sha256(b"".join(map(bytes_of.__getitem__, ids[a:b].tolist()))[1:]).hexdigest()
+                         for t, a, b in zip(texts[group], ends[:-1], ends[1:])], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     return code
 
 
-def encode(docs: DataFrame, pieces: Pieces | None = None, chunk: int = CHUNK) -> DataFrame:
+def encode(docs: DataFrame, pieces: Pieces | None = None, chunk: int = CHUNK, digest: bool = False) -> DataFrame:
     """Piece ids of each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_pieces`` and ``pieces``.
 
-    An empty text has no pieces; a null text has null ``pieces`` and counts 0.
+    With ``digest`` also ``decoded_sha256``, the digest of the text that the pieces decode
+    to.  An empty text has no pieces; a null text has null ``pieces`` and digest and counts 0.
     """
     pieces = pieces or load_pieces()
     docs = docs.select("doc_id", "text")
     ids = docs.schema["doc_id"].dataType.simpleString()
     is_long = F.coalesce(F.length("text") > chunk, F.lit(False))
-    result = f"doc_id {ids}, n_pieces long, pieces array<int>"
-    short = docs.filter(~is_long).mapInArrow(_code_short(pieces, "doc_id"), result)
+    result = f"doc_id {ids}, n_pieces long, pieces array<int>" + ", decoded_sha256 string" * digest
+    short = docs.filter(~is_long).mapInArrow(_code_short(pieces, "doc_id", digest), result)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -276,6 +285,8 @@ def encode(docs: DataFrame, pieces: Pieces | None = None, chunk: int = CHUNK) ->
     coded = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("n", "part"))), lambda x: x["part"]))
     long = (parts.groupBy("row", "doc_id").agg(coded.alias("pieces"))
             .select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces"))
+    if digest:
+        long = long.withColumn("decoded_sha256", F.sha2(decoded(F.col("pieces"), pieces), 256))
     return short.unionByName(long)
 
 
@@ -288,9 +299,3 @@ def decoded(column: F.Column, pieces: Pieces | None = None) -> F.Column:
         return ids.map(lambda x: None if x is None else decode(x, texts))
 
     return text(column)
-
-
-def encode_and_decode(docs: DataFrame, pieces: Pieces | None = None, chunk: int = CHUNK) -> DataFrame:
-    """``encode`` with ``decoded_sha256``: the digest of the text decoded from the pieces, null for a null text."""
-    pieces = pieces or load_pieces()
-    return encode(docs, pieces, chunk).withColumn("decoded_sha256", F.sha2(decoded(F.col("pieces"), pieces), 256))

@@ -50,7 +50,7 @@ def documents_source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def documents_pieces(spark: SparkSession, tables: str) -> DataFrame:
     """Vocabulary pieces of every document, and a digest of the text that they decode to."""
-    return piece_codes.encode_and_decode(table(spark, tables, "documents"))
+    return piece_codes.encode(table(spark, tables, "documents"), digest=True)
 
 
 def embeddings_near_copies(spark: SparkSession, tables: str) -> DataFrame:

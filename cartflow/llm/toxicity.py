@@ -99,17 +99,28 @@ def score(found: np.ndarray, model: Model) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(base + found @ np.array([total, density]), -30, 30)))
 
 
-def _entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents per entry and label in one partition; the empty entry counts the documents."""
+def _entries(batches: Iterator[pd.DataFrame], held: int = 200_000) -> Iterator[pd.DataFrame]:
+    """Documents per entry and label in parts of a partition; the empty entry counts the documents.
+
+    About ``held`` entries are counted in memory before they are handed on.
+    """
     toxic, clean = Counter(), Counter()
+
+    def counts() -> pd.DataFrame:
+        entries = list(toxic.keys() | clean.keys())
+        return pd.DataFrame({"entry": entries, "toxic": [toxic[e] for e in entries], "clean": [clean[e] for e in entries]})
+
     for batch in batches:
         for text, label in zip(batch["text"], batch["toxic"]):
             words = {w for w in fold(text).split() if len(w) < 40}
             stems = {w[:n] for w in words for n in STEMS if len(w) > n}
             (toxic if label else clean).update(["", *stems, *(f"{w} " for w in words)])
-    entries = list(toxic.keys() | clean.keys())
-    if entries:
-        yield pd.DataFrame({"entry": entries, "toxic": [toxic[e] for e in entries], "clean": [clean[e] for e in entries]})
+            if len(toxic) + len(clean) > held:
+                yield counts()
+                toxic.clear()
+                clean.clear()
+    if toxic or clean:
+        yield counts()
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> Model:
