@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Vocabulary pieces of each document, and a digest of the text that they decode to."""
-    return piece_codes.encode_and_decode(docs)
+    return piece_codes.encode(docs, digest=True)
 
 
 STAGES = [
