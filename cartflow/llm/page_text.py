@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cartflow.llm.store import stored
 
-# Elements that never hold article text, and class or id words that mark such elements.
+# Elements that hold no article text, and words that mark such elements as their class, id or role.
 LEFT_OUT = {"nav", "header", "footer", "aside", "form", "button", "select", "iframe", "object", "svg", "template",
             "noscript", "head", "dialog", "menu"}
 LEFT_OUT_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "banner", "cookie",
@@ -28,6 +28,13 @@ LEFT_OUT_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor",
                   "navigation", "menu", "breadcrumb", "breadcrumbs", "footer", "header", "masthead", "share", "sharing",
                   "social", "related", "recommended", "newsletter", "subscribe", "comment", "comments", "replies",
                   "disqus", "pagination", "toolbar", "copyright"}
+# Words that may stand beside those without changing what is marked; others do ("no-sidebar", "comments-open").
+BESIDE = {"site", "page", "global", "main", "primary", "secondary", "top", "bottom", "left", "right", "inner", "outer", "box",
+          "list", "container", "wrapper", "wrap", "area", "section", "block", "bar", "buttons", "button", "links", "link", "posts",
+          "articles", "items", "item", "form", "signup", "panel", "widget", "unit", "slot", "text", "post", "entry", "article",
+          "story", "user", "reader", "mobile", "desktop", ""}
+# Elements that hold the article, whatever their classes say of the rest of the page.
+NEVER_MARKED = {"html", "body", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td", "center", "blockquote", "details"}
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "figcaption", "caption", "summary",
@@ -35,10 +42,13 @@ TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre",
 BLOCKS = CONTAINERS | TEXT_BLOCKS | LEFT_OUT | {"ul", "ol", "dl", "table", "thead", "tbody", "tfoot", "tr", "th", "hr",
                                                  "figure", "fieldset"}
 
+TEXT, MARKED, NO_TEXT = range(3)  # what the text of an element is: the article's, a marked inline part, nothing to keep
+
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|</?[a-z!?][^>]*+(?:>|\Z)", re.S | re.I)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_QUOTED = re.compile(r"\"[^\"]*\"|'[^']*'")
 _CLASS = re.compile(r"\bclass\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -46,42 +56,63 @@ def _values(pattern: re.Pattern, attributes: str) -> str:
     return " ".join("".join(m) for m in pattern.findall(attributes)).lower()
 
 
-def _is_marked(attributes: str) -> bool:
-    """Whether an element's class, id or role marks it as no part of an article, or it is hidden."""
-    return bool(attributes) and (not LEFT_OUT_WORDS.isdisjoint(re.split(r"[^a-z]+", _values(_MARKS, attributes)))
-                                 or bool(re.search(r"\shidden\b|display:\s*none", attributes, re.I)))
+def _is_marked(attributes: str, in_article: bool = False) -> bool:
+    """Whether an element's class, id or role names something that is no part of an article.
+
+    A name counts as a whole: "cookie-notice" does, "no-sidebar" does not.  Headers of
+    an article are a part of it.
+    """
+    for name in _values(_MARKS, attributes).split() if attributes else ():
+        words = set(re.split(r"[^a-z]+", name))
+        marks = words & LEFT_OUT_WORDS
+        if marks and words <= LEFT_OUT_WORDS | BESIDE:
+            if marks != {"header"} or not (in_article or words & {"post", "entry", "article", "story"}):
+                return True
+    return False
+
+
+def _is_hidden(attributes: str) -> bool:
+    return bool(attributes) and bool(re.search(r"display:\s*none", attributes, re.I)
+                                     or re.search(r"\shidden(?![\w-])", _QUOTED.sub('""', attributes), re.I))
 
 
 def blocks(html: str) -> list[tuple[str, str, int]]:
     """Text blocks in page order: path of the container, text, and how many characters are link text.
 
     Paths are general: classes without digits, no positions.  Blocks in elements
-    that never hold article text are left out.
+    that hold no article text are left out, and so are blocks whose whole text stands in
+    marked inline elements; inside a sentence such elements are words like others.
     """
     out: list[tuple[str, str, int]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]  # tag, path, left out
+    stack: list[tuple[str, str, int]] = [("", "", TEXT)]  # tag, path, what its text is
     parts: list[str] = []
     linked = in_link = at = 0
+    plain = False
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, plain
         if parts:
             text = " ".join(unescape("".join(parts)).split())
-            if text:
+            if text and plain:
                 out.append((stack[-1][1], text, linked))
             parts.clear()
-        linked = 0
+        linked, plain = 0, False
 
-    for m in _TAG.finditer(html):
-        if m.start() > at and not stack[-1][2]:
-            text = html[at:m.start()]
+    def add(text: str) -> None:
+        nonlocal linked, plain
+        if stack[-1][2] != NO_TEXT:
             parts.append(text)
             linked += len(text) if in_link else 0
+            plain = plain or stack[-1][2] == TEXT and not text.isspace()
+
+    for m in _TAG.finditer(html):
+        if m.start() > at:
+            add(html[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
-        if tag not in BLOCKS:  # inline: the block goes on, without the text of elements that are left out
+        if tag not in BLOCKS:  # inline: the block goes on
             if tag == "a":
                 in_link = not m[2]
             elif tag == "br":
@@ -89,8 +120,10 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
             if m[2]:
                 if stack[-1][0] == tag:
                     stack.pop()
-            elif tag not in VOID and (stack[-1][0] == tag or _is_marked(m[4])):
-                stack.append((tag, stack[-1][1], True))
+            elif tag not in VOID:
+                own = NO_TEXT if _is_hidden(m[4]) else MARKED if _is_marked(m[4]) else TEXT
+                if own or stack[-1][0] == tag:
+                    stack.append((tag, stack[-1][1], max(own, stack[-1][2])))
             continue
         close()
         if m[2]:
@@ -103,14 +136,18 @@ def blocks(html: str) -> list[tuple[str, str, int]]:
             continue
         if tag in BLOCKS and len(stack) > 1 and stack[-1][0] in TEXT_BLOCKS and (tag in TEXT_BLOCKS or stack[-1][0] == "p"):
             stack.pop()
-        _, path, hidden = stack[-1]
-        hidden = hidden or _is_marked(m[4])
+        _, path, own = stack[-1]
+        in_article = "/article" in path or "/main" in path
+        if tag in LEFT_OUT and not (tag == "header" and in_article):
+            own = NO_TEXT
+        elif tag not in NEVER_MARKED and not (tag == "article" and "/article" not in path):
+            own = NO_TEXT if _is_hidden(m[4]) or _is_marked(m[4], in_article) else own
         if tag in CONTAINERS:
             names = sorted({re.sub(r"[0-9]+", "", c) for c in _values(_CLASS, m[4]).split()} - {""}) if m[4] else []
             path = f"{path}/{'.'.join([tag, *names])}"
-        stack.append((tag, path, hidden or tag in LEFT_OUT))
-    if at < len(html) and not stack[-1][2]:
-        parts.append(html[at:])
+        stack.append((tag, path, own))
+    if at < len(html):
+        add(html[at:])
     close()
     return out
 

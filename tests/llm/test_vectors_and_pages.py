@@ -1,6 +1,7 @@
 """Embedding links against all pairs in double precision, and main text of small made-up pages."""
 
 import numpy as np
+import pytest
 from cartflow.llm.components import local_roots
 from cartflow.llm.page_text import blocks, main_text
 from cartflow.llm.vector_links import linked_vectors, quantise, tile_links
@@ -43,6 +44,28 @@ def test_blocks_leave_out_what_is_no_article():
     assert [t for _, t, _ in blocks(html)] == ["A & B", "First long paragraph of the text, with more.", "Second one, also long enough."]
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='single no-sidebar'>{}</body>", "<body class=has-fixed-header>{}</body>", "<body><div class='row with-sidebar'>{}</div></body>",
+    "<html class=cookie-banner><body id=top-menu><main class=header>{}</main></body></html>", "<body style='overflow: hidden'>{}</body>",
+    "<body><div style='overflow: hidden' class=content-sidebar-wrap>{}</div></body>"])
+def test_names_that_only_mention_a_part_leave_the_article(spark, page):
+    article = "<article class='post comments-open'><header><h1>A headline</h1></header><p>The <span class=share>market</span> fell, and fell again.</p>{}</article>"
+    rest = ("<nav class=main-nav>Menu</nav><div class='cookie-notice'>We use cookies, as everybody does.</div><ul class=comment-list><li>Reader: I "
+            "do not agree with this at all.</ul><div class=ad-box><p>Buy this wonderful thing today!</div><p hidden>Not shown to anybody.")
+    inside = "<p><a class=share-button href=x>Share this</a> <span class=social>or that</span></p><section id=comments>Nice text, really nice!</section>"
+    html = page.format(article.format(inside) + rest)
+    found = main_text(spark.createDataFrame([(1, "https://h.example/1", html)], "page_id long, url string, html string")).first()
+    assert found["text"] == "A headline\nThe market fell, and fell again."
+
+
+def test_odd_tables_of_pages(spark):
+    schema = "page_id long, url string, html string, Text string, host long"
+    assert main_text(spark.createDataFrame([], schema)).count() == 0
+    long = "<article>" + "<p>A paragraph that is long enough &amp; plain.</p>" * 30_000 + "</article>"
+    found = main_text(spark.createDataFrame([(1, None, long, "x", 1)] * 2, schema)).collect()
+    assert [r["text"].count("enough & plain.") for r in found] == [30_000] * 2
+
+
 def test_pages_follow_the_paths_of_their_host(spark):
     usual = f"<body>{ARTICLE}<section>Short note</section></body>"
     # Boilerplate is longer than the article on this page only.
