@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartflow.operators import metrics, rankings
+
 AMOUNT = T.DecimalType(28, 2)
 KPI_ORDER = (
     "total_sales",
@@ -103,6 +105,28 @@ def kpi_summary(lines: DataFrame, events: DataFrame) -> DataFrame:
     return transaction_kpis(lines).unionByName(engagement_kpis(events))
 
 
+def ranking(chart: str, ranked: DataFrame, measure: str) -> DataFrame:
+    """A ranking (``rank``, subject, measure) as ``panel, rank, subject, amount, count`` rows."""
+    subject = next(c for c in ranked.columns if c not in ("rank", measure))
+    amount, count = (F.col(measure) if wanted else F.lit(None) for wanted in (measure == "revenue", measure != "revenue"))
+    return ranked.select(F.lit(chart).alias("panel"), "rank", F.col(subject).alias("subject"),
+                         amount.cast("decimal(38,2)").alias("amount"), count.cast("bigint").alias("count"))
+
+
+def charts(revenue: DataFrame, event_counts: DataFrame, n: int = 10) -> DataFrame:
+    """The dashboard's three ranking charts from ``product_name, revenue`` and ``event_type, count``."""
+    return (ranking("top_products", rankings.ranked(revenue, "revenue", "product_name", n), "revenue")
+            .unionByName(ranking("bottom_products", rankings.ranked(revenue, "revenue", "product_name", n, descending=False), "revenue"))
+            .unionByName(ranking("top_event_types", rankings.ranked(event_counts, "count", "event_type", n), "count")))
+
+
+def panels(lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Everything the dashboard shows: the seven KPIs, each with rank 1, and the three charts."""
+    heads = kpi_summary(lines, events).select(
+        F.col("kpi").alias("panel"), F.lit(1).alias("rank"), "subject", F.col("amount").cast("decimal(38,2)").alias("amount"), "count")
+    return heads.unionByName(charts(metrics.revenue_by_product(lines), metrics.count_by(events, "event_type", "count")))
+
+
 # The dashboard's card titles and captions, by KPI.
 CARD_TITLES = {
     "total_sales": "Total Sales",

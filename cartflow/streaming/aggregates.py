@@ -94,6 +94,25 @@ def kpi_totals(lines: DataFrame, events: DataFrame) -> DataFrame:
     return facets.groupBy("kind", "key").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"))
 
 
+def chart_totals(lines: DataFrame, events: DataFrame) -> DataFrame:
+    """Running totals behind the three ranking charts, as ``kind, key, revenue, n`` rows."""
+    revenue = metrics.with_signed_revenue(lines, DASHBOARD_NEGATED).select(
+        F.lit("product").alias("kind"), F.col("product_name").alias("key"), F.col("revenue").cast("decimal(28,2)").alias("revenue"))
+    types = events.select(F.lit("event_type").alias("kind"), F.col("event_type").alias("key"), F.lit(None).cast("decimal(28,2)").alias("revenue"))
+    return revenue.unionByName(types).groupBy("kind", "key").agg(F.sum("revenue").alias("revenue"), F.count("*").alias("n"))
+
+
+CHART_TOTALS = T.StructType([T.StructField("kind", T.StringType()), T.StructField("key", T.StringType()),
+                             T.StructField("revenue", T.DecimalType(38, 2)), T.StructField("n", T.LongType())])
+
+
+def charts_from_totals(totals: DataFrame) -> DataFrame:
+    """The three charts, ``chart, rank, subject, revenue, count``, from ``chart_totals``."""
+    revenue = totals.filter("kind = 'product'").select(F.col("key").alias("product_name"), "revenue")
+    types = totals.filter("kind = 'event_type'").select(F.col("key").alias("event_type"), F.col("n").alias("count"))
+    return kpis.charts(revenue, types).toDF("chart", "rank", "subject", "revenue", "count")
+
+
 # Schema of the running totals kept by :func:`kpi_totals`.
 KPI_TOTALS = T.StructType(
     [
