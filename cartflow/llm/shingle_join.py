@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartflow.llm.components import components, local_roots
@@ -32,6 +32,8 @@ from cartflow.llm.word_windows import mix, words_of
 
 #: Longest prefix extension, and with it the most shared shingles that are asked for; of small sets fewer.
 MATCHES = 16
+#: Shingles asked for in the second look at a candidate; most sets are then compared as a whole.
+WHOLE = 256
 BLOCK = 256
 
 
@@ -77,17 +79,17 @@ def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
             .withColumn("row", F.monotonically_increasing_id()))
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
+def _candidates(sets: DataFrame, percent: int, longer: bool = False) -> DataFrame:
     """Rows of ``sets`` that may have a similar one: ``row``, ``matches`` (asked for), shared ``tokens`` and ``routes``.
 
     A set shares at least ``most`` shingles of the longest prefixes with any similar
-    one: ``MATCHES``, or all that a small set must share.  Two similar sets therefore
-    still share one when each leaves out its ``most - 1`` most frequent ones: the
-    ``routes`` by which sets meet.
+    one: ``MATCHES`` (if ``longer``, at least ``WHOLE``), or all that a small set must
+    share.  Two similar sets therefore still share one when each leaves out its
+    ``most - 1`` most frequent ones: the ``routes`` by which sets meet.
     """
     needed = F.ceil(F.col("n_shingles") * percent / 100)
     misses = F.col("n_shingles") - needed
-    most = F.least(F.lit(MATCHES), needed).cast("int")
+    most = F.least(F.greatest(misses + MATCHES, F.lit(WHOLE)) if longer else F.lit(MATCHES), needed).cast("int")
     # From this l on, a shingle belongs to the prefix.
     level = F.greatest(F.lit(1), F.col("place") + 1 - misses).cast("int")
     tokens = (sets.select("row", "n_shingles", F.posexplode("prefix").alias("place", "token"))
@@ -101,7 +103,10 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
         expected = F.aggregate(near, F.lit(0).cast("long"), lambda s, t: s + t["docs"] - 1) / matches
         return F.struct(F.when(F.size(near) < matches, -1.0).otherwise(expected).alias("cost"), matches.alias("matches"))
 
-    best = found.withColumn("best", F.array_min(F.transform(F.sequence(F.lit(1), F.col("most")), cost)))
+    tried = F.sequence(F.lit(1), F.col("most"))
+    if longer:  # the short prefixes have been tried
+        tried = F.array(*[F.ceil(F.col("most") * k / 4).cast("int") for k in range(1, 5)])
+    best = found.withColumn("best", F.array_min(F.transform(tried, cost)))
     near = F.filter("found", lambda t: t["level"] <= F.col("best.matches"))
     by_docs = F.array_sort(F.transform("found", lambda t: F.struct(t["docs"], t["token"])))
     routes = F.slice(by_docs, F.lit(1), F.size("found") - F.col("most") + 1)
@@ -155,8 +160,13 @@ def _star_links(sets: DataFrame, percent: int) -> DataFrame:
     grouped = sets.select("row", "size", F.explode(keys).alias("key"))
     # The largest set has most in common with copies that lack a part.
     first = grouped.groupBy("key").agg(F.max(F.struct("size", "row")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    first = first.select("key", F.col("first.row").alias("first"))
-    asks = (grouped.join(first, "key").filter((F.col("row") != F.col("first"))).select("row", "first").distinct())
+    asks = (grouped.join(first, "key").filter((F.col("row") != F.col("first.row")) & (F.col("size") * 100 >= F.col("first.size") * percent))
+            .select("row", F.col("first.row").alias("first")).distinct())
+    # Whole sets are only fetched for those whose prefixes agree.
+    prefix = sets.select("row", "tokens", "matches")
+    shared = F.size(F.array_intersect("tokens", "first_tokens"))
+    asks = (asks.join(prefix, "row").join(prefix.toDF("first", "first_tokens", "first_matches"), "first")
+            .filter(shared >= F.least("matches", "first_matches")).select("row", "first"))
     whole = sets.select(F.col("row").alias("first"), F.col("size").alias("first_size"), F.col("members").alias("first_members"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -166,8 +176,7 @@ def _star_links(sets: DataFrame, percent: int) -> DataFrame:
             near = _is_similar(shared, batch["size"].to_numpy(), batch["first_size"].to_numpy(), percent)
             yield pd.DataFrame({"a": batch["row"][near], "b": batch["first"][near]})
 
-    fits = "size * 100 >= first_size * {0} and first_size * 100 >= size * {0}".format(percent)
-    return (asks.join(sets.select("row", "size", "members"), "row").join(whole, "first").filter(fits)
+    return (asks.join(sets.select("row", "size", "members"), "row").join(whole, "first")
             .mapInPandas(compare, "a long, b long"))
 
 
@@ -176,8 +185,15 @@ def _blocks(sets: DataFrame) -> DataFrame:
     count = max(1, -(-sets.count() // (4 * BLOCK)))
     # Similar sets are of similar size, and mostly share the first of their routes.
     order = [F.col("near"), F.floor(F.log("size") * 5), F.array_min("routes"), F.col("row")]
-    dealt = sets.repartitionByRange(count, *order).sortWithinPartitions(*order)
-    return dealt.withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK))
+    place = F.monotonically_increasing_id()
+    dealt = stored(sets.repartitionByRange(count, *order).sortWithinPartitions(*order).withColumn("place", place), "shingle-blocks")
+    # Blocks are cut from all rows in order, however many partitions hold them.
+    part = F.shiftright("place", 33)
+    before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = dealt.groupBy(part.alias("part")).agg(F.count("*").alias("n")).select("part", F.coalesce(before, F.lit(0)).alias("before"))
+    at = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (dealt.withColumn("part", part).join(offsets, "part").withColumn("block", F.floor(at / BLOCK))
+            .drop("part", "place", "before"))
 
 
 def _meetings(dealt: DataFrame, percent: int) -> DataFrame:
@@ -270,22 +286,26 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     classes = rows.filter("n_shingles > 0").groupBy(*digest).agg(
         F.min(F.struct("row", "doc_id", "text_key")).alias("own"), F.first("prefix").alias("prefix"))
     classes = stored(classes.select(*digest, "own.*", "prefix"), "shingle-classes")
-    candidates = stored(_candidates(classes, percent), "shingle-candidates")
-    wanted = classes.join(candidates, "row").select("row", "matches", "tokens", "routes", F.col("doc_id").alias("own_id"),
-                                                    F.col("text_key").alias("own_key"))
+    candidates = stored(_candidates(classes, percent).select("row"), "shingle-candidates")
+    # Ids alone find the texts, so that few candidates can be sent to the texts and not the other way round.
+    wanted = classes.select("row", F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).join(candidates, "row")
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             members = list(shingle_sets(batch["text"], width))
-            yield batch[["row", "matches", "tokens", "routes"]].assign(
-                size=[len(s) for s in members], members=[s.tobytes() for s in members])
+            size = [len(s) for s in members]
+            misses = [n - _needed(n, percent) for n in size]
+            longer = [s[:m + max(m + MATCHES, WHOLE)].view(np.int64) for s, m in zip(members, misses)]
+            yield pd.DataFrame({"row": batch["row"], "size": size, "members": [s.tobytes() for s in members], "prefix": longer})
 
     texts = docs.select("doc_id", "text")
     sets = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64("text") == wanted["own_key"]))
-            .select("row", "matches", "tokens", "routes", "text")
-            .mapInPandas(members, "row long, matches int, tokens array<long>, routes array<long>, size long, members binary"))
+            .select("row", "text").mapInPandas(members, "row long, size long, members binary, prefix array<long>"))
     # Rows that repeat both id and text would bring a set twice.
     sets = stored(sets.dropDuplicates(["row"]), "shingle-sets")
+    # Texts that only have a common passage agree in many shingles; a longer prefix tells them apart.
+    closer = stored(_candidates(sets.select("row", F.col("size").alias("n_shingles"), "prefix"), percent, longer=True), "shingle-candidates")
+    sets = closer.join(sets.drop("prefix"), "row")
     cluster = (classes.select(*digest, "row").join(_clusters(sets, percent), "row", "left")
                .select(*digest, F.coalesce("cluster", "row").alias("cluster")))
     marked = (rows.select("doc_id", "text_key", "row", *digest).join(cluster, digest, "left")
