@@ -167,6 +167,7 @@ def _star_links(sets: DataFrame, percent: int) -> DataFrame:
     shared = F.size(F.array_intersect("tokens", "first_tokens"))
     asks = (asks.join(prefix, "row").join(prefix.toDF("first", "first_tokens", "first_matches"), "first")
             .filter(shared >= F.least("matches", "first_matches")).select("row", "first"))
+    asks = stored(asks, "shingle-asks")  # ids alone: few of them are sent to the sets, not the other way round
     whole = sets.select(F.col("row").alias("first"), F.col("size").alias("first_size"), F.col("members").alias("first_members"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -256,7 +257,7 @@ def _links(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     prefixes = sets.select("row", "size", "matches", "tokens")
     stay = (_meetings(dealt, percent).join(prefixes, "row").groupBy("low", "high")
             .applyInPandas(candidates, "row long, block long, cluster long, low long, high long"))
-    return stay.join(sets, "row").groupBy("low", "high").applyInPandas(compare, "a long, b long")
+    return stored(stay, "shingle-meetings").join(sets, "row").groupBy("low", "high").applyInPandas(compare, "a long, b long")
 
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
@@ -286,26 +287,35 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     classes = rows.filter("n_shingles > 0").groupBy(*digest).agg(
         F.min(F.struct("row", "doc_id", "text_key")).alias("own"), F.first("prefix").alias("prefix"))
     classes = stored(classes.select(*digest, "own.*", "prefix"), "shingle-classes")
-    candidates = stored(_candidates(classes, percent).select("row"), "shingle-candidates")
-    # Ids alone find the texts, so that few candidates can be sent to the texts and not the other way round.
-    wanted = classes.select("row", F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).join(candidates, "row")
+    candidates = _candidates(classes, percent).select("row")
+    # Ids alone find the texts.  Their table's size is known, so few candidates are sent to the texts and not the other way round.
+    wanted = stored(classes.select("row", F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).join(candidates, "row"),
+                    "shingle-candidates")
+
+    def longer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for s in shingle_sets(batch["text"], width):
+                misses = len(s) - _needed(len(s), percent)
+                out.append((len(s), s[:misses + max(misses + MATCHES, WHOLE)].view(np.int64)))
+            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(out, columns=["n_shingles", "prefix"])], axis=1)
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            members = list(shingle_sets(batch["text"], width))
-            size = [len(s) for s in members]
-            misses = [n - _needed(n, percent) for n in size]
-            longer = [s[:m + max(m + MATCHES, WHOLE)].view(np.int64) for s, m in zip(members, misses)]
-            yield pd.DataFrame({"row": batch["row"], "size": size, "members": [s.tobytes() for s in members], "prefix": longer})
+            found = list(shingle_sets(batch["text"], width))
+            yield pd.DataFrame({"row": batch["row"], "size": [len(s) for s in found], "members": [s.tobytes() for s in found]})
 
     texts = docs.select("doc_id", "text")
-    sets = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64("text") == wanted["own_key"]))
-            .select("row", "text").mapInPandas(members, "row long, size long, members binary, prefix array<long>"))
     # Rows that repeat both id and text would bring a set twice.
-    sets = stored(sets.dropDuplicates(["row"]), "shingle-sets")
+    texts = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64("text") == wanted["own_key"]))
+             .select("row", "text").dropDuplicates(["row"]))
+    texts = stored(texts.mapInPandas(longer, "row long, text string, n_shingles long, prefix array<long>"), "shingle-texts")
     # Texts that only have a common passage agree in many shingles; a longer prefix tells them apart.
-    closer = stored(_candidates(sets.select("row", F.col("size").alias("n_shingles"), "prefix"), percent, longer=True), "shingle-candidates")
-    sets = closer.join(sets.drop("prefix"), "row")
+    closer = stored(_candidates(texts, percent, longer=True), "shingle-candidates")
+    # Whole sets take more room than their texts, so only those still wanted are written.
+    ids = stored(closer.select("row"), "shingle-ids")
+    sets = texts.select("row", "text").join(ids, "row").mapInPandas(members, "row long, size long, members binary")
+    sets = closer.join(stored(sets, "shingle-sets"), "row")
     cluster = (classes.select(*digest, "row").join(_clusters(sets, percent), "row", "left")
                .select(*digest, F.coalesce("cluster", "row").alias("cluster")))
     marked = (rows.select("doc_id", "text_key", "row", *digest).join(cluster, digest, "left")
