@@ -8,12 +8,12 @@ texts by expectation maximisation, whose expected counts Spark sums.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,14 +22,15 @@ from cartflow.llm.store import stored
 
 UNKNOWN = "und"
 # Runs beyond 80 letters are scored in parts, so that products stay within a double.
-_LETTERS = re.compile(r"[^\W\d_]{1,80}")
+# Marks such as vowel signs belong to the letter before them.
+_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]{0,79}")
 #: Keeps products near 1; it cancels out between languages.
 _PER_LETTER = 20.0
 _RARE = 1e-7
 
 
 def words_of(text: str) -> list[str]:
-    """Runs of letters in lower case."""
+    """Runs of letters with their marks, in lower case."""
     return _LETTERS.findall(text.lower())
 
 

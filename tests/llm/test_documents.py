@@ -217,6 +217,11 @@ def test_language_of_held_out_texts(spark):
     assert language.languages(odd, language.fit(docs.limit(0))).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_words_of_a_language_are_letters_with_their_marks():
+    assert language.words_of("½ ² ① 12 _ देवनागरी Don't x1") == ["देवनागरी", "don", "t", "x"]
+    assert "".join(language.words_of("é" * 200)) == "é" * 200
+
+
 def test_toxicity_of_held_out_and_disguised_texts(spark):
     rng = random.Random(3)
     rows = [(i, " ".join(rng.choice(WORDS) for _ in range(30)) + (" you grumblefoot" if i % 4 == 0 else ""), int(i % 4 == 0))
