@@ -32,8 +32,8 @@ from cartflow.llm.word_windows import mix, words_of
 
 #: Longest prefix extension, and with it the most shared shingles that are asked for; of small sets fewer.
 MATCHES = 16
-#: Shingles asked for in the second look at a candidate; most sets are then compared as a whole.
-WHOLE = 256
+#: Shingles asked for at least in the second look at a candidate.  Texts of which up to two thirds are a common passage leave there.
+WHOLE = 96
 BLOCK = 256
 
 
@@ -60,23 +60,22 @@ def _needed(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
-def _prefixes(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Per row: size and digest of its set, and its longest prefix."""
+def _digests(docs: DataFrame, width: int, percent: int, prefixes: bool) -> DataFrame:
+    """Per row: size and digest of its set, and if asked for its longest prefix."""
 
-    def prefix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for s in shingle_sets(batch["text"], width):
-                first = s[:len(s) - _needed(len(s), percent) + MATCHES]
-                digest = (int(mix(s).sum()), int(np.bitwise_xor.reduce(s * np.uint64(3), initial=0)))
-                out.append((len(s), *np.array(digest, np.uint64).view(np.int64), first.view(np.int64)))
-            found = pd.DataFrame(out, columns=["n_shingles", "sum", "xor", "prefix"])
+                sums = np.array((int(mix(s).sum()), int(np.bitwise_xor.reduce(s * np.uint64(3), initial=0))), np.uint64)
+                first = [s[:len(s) - _needed(len(s), percent) + MATCHES].view(np.int64)] if prefixes else []
+                out.append((len(s), *sums.view(np.int64), *first))
+            found = pd.DataFrame(out, columns=["n_shingles", "sum", "xor", *["prefix"] * prefixes])
             yield pd.concat([batch[["doc_id", "text_key"]].reset_index(drop=True), found], axis=1)
 
     ids = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-            .mapInPandas(prefix, f"doc_id {ids}, text_key long, n_shingles long, sum long, xor long, prefix array<long>")
-            .withColumn("row", F.monotonically_increasing_id()))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").mapInPandas(
+        digest, f"doc_id {ids}, text_key long, n_shingles long, sum long, xor long" + ", prefix array<long>" * prefixes)
 
 
 def _candidates(sets: DataFrame, percent: int, longer: bool = False) -> DataFrame:
@@ -168,11 +167,11 @@ def _star_links(sets: DataFrame, percent: int) -> DataFrame:
     asks = (asks.join(prefix, "row").join(prefix.toDF("first", "first_tokens", "first_matches"), "first")
             .filter(shared >= F.least("matches", "first_matches")).select("row", "first"))
     asks = stored(asks, "shingle-asks")  # ids alone: few of them are sent to the sets, not the other way round
-    whole = sets.select(F.col("row").alias("first"), F.col("size").alias("first_size"), F.col("members").alias("first_members"))
+    whole = sets.select("row", "size", "members").toDF("first", "first_size", "first_members")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shared = np.fromiter((len(np.intersect1d(np.frombuffer(a, np.int64), np.frombuffer(b, np.int64), assume_unique=True))
+            shared = np.fromiter((len(np.intersect1d(a, b, assume_unique=True))
                                   for a, b in zip(batch["members"], batch["first_members"])), np.int64, len(batch))
             near = _is_similar(shared, batch["size"].to_numpy(), batch["first_size"].to_numpy(), percent)
             yield pd.DataFrame({"a": batch["row"][near], "b": batch["first"][near]})
@@ -247,7 +246,7 @@ def _links(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         sides, enough = _sides(tile, percent)
         if not enough.any():
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        shared = overlaps(*[[np.frombuffer(m, np.int64) for m in side["members"]] for side in sides])
+        shared = overlaps(*[list(side["members"]) for side in sides])
         i, j = np.nonzero(_is_similar(shared, sides[0]["size"].to_numpy()[:, None], sides[1]["size"].to_numpy(), percent))
         ids = np.concatenate([side["row"].to_numpy() for side in sides])
         root = local_roots(len(ids), i, j + len(sides[0]))
@@ -270,6 +269,15 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
     return components(near.toDF("a", "b").unionByName(rest), "shingle-groups").toDF("row", "cluster")
 
 
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``row`` and ``text`` of the ``wanted`` documents, each once."""
+    texts = docs.select("doc_id", "text")
+    found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64("text") == wanted["own_key"]))
+    # Only rows that repeat both id and text would bring a set twice; no other text is shuffled.
+    return (found.filter("not repeated").select("row", "text")
+            .unionByName(found.filter("repeated").select("row", "text").dropDuplicates(["row"])))
+
+
 def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
     """Groups of ``docs`` (``doc_id``, ``text``) linked by a Jaccard similarity of at least ``percent`` / 100.
 
@@ -281,15 +289,19 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
     reachable by links), ``kept`` (true for one row of each group, with that id) and
     ``text_key``.
     """
-    rows = stored(_prefixes(docs, width, percent), "shingle-prefixes")
     digest = ["n_shingles", "sum", "xor"]
+    # Prefixes are only written once per class; making the sets again takes less than keeping a prefix for every row.
+    rows = stored(_digests(docs, width, percent, False).withColumn("row", F.monotonically_increasing_id()), "shingle-digests")
     # Equal sets act as one from here on.
-    classes = rows.filter("n_shingles > 0").groupBy(*digest).agg(
-        F.min(F.struct("row", "doc_id", "text_key")).alias("own"), F.first("prefix").alias("prefix"))
-    classes = stored(classes.select(*digest, "own.*", "prefix"), "shingle-classes")
+    classes = _digests(docs, width, percent, True).filter("n_shingles > 0").groupBy(*digest).agg(
+        F.min(F.struct("doc_id", "text_key")).alias("own"), F.first("prefix").alias("prefix"))
+    classes = stored(classes.select(*digest, "own.*", "prefix", F.monotonically_increasing_id().alias("row")), "shingle-classes")
     candidates = _candidates(classes, percent).select("row")
     # Ids alone find the texts.  Their table's size is known, so few candidates are sent to the texts and not the other way round.
-    wanted = stored(classes.select("row", F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key")).join(candidates, "row"),
+    times = rows.groupBy("doc_id", "text_key").agg(F.count("*").alias("times")).filter("times > 1").toDF("id", "key", "times")
+    own = classes.select("row", "doc_id", "text_key").join(candidates, "row")
+    wanted = stored(own.join(times, own["doc_id"].eqNullSafe(times["id"]) & (own["text_key"] == times["key"]), "left")
+                    .select("row", F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), F.col("times").isNotNull().alias("repeated")),
                     "shingle-candidates")
 
     def longer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -298,28 +310,23 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
             for s in shingle_sets(batch["text"], width):
                 misses = len(s) - _needed(len(s), percent)
                 out.append((len(s), s[:misses + max(misses + MATCHES, WHOLE)].view(np.int64)))
-            yield pd.concat([batch.reset_index(drop=True), pd.DataFrame(out, columns=["n_shingles", "prefix"])], axis=1)
+            yield pd.concat([batch[["row"]].reset_index(drop=True), pd.DataFrame(out, columns=["n_shingles", "prefix"])], axis=1)
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = list(shingle_sets(batch["text"], width))
-            yield pd.DataFrame({"row": batch["row"], "size": [len(s) for s in found], "members": [s.tobytes() for s in found]})
+            found = [s.view(np.int64) for s in shingle_sets(batch["text"], width)]
+            yield pd.DataFrame({"row": batch["row"], "size": [len(s) for s in found], "members": found})
 
-    texts = docs.select("doc_id", "text")
-    # Rows that repeat both id and text would bring a set twice.
-    texts = (texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64("text") == wanted["own_key"]))
-             .select("row", "text").dropDuplicates(["row"]))
-    texts = stored(texts.mapInPandas(longer, "row long, text string, n_shingles long, prefix array<long>"), "shingle-texts")
     # Texts that only have a common passage agree in many shingles; a longer prefix tells them apart.
-    closer = stored(_candidates(texts, percent, longer=True), "shingle-candidates")
-    # Whole sets take more room than their texts, so only those still wanted are written.
-    ids = stored(closer.select("row"), "shingle-ids")
-    sets = texts.select("row", "text").join(ids, "row").mapInPandas(members, "row long, size long, members binary")
-    sets = closer.join(stored(sets, "shingle-sets"), "row")
-    cluster = (classes.select(*digest, "row").join(_clusters(sets, percent), "row", "left")
+    again = stored(_texts(docs, wanted).mapInPandas(longer, "row long, n_shingles long, prefix array<long>"), "shingle-prefixes")
+    closer = stored(_candidates(again, percent, longer=True), "shingle-candidates")
+    # Whole sets take more room than their texts, so only those still wanted are made.
+    wanted = stored(wanted.join(closer.select("row"), "row"), "shingle-ids")
+    sets = stored(_texts(docs, wanted).mapInPandas(members, "row long, size long, members array<long>"), "shingle-sets")
+    cluster = (classes.select(*digest, "row").join(_clusters(closer.join(sets, "row"), percent), "row", "left")
                .select(*digest, F.coalesce("cluster", "row").alias("cluster")))
-    marked = (rows.select("doc_id", "text_key", "row", *digest).join(cluster, digest, "left")
-              .withColumn("cluster", F.coalesce("cluster", "row")))
+    # Rows with an empty set are no class; each gets a number that no class has.
+    marked = (rows.join(cluster, digest, "left").withColumn("cluster", F.coalesce("cluster", -1 - F.col("row"))))
     first = marked.groupBy("cluster").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col("row").alias("r"))).alias("first"))
     return marked.join(first, "cluster").select(
