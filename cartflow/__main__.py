@@ -115,11 +115,9 @@ def main(argv: list[str] | None = None) -> int:
                    landing=args.landing if args.records else None).awaitTermination()
 
     elif args.command == "kpis":
-        from cartflow.operators import kpis
-        from cartflow.sources.gold import read_fact_transactions, read_fact_user_events
+        from cartflow.plans.dashboard import gold_store_cards
 
-        summary = kpis.kpi_summary(read_fact_transactions(spark, args.gold), read_fact_user_events(spark, args.gold))
-        kpis.kpi_cards(summary).show(truncate=False)
+        gold_store_cards(spark, args.gold).orderBy("position").show(truncate=False)
 
     elif args.command == "stream-kpis":
         from cartflow.operators.kpis import kpi_cards

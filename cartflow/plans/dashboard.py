@@ -13,7 +13,7 @@ from cartflow.functions.json_codec import iso_time
 from cartflow.functions.labels import utc_date
 from cartflow.functions.money import DASHBOARD_NEGATED, NEGATIVE_TYPES
 from cartflow.operators import dimensions, kpis, metrics, rankings
-from cartflow.sources.gold import stored_transaction_lines, stored_user_events
+from cartflow.sources.gold import read_gold_store, stored_transaction_lines, stored_user_events
 from cartflow.sources.tables import read_table
 from cartflow.schemas import STORED_TRANSACTION_LINE, STORED_USER_EVENT
 
@@ -212,9 +212,12 @@ def dashboard_kpi_summary(spark: SparkSession, tables: str) -> DataFrame:
     return kpis.kpi_summary(gold_lines(spark, tables), gold_events(spark, tables))
 
 
-def dashboard_kpi_cards(spark: SparkSession, tables: str) -> DataFrame:
-    """The headline KPIs as the dashboard's cards, ``position, label, value, caption``; a fact without rows has none."""
-    cards = kpis.kpi_cards(dashboard_kpi_summary(spark, tables)).filter("value is not null")
+def gold_store_cards(spark: SparkSession, gold: str) -> DataFrame:
+    """The headline KPIs of the gold store below ``gold`` as the dashboard's cards.
+
+    Returns ``position, label, value, caption``; a fact without rows has no cards.
+    """
+    cards = kpis.kpi_cards(kpis.kpi_summary(*read_gold_store(spark, gold))).filter("value is not null")
     order = F.array(*[F.lit(k) for k in kpis.CARD_TITLES])
     return cards.select(F.array_position(order, F.col("kpi")).cast("int").alias("position"), "label", "value", "caption")
 

@@ -15,13 +15,19 @@ them into the typed fact.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartflow.functions.labels import gold_batch_id
 from cartflow.functions.money import to_money
-from cartflow.schemas import FACT_TRANSACTION_COLUMNS, FACT_USER_EVENT_COLUMNS, MONEY
+from cartflow.schemas import (
+    FACT_TRANSACTION_COLUMNS,
+    FACT_USER_EVENT_COLUMNS,
+    MONEY,
+    STORED_TRANSACTION_LINE,
+    STORED_USER_EVENT,
+)
 
 FACT_TRANSACTIONS = "fact_transactions"
 FACT_USER_EVENTS = "fact_user_events"
@@ -79,6 +85,33 @@ def read_stored_batches(spark: SparkSession, root: str, table: str, schema) -> D
     return df.withColumn("batch_dir", batch_dir)
 
 
+def read_gold_store(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Transaction lines and user events of any gold store below ``root``, ``batch_id`` first.
+
+    Every Parquet file at any depth below ``fact_transactions`` and
+    ``fact_user_events`` counts: partitions written by :func:`write_batches`, with
+    exact money, and folders of other runs, with money as doubles, also side by
+    side.  A missing or empty fact has no rows.
+    """
+    own = F.col("batch_dir").startswith("gold/batch_id=")
+    exact = T.StructType([f for f in _fact_schema().fields if f.name != "batch_id"])
+    doubles = T.StructType([f for f in STORED_TRANSACTION_LINE.fields if f.name != "batch_dir"])
+    plain = T.StructType([f for f in STORED_USER_EVENT.fields if f.name != "batch_dir"])
+    # The filters on the folder pick the files, so each is read with the types that it was written with.
+    lines = [stored_transaction_lines(read_stored_batches(spark, root, FACT_TRANSACTIONS, schema).filter(which))
+             for schema, which in ((exact, own), (doubles, ~own))]
+    events = stored_user_events(read_stored_batches(spark, root, FACT_USER_EVENTS, plain))
+    # Partition folders escape their batch, and file paths are escaped once more.
+    name = _unescaped(_unescaped(F.regexp_replace("batch_id", "^batch_id=", "")))
+    batch = F.when(F.col("batch_id").startswith("batch_id="), name).otherwise(F.col("batch_id"))
+    return lines[0].unionByName(lines[1]).withColumn("batch_id", batch), events.withColumn("batch_id", batch)
+
+
+def _unescaped(path: Column) -> Column:
+    """``path`` without percent signs for characters; a plus sign in it is one."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def table_dir(root: str, table: str) -> str:
     """The folder of one gold table below ``root``."""
     return f"{root.rstrip('/')}/{table}"
@@ -97,8 +130,7 @@ def clear_batches(df: DataFrame, root: str, table: str, expected: DataFrame) ->
     stored = read_batches(spark, root, table, T.StructType([*schema.fields, *types]))
     if stored.isEmpty():  # never written, or nothing left to clear
         return
-    # The path comes as a URI; a plus sign in it is one.
-    folder = F.url_decode(F.replace(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", ""), F.lit("+"), F.lit("%2B")))
+    folder = _unescaped(F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", ""))
     gone = expected.join(df.select(*keys).distinct(), keys, "left_anti")
     for row in stored.select(*keys, folder.alias("folder")).distinct().join(gone, keys, "left_semi").select("folder").collect():
         spark.createDataFrame([], schema).write.mode("overwrite").parquet(row["folder"])
