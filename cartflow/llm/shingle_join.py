@@ -35,6 +35,10 @@ MATCHES = 16
 #: Shingles asked for at least in the second look at a candidate.  Texts of which up to two thirds are a common passage leave there.
 WHOLE = 96
 BLOCK = 256
+#: Bits of the filter that keeps other texts from being shuffled: so many for each text to find, and at most so many (8 MB).
+BITS_EACH, MOST_BITS = 64, 1 << 26
+#: Bits of one ``bitmap_construct_agg``.
+BITMAP = 1 << 15
 
 
 def shingle_sets(texts: pd.Series, width: int) -> Iterator[np.ndarray]:
@@ -79,7 +83,7 @@ def _digests(docs: DataFrame, width: int, percent: int, prefixes: bool) -> DataF
 
 
 def _candidates(sets: DataFrame, percent: int, longer: bool = False) -> DataFrame:
-    """Rows of ``sets`` that may have a similar one: ``row``, ``matches`` (asked for), shared ``tokens`` and ``routes``.
+    """Rows of ``sets`` that may have a similar one: ``row``, ``size``, ``matches`` (asked for), shared ``tokens`` and ``routes``.
 
     A set shares at least ``most`` shingles of the longest prefixes with any similar
     one: ``MATCHES`` (if ``longer``, at least ``WHOLE``), or all that a small set must
@@ -92,10 +96,12 @@ def _candidates(sets: DataFrame, percent: int, longer: bool = False) -> DataFram
     # From this l on, a shingle belongs to the prefix.
     level = F.greatest(F.lit(1), F.col("place") + 1 - misses).cast("int")
     tokens = (sets.select("row", "n_shingles", F.posexplode("prefix").alias("place", "token"))
-              .select("row", most.alias("most"), level.alias("level"), "token"))
-    common = tokens.groupBy("token").agg(F.count("*").alias("docs")).filter("docs > 1")
-    found = (tokens.join(common, "token").select("row", "most", F.struct("level", "token", "docs").alias("t"))
-             .groupBy("row", "most").agg(F.collect_list("t").alias("found")))  # no longer than one prefix
+              .select("row", "n_shingles", level.alias("level"), "token"))
+    # Counted where they are, so that prefixes are shuffled once.
+    common = tokens.withColumn("docs", F.count("*").over(Window.partitionBy("token"))).filter("docs > 1")
+    found = (common.select("row", "n_shingles", F.struct("level", "token", "docs").alias("t"))
+             .groupBy("row", "n_shingles").agg(F.collect_list("t").alias("found"))  # no longer than one prefix
+             .withColumn("most", most))
 
     def cost(matches: F.Column) -> F.Column:
         near = F.filter("found", lambda t: t["level"] <= matches)
@@ -111,7 +117,7 @@ def _candidates(sets: DataFrame, percent: int, longer: bool = False) -> DataFram
     routes = F.slice(by_docs, F.lit(1), F.size("found") - F.col("most") + 1)
     # A negative cost means that for some l too few shingles are shared: no similar text exists.
     return best.filter("best.cost >= 0").select(
-        "row", F.col("best.matches").alias("matches"), F.transform(near, lambda t: t["token"]).alias("tokens"),
+        "row", F.col("n_shingles").alias("size"), F.col("best.matches").alias("matches"), F.transform(near, lambda t: t["token"]).alias("tokens"),
         F.transform(routes, lambda t: t["token"]).alias("routes"))
 
 
@@ -149,7 +155,7 @@ def _is_similar(shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, perc
     return (100 + percent) * shared.astype(np.int64) >= percent * (size_a + size_b)
 
 
-def _star_links(sets: DataFrame, percent: int) -> DataFrame:
+def _star_links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links ``a``-``b`` between sets and the representative of their group, where the two are similar.
 
     A set belongs to two groups, by its smallest and its largest prefix shingle; similar
@@ -167,16 +173,15 @@ def _star_links(sets: DataFrame, percent: int) -> DataFrame:
     asks = (asks.join(prefix, "row").join(prefix.toDF("first", "first_tokens", "first_matches"), "first")
             .filter(shared >= F.least("matches", "first_matches")).select("row", "first"))
     asks = stored(asks, "shingle-asks")  # ids alone: few of them are sent to the sets, not the other way round
-    whole = sets.select("row", "size", "members").toDF("first", "first_size", "first_members")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             shared = np.fromiter((len(np.intersect1d(a, b, assume_unique=True))
                                   for a, b in zip(batch["members"], batch["first_members"])), np.int64, len(batch))
-            near = _is_similar(shared, batch["size"].to_numpy(), batch["first_size"].to_numpy(), percent)
+            near = _is_similar(shared, batch["members"].str.len().to_numpy(), batch["first_members"].str.len().to_numpy(), percent)
             yield pd.DataFrame({"a": batch["row"][near], "b": batch["first"][near]})
 
-    return (asks.join(sets.select("row", "size", "members"), "row").join(whole, "first")
+    return (asks.join(members, "row").join(members.toDF("first", "first_members"), "first")
             .mapInPandas(compare, "a long, b long"))
 
 
@@ -233,8 +238,8 @@ def _sides(tile: pd.DataFrame, percent: int) -> tuple[list[pd.DataFrame], np.nda
     return sides, enough & (own[:, None] != own_b)
 
 
-def _links(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links ``a``-``b`` that connect all similar sets of different clusters; ``sets`` has what is compared."""
+def _links(dealt: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``-``b`` that connect all similar sets of different clusters."""
     where = ["row", "block", "cluster", "low", "high"]
 
     def candidates(tile: pd.DataFrame) -> pd.DataFrame:
@@ -256,26 +261,41 @@ def _links(dealt: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     prefixes = sets.select("row", "size", "matches", "tokens")
     stay = (_meetings(dealt, percent).join(prefixes, "row").groupBy("low", "high")
             .applyInPandas(candidates, "row long, block long, cluster long, low long, high long"))
-    return stored(stay, "shingle-meetings").join(sets, "row").groupBy("low", "high").applyInPandas(compare, "a long, b long")
+    return (stored(stay, "shingle-meetings").join(prefixes, "row").join(members, "row").groupBy("low", "high")
+            .applyInPandas(compare, "a long, b long"))
 
 
-def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """``row`` and ``cluster`` of all ``sets`` with a similar one."""
-    near = components(_star_links(sets, percent), "shingle-groups").toDF("node", "near")
+def _clusters(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """``row`` and ``cluster`` of all ``sets`` with a similar one; ``members`` has the whole set of each ``row``."""
+    near = components(_star_links(sets, members, percent), "shingle-groups").toDF("node", "near")
     routes = sets.select("row", "size", "routes")
     joined = routes.join(near, routes["row"] == near["node"], "left").drop("node")
     dealt = stored(_blocks(joined).withColumn("cluster", F.coalesce("near", "row")), "shingle-blocks")
-    rest = _links(dealt, sets.drop("routes"), percent)
+    rest = _links(dealt, sets, members, percent)
     return components(near.toDF("a", "b").unionByName(rest), "shingle-groups").toDF("row", "cluster")
 
 
-def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``row`` and ``text`` of the ``wanted`` documents, each once."""
-    texts = docs.select("doc_id", "text")
-    found = texts.join(wanted, texts["doc_id"].eqNullSafe(wanted["own_id"]) & (F.xxhash64("text") == wanted["own_key"]))
-    # Only rows that repeat both id and text would bring a set twice; no other text is shuffled.
-    return (found.filter("not repeated").select("row", "text")
-            .unionByName(found.filter("repeated").select("row", "text").dropDuplicates(["row"])))
+def _likely(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``id_key``, ``text_key`` and ``text`` of all ``wanted`` documents and of few others.
+
+    Every wanted document sets the bit that its hash points to.  The bits are small
+    enough to be sent to the texts.  With very many wanted documents more others pass.
+    """
+    bitmaps = max(1, min(MOST_BITS, BITS_EACH * wanted.count()) // BITMAP)
+    at = F.pmod(F.xxhash64("id_key", "text_key"), F.lit(bitmaps * BITMAP))
+    number, bit = F.shiftright(at, 15), at.bitwiseAND(F.lit(BITMAP - 1))
+    bits = wanted.groupBy(number.alias("number")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    texts = docs.select(F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"), "text")
+    return (texts.join(F.broadcast(bits), number == F.col("number"))
+            .filter(F.getbit(byte, bit.bitwiseAND(F.lit(7)).cast("int")) == 1).select(*texts.columns))
+
+
+def _matched(found: DataFrame, wanted: DataFrame) -> DataFrame:
+    """What was ``found`` for the ``wanted`` documents, each once, with their ``row``."""
+    found = found.join(wanted, ["id_key", "text_key"]).drop("id_key", "text_key")
+    # Only rows that repeat both id and text would bring a set twice; nothing else is shuffled for them.
+    return found.filter("not repeated").unionByName(found.filter("repeated").dropDuplicates(["row"])).drop("repeated")
 
 
 def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFrame:
@@ -297,11 +317,11 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
         F.min(F.struct("doc_id", "text_key")).alias("own"), F.first("prefix").alias("prefix"))
     classes = stored(classes.select(*digest, "own.*", "prefix", F.monotonically_increasing_id().alias("row")), "shingle-classes")
     candidates = _candidates(classes, percent).select("row")
-    # Ids alone find the texts.  Their table's size is known, so few candidates are sent to the texts and not the other way round.
+    # Ids alone find the texts.
     times = rows.groupBy("doc_id", "text_key").agg(F.count("*").alias("times")).filter("times > 1").toDF("id", "key", "times")
     own = classes.select("row", "doc_id", "text_key").join(candidates, "row")
     wanted = stored(own.join(times, own["doc_id"].eqNullSafe(times["id"]) & (own["text_key"] == times["key"]), "left")
-                    .select("row", F.col("doc_id").alias("own_id"), F.col("text_key").alias("own_key"), F.col("times").isNotNull().alias("repeated")),
+                    .select("row", F.xxhash64("doc_id").alias("id_key"), "text_key", F.col("times").isNotNull().alias("repeated")),
                     "shingle-candidates")
 
     def longer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -310,20 +330,22 @@ def similar_groups(docs: DataFrame, width: int = 4, percent: int = 85) -> DataFr
             for s in shingle_sets(batch["text"], width):
                 misses = len(s) - _needed(len(s), percent)
                 out.append((len(s), s[:misses + max(misses + MATCHES, WHOLE)].view(np.int64)))
-            yield pd.concat([batch[["row"]].reset_index(drop=True), pd.DataFrame(out, columns=["n_shingles", "prefix"])], axis=1)
+            found = pd.DataFrame(out, columns=["n_shingles", "prefix"])
+            yield pd.concat([batch[["id_key", "text_key"]].reset_index(drop=True), found], axis=1)
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [s.view(np.int64) for s in shingle_sets(batch["text"], width)]
-            yield pd.DataFrame({"row": batch["row"], "size": [len(s) for s in found], "members": found})
+            yield pd.DataFrame({"row": batch["row"], "members": [s.view(np.int64) for s in shingle_sets(batch["text"], width)]})
 
     # Texts that only have a common passage agree in many shingles; a longer prefix tells them apart.
-    again = stored(_texts(docs, wanted).mapInPandas(longer, "row long, n_shingles long, prefix array<long>"), "shingle-prefixes")
+    # It is shorter than its text, so it is made before the shuffle.
+    again = _matched(_likely(docs, wanted).mapInPandas(
+        longer, "id_key long, text_key long, n_shingles long, prefix array<long>"), wanted)
     closer = stored(_candidates(again, percent, longer=True), "shingle-candidates")
     # Whole sets take more room than their texts, so only those still wanted are made.
     wanted = stored(wanted.join(closer.select("row"), "row"), "shingle-ids")
-    sets = stored(_texts(docs, wanted).mapInPandas(members, "row long, size long, members array<long>"), "shingle-sets")
-    cluster = (classes.select(*digest, "row").join(_clusters(closer.join(sets, "row"), percent), "row", "left")
+    whole = stored(_matched(_likely(docs, wanted), wanted).mapInPandas(members, "row long, members array<long>"), "shingle-sets")
+    cluster = (classes.select(*digest, "row").join(_clusters(closer, whole, percent), "row", "left")
                .select(*digest, F.coalesce("cluster", "row").alias("cluster")))
     # Rows with an empty set are no class; each gets a number that no class has.
     marked = (rows.join(cluster, digest, "left").withColumn("cluster", F.coalesce("cluster", -1 - F.col("row"))))

@@ -100,6 +100,16 @@ def test_similar_groups_of_short_texts(spark, width, percent):
     assert len(links) > 50
 
 
+def test_only_wanted_texts_and_few_others_are_shuffled(spark):
+    rows = [(i if i % 50 else None, f"text {i}" if i % 70 else None) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    wanted = docs.filter("coalesce(doc_id, 0) % 10 = 0").select(F.xxhash64("doc_id").alias("id_key"), F.xxhash64("text").alias("text_key"))
+    expected = {r[1] for r in rows if (r[0] or 0) % 10 == 0}
+    found = [r["text"] for r in shingle_join._likely(docs, wanted).collect()]
+    assert expected <= set(found) and len(found) < len(expected) + 200
+    assert shingle_join._likely(docs, wanted.limit(0)).count() == 0
+
+
 def test_similar_groups_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(shingle_join, "BLOCK", 4)
     rng = random.Random(3)
